@@ -8,11 +8,11 @@ per-slice summary. Results are exactly those of the single window.
 
 How it works:
 
-1. One aggregate (with map-side combine) counts rows and finds the range of the first
+1. One aggregate job (with map-side combine) counts rows and finds the range of the first
    ordering column per key. Keys holding more than ``rows_per_slice`` rows are hot. Only the
-   ``max_hot_keys`` largest are split, so the broadcast table has a proven bound of
-   ``max_hot_keys`` rows, and any key left whole holds at most ``1 / (max_hot_keys + 1)``
-   of the rows.
+   ``max_hot_keys`` largest are split, so the hot-key table has a proven bound of
+   ``max_hot_keys`` rows (it is fetched and broadcast), and any key left whole holds at
+   most ``1 / (max_hot_keys + 1)`` of the rows. With no hot key the operator is one window.
 2. A hot key with ``n`` rows gets ``ceil(n / rows_per_slice)`` equal-width slices of its
    ordering range; slice numbers never decrease along the ordering, so every slice is a
    contiguous run of the key's rows. Other keys use slice 0.
@@ -92,33 +92,50 @@ def assign_slices(
     order_col: str,
     rows_per_slice: int | None = None,
     max_hot_keys: int | None = None,
-) -> tuple[DataFrame, list[str]]:
-    """Add internal key columns and a slice number; returns (frame, partition columns)."""
+    sizing: DataFrame | None = None,
+) -> tuple[DataFrame, list[str], bool]:
+    """Add internal key columns and a slice number.
+
+    Returns (frame, partition columns, whether any key was split). The hot-key table is
+    computed by one aggregate job and fetched to the driver: it has at most ``max_hot_keys``
+    rows by construction, and turning it into a local table keeps the input from being
+    planned twice. ``sizing`` may name a cheaper frame with the same key and ordering
+    columns (for example the input before a deduplicating shuffle) to count keys on; slices
+    stay exact, only their sizes are estimated from it.
+    """
     spark = df.sparkSession
     rows_per_slice = rows_per_slice or conf_int(spark, ROWS_PER_SLICE_CONF, DEFAULT_ROWS_PER_SLICE)
     max_hot_keys = max_hot_keys or conf_int(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
     df, kcols = _internal_keys(df, keys)
+    counted = df if sizing is None else _internal_keys(sizing.select(*keys, order_col), keys)[0]
     ordinal = _ordinal(F.col(order_col), df.schema[order_col].dataType)
-    df = df.withColumn("__ord", ordinal)
-    stats = df.groupBy(*kcols).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__ord").alias(_LO), F.max("__ord").alias(_HI)
+    stats = counted.groupBy(*kcols).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(ordinal).alias(_LO), F.max(ordinal).alias(_HI)
     )
-    hot = (
+    hot_rows = (
         stats.where(F.col("__n") > F.lit(rows_per_slice))
         .orderBy(F.col("__n").desc())
         .limit(max_hot_keys)
         .select(*kcols, F.ceil(F.col("__n") / F.lit(rows_per_slice)).alias(_NSLICES), _LO, _HI)
+        .collect()
+    )
+    if not hot_rows:
+        return df.withColumn(_SLICE, F.lit(0)).withColumn("__hot", F.lit(False)), kcols + [_SLICE], False
+    hot_schema = T.StructType(
+        [df.schema[k] for k in kcols]
+        + [T.StructField(_NSLICES, T.LongType()), T.StructField(_LO, T.DoubleType()), T.StructField(_HI, T.DoubleType())]
     )
-    # hot holds at most max_hot_keys rows, so broadcasting it is bounded
+    hot = spark.createDataFrame(hot_rows, hot_schema)
     df = df.join(F.broadcast(hot), on=kcols, how="left")
     width = (F.col(_HI) - F.col(_LO) + F.lit(1.0)) / F.col(_NSLICES)
+    position = _ordinal(F.col(order_col), df.schema[order_col].dataType)
     slice_no = (
-        F.when(F.col(_NSLICES).isNull() | F.col("__ord").isNull(), F.lit(0))
-        .otherwise(F.least(F.floor((F.col("__ord") - F.col(_LO)) / width), F.col(_NSLICES) - 1))
+        F.when(F.col(_NSLICES).isNull() | position.isNull(), F.lit(0))
+        .otherwise(F.least(F.floor((position - F.col(_LO)) / width), F.col(_NSLICES) - 1))
         .cast("int")
     )
     df = df.withColumn(_SLICE, slice_no).withColumn("__hot", F.col(_NSLICES).isNotNull())
-    return df.drop("__ord", _LO, _HI, _NSLICES), kcols + [_SLICE]
+    return df.drop(_LO, _HI, _NSLICES), kcols + [_SLICE], True
 
 
 def _cleanup(df: DataFrame) -> DataFrame:
@@ -134,6 +151,7 @@ def with_neighbors(
     next_prefix: str | None = "next_",
     rows_per_slice: int | None = None,
     max_hot_keys: int | None = None,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Add the previous and/or next row's ``carry`` columns within each key.
 
@@ -144,7 +162,7 @@ def with_neighbors(
     """
     carry = list(dict.fromkeys(carry))
     sort_cols = list(dict.fromkeys([*order, *carry]))
-    sliced, parts = assign_slices(df, keys, order[0], rows_per_slice, max_hot_keys)
+    sliced, parts, has_hot = assign_slices(df, keys, order[0], rows_per_slice, max_hot_keys, sizing)
     w = Window.partitionBy(*parts).orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
     row = F.struct(*[F.col(c) for c in sort_cols])
     out = sliced
@@ -154,6 +172,8 @@ def with_neighbors(
     if next_prefix is not None:
         out = out.withColumn("__is_last", F.lead(F.lit(1)).over(w).isNull())
         out = out.select("*", *[F.lead(c).over(w).alias(next_prefix + c) for c in carry])
+    if not has_hot:
+        return _cleanup(out.drop("__is_first", "__is_last"))
 
     summary = (
         sliced.where(F.col("__hot"))
@@ -198,13 +218,15 @@ def with_running_sum(
     row number.
     """
     value = F.col(value) if isinstance(value, str) else value
-    sliced, parts = assign_slices(df.withColumn("__val", value), keys, order[0], rows_per_slice, max_hot_keys)
+    sliced, parts, has_hot = assign_slices(df.withColumn("__val", value), keys, order[0], rows_per_slice, max_hot_keys)
     w = (
         Window.partitionBy(*parts)
         .orderBy(*[F.col(c).asc_nulls_first() for c in order])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     out = sliced.withColumn("__local", F.sum("__val").over(w))
+    if not has_hot:
+        return _cleanup(out.withColumn(out_col, F.col("__local")).drop("__val", "__local"))
     kparts = [p for p in parts if p != _SLICE]
     summary = sliced.where(F.col("__hot")).groupBy(*parts).agg(F.sum("__val").alias("__slice_total"))
     sw = Window.partitionBy(*kparts).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
