@@ -28,9 +28,20 @@ def _ts_key_text(c: str) -> F.Column:
     return as_key_text(F.col(c), T.TimestampNTZType())
 
 
+def _then_by(df: DataFrame, used: Sequence[str]) -> list:
+    """Remaining columns as a final tie-break, so reruns keep the same row."""
+    return [F.col(c).asc_nulls_last() for c in df.columns if c not in used and _orderable(df.schema[c].dataType)]
+
+
+def _orderable(t: T.DataType) -> bool:
+    return not isinstance(t, T.MapType)
+
+
 def versions_per_time(staged: DataFrame, key: str, time_col: str, tiebreak: str) -> DataFrame:
-    """One row per (key, time): the row with the lowest ``tiebreak``, NULL last."""
-    return first_per_key(staged, [key, time_col], [F.col(tiebreak).asc_nulls_last()])
+    """One row per (key, time): the row with the lowest ``tiebreak`` (NULL last), then the
+    smallest remaining columns, so the choice among full ties is repeatable."""
+    used = [key, time_col, tiebreak]
+    return first_per_key(staged, [key, time_col], [F.col(tiebreak).asc_nulls_last(), *_then_by(staged, used)])
 
 
 def scd2_window(
@@ -81,11 +92,13 @@ def scd2_window(
 
 
 def latest_per_key(staged: DataFrame, key: str = "product_nk", time_col: str = "updated_at", tiebreak: str = "row_idx") -> DataFrame:
-    """One row per non-NULL key: latest time, then lowest ``tiebreak`` (NULL last)."""
+    """One row per non-NULL key: latest time, then lowest ``tiebreak`` (NULL last), then the
+    smallest remaining columns."""
+    used = [key, time_col, tiebreak]
     return first_per_key(
         staged.where(F.col(key).isNotNull()),
         [key],
-        [F.col(time_col).desc(), F.col(tiebreak).asc_nulls_last()],
+        [F.col(time_col).desc(), F.col(tiebreak).asc_nulls_last(), *_then_by(staged, used)],
     )
 
 

@@ -69,7 +69,7 @@ _VERSIONS_SQL = f"""
 WITH staged AS ({STAGED_PRODUCTS_SQL}),
 versions AS (
   SELECT * FROM staged
-  QUALIFY row_number() OVER (PARTITION BY product_nk, updated_at ORDER BY row_idx ASC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY product_nk, updated_at ORDER BY row_idx ASC NULLS LAST, url ASC NULLS LAST, title ASC NULLS LAST, images ASC NULLS LAST, description ASC NULLS LAST, product_id ASC NULLS LAST, sku ASC NULLS LAST, gtin13 ASC NULLS LAST, brand ASC NULLS LAST, price ASC NULLS LAST, currency ASC NULLS LAST, availability ASC NULLS LAST, uniq_id ASC NULLS LAST, loaded_at ASC NULLS LAST) = 1
 ),
 bounded AS (
   SELECT *, lag(updated_at) OVER (PARTITION BY product_nk ORDER BY updated_at) AS prev_t,
@@ -112,7 +112,7 @@ SNAPSHOT_MERGE_BATCH_SQL = f"""
 WITH staged AS ({STAGED_PRODUCTS_SQL}),
 b AS (
   SELECT * FROM staged WHERE product_nk IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY product_nk ORDER BY updated_at DESC, row_idx ASC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY product_nk ORDER BY updated_at DESC, row_idx ASC NULLS LAST, url ASC NULLS LAST, title ASC NULLS LAST, images ASC NULLS LAST, description ASC NULLS LAST, product_id ASC NULLS LAST, sku ASC NULLS LAST, gtin13 ASC NULLS LAST, brand ASC NULLS LAST, price ASC NULLS LAST, currency ASC NULLS LAST, availability ASC NULLS LAST, uniq_id ASC NULLS LAST, loaded_at ASC NULLS LAST) = 1
 ),
 h AS (SELECT {", ".join(HISTORY_COLUMNS)} FROM product_history),
 closed AS (
