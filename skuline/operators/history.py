@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,3 +176,63 @@ def as_of(versions: DataFrame, t: dt.datetime) -> DataFrame:
     """Rows valid at business time ``t``: ``valid_from <= t`` and (open or ``valid_to > t``)."""
     at = ntz_literal(t)
     return versions.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
+def replay_batches(
+    history: DataFrame,
+    batches: DataFrame,
+    attributes: Sequence[str],
+    batch_col: str,
+    key: str = "product_nk",
+    time_col: str = "updated_at",
+    tiebreak: str = "row_idx",
+) -> DataFrame:
+    """The history after merging ``batches`` one ``batch_col`` value at a time, in order.
+
+    Gives exactly what repeated :func:`snapshot_merge` calls give, in one set-based job (a
+    backfill of a year of deliveries costs a few shuffles, not one job per day). Per key:
+
+    * each batch is reduced to one row (latest time, then lowest ``tiebreak``);
+    * a batch row is accepted when its time is later than every earlier batch time of the key
+      and than the earliest open version it starts from (any time when none is open); the
+      accepted times therefore rise strictly;
+    * an accepted row opens a version that the next accepted row closes;
+    * an open history row is closed by the first accepted time later than its own.
+
+    The per-key ordering runs over at most one row per batch, so a product with millions of
+    feed rows still contributes only one row per batch to that window.
+    """
+    used = [key, time_col, tiebreak, batch_col]
+    order = [F.col(time_col).desc(), F.col(tiebreak).asc_nulls_last(), *_then_by(batches, used)]
+    per_batch = first_per_key(batches.where(F.col(key).isNotNull()), [key, batch_col], order).select(
+        key, batch_col, *attributes, time_col
+    )
+    open_rows = history.where(F.col("valid_to").isNull())
+    start = open_rows.groupBy(F.col(key).alias("__sk")).agg(F.min(time_col).alias("__m0"))
+    ordered = Window.partitionBy(key).orderBy(batch_col)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    scored = per_batch.join(start, per_batch[key] == start["__sk"], "left").select(
+        *per_batch.columns, "__m0", F.max(time_col).over(earlier).alias("__prev_max")
+    )
+    bar = F.greatest(F.col("__m0"), F.col("__prev_max"))  # NULLs ignored; NULL when neither exists
+    accepted = scored.where(bar.isNull() | (F.col(time_col) > bar)).select(key, batch_col, *attributes, time_col)
+    versions = accepted.select(
+        key,
+        *attributes,
+        F.col(time_col),
+        F.col(time_col).alias("scd_updated_at"),
+        F.col(time_col).alias("valid_from"),
+        F.lead(time_col).over(Window.partitionBy(key).orderBy(time_col)).alias("valid_to"),
+        surrogate_key(F.col(key), as_key_text(F.col(time_col), T.TimestampNTZType())).alias("scd_id"),
+    )
+    # first accepted time after each open row's own time closes it
+    acc_t = accepted.select(F.col(key).alias("__ak"), F.col(time_col).alias("__at"))
+    closing = (
+        open_rows.withColumn("__row", F.monotonically_increasing_id())
+        .join(acc_t, (F.col(key) == F.col("__ak")) & (F.col("__at") > F.col(time_col)), "left")
+    )
+    cols = history.columns
+    closed_open = closing.groupBy("__row", *cols).agg(F.min("__at").alias("__close")).select(
+        *[F.coalesce(F.col("valid_to"), F.col("__close")).alias(c) if c == "valid_to" else F.col(c) for c in cols]
+    )
+    return history.where(F.col("valid_to").isNotNull()).unionByName(closed_open).unionByName(versions.select(*cols))

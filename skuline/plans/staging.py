@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuline.functions import (
@@ -39,7 +39,7 @@ STAGED_COLUMNS = [
 STAGED_VIEW = "stg_products"
 
 
-def stage_products(raw: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, keep: tuple[str, ...] = ()) -> DataFrame:
+def stage_products(raw: DataFrame, run_ts: dt.datetime | Column = DEFAULT_RUN_TS, keep: tuple = ()) -> DataFrame:
     """Typed product rows from raw feed text; one output row per input row.
 
     ``row_idx`` is the index when it is a whole number; identifiers lose exact-empty values;
@@ -47,8 +47,9 @@ def stage_products(raw: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, keep: t
     currency is upper-cased and defaults to USD; availability is lower-cased; ``updated_at``
     is the scrape time or ``run_ts`` when unreadable; ``loaded_at`` is ``run_ts``.
     ``keep`` names extra raw columns (such as ``feed_file``) carried after the staged ones.
+    ``run_ts`` may also be a TIMESTAMP_NTZ column, when each row has its own load time.
     """
-    now = ntz_literal(run_ts)
+    now = run_ts if isinstance(run_ts, Column) else ntz_literal(run_ts)
     return raw.select(
         whole_number("index").alias("row_idx"),
         "url",
