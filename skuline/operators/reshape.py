@@ -201,13 +201,15 @@ def relations_by_pattern(
     sp, tp = like(schema_pattern), like(table_pattern)
     ex = like(exclude) if exclude else None
     found = []
-    for db in spark.catalog.listDatabases():
-        if not sp.match(db.name):
+    for db in spark.sql("SHOW DATABASES").collect():
+        name = db[0]
+        if not sp.match(name):
             continue
-        for t in spark.catalog.listTables(db.name):
-            if t.isTemporary or not tp.match(t.name) or (ex and ex.match(t.name)):
+        for row in spark.sql(f"SHOW TABLES IN `{name}`").collect():
+            table, temporary = row["tableName"], row["isTemporary"]
+            if temporary or not tp.match(table) or (ex and ex.match(table)):
                 continue
-            found.append((db.name, t.name))
+            found.append((name, table))
     return sorted(found)
 
 

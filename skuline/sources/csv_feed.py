@@ -101,7 +101,8 @@ def read_feed_csv(spark: SparkSession, root: str, files: Sequence[str] | None =
     )
 
 
-def _reject_reason() -> Column:
+def reject_reason() -> Column:
+    """Why a read line is rejected (NULL when it is accepted)."""
     return (
         F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed line"))
         .when(~F.coalesce(F.col("index").rlike(WHOLE_NUMBER_PATTERN), F.lit(False)), F.lit("index is not a whole number"))
@@ -110,7 +111,7 @@ def _reject_reason() -> Column:
 
 def split_raw_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted raw rows, rejected lines with file and reason) from :func:`read_feed_csv` output."""
-    tagged = lines.withColumn("reject_reason", _reject_reason())
+    tagged = lines.withColumn("reject_reason", reject_reason())
     good = tagged.where(F.col("reject_reason").isNull()).select(
         whole_number_decimal("index").alias("index"), *RAW_COLUMNS[1:], "source_file"
     )
@@ -185,7 +186,7 @@ def strict_append(spark: SparkSession, root: str, files: Sequence[str] | None =
         loaded = set()
     todo = [f for f in sorted(files) if f not in loaded]
     if todo:
-        lines = read_feed_csv(spark, root, todo, with_corrupt=True).withColumn("reject_reason", _reject_reason()).persist()
+        lines = read_feed_csv(spark, root, todo, with_corrupt=True).withColumn("reject_reason", reject_reason()).persist()
         try:
             verdict = lines.groupBy("source_file").agg(F.count_if(F.col("reject_reason").isNotNull()).alias("bad_lines"))
             accepted = verdict.where(F.col("bad_lines") == 0).select("source_file")
