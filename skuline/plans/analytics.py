@@ -17,6 +17,7 @@ from skuline.operators.geo import nearest_neighbors
 from skuline.operators.sequence import with_neighbors
 from skuline.plans.dimensions import HISTORY_COLUMNS, PRODUCT_SCD2_WINDOW_SQL, window_dimension
 from skuline.plans.feed import FEED_PERIOD_END, FEED_PERIOD_START
+from skuline.sources.csv_feed import FEED_FILE_SUFFIX
 from skuline.session import read_table
 
 # Instant at which promotions are applied to current prices.
@@ -337,3 +338,45 @@ d AS (SELECT a.store_id, b.store_id AS other,
       FROM s a JOIN s b ON a.store_id <> b.store_id)
 SELECT store_id, other AS nearest_store_id, dist AS distance_mi, dist * 1.60934 AS distance_km FROM d
 QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY dist, other) = 1"""
+
+
+def product_version_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product of the window dimension: versions, first and last change and its share of
+    all versions, to spot the hot products that dominate the feed."""
+    dim = window_dimension(spark, source_dir)
+    per_key = dim.groupBy("product_nk").agg(
+        F.count(F.lit(1)).alias("version_count"),
+        F.min("valid_from").alias("first_change"),
+        F.max("valid_from").alias("last_change"),
+    )
+    total = dim.agg(F.count(F.lit(1))).scalar()
+    return per_key.withColumn("version_share", F.col("version_count").cast("double") / total.cast("double"))
+
+
+def feed_file_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listed delivery files against the lines actually delivered: per listed path, how often
+    it was listed, its delivered line count (0 when none) and whether it is a feed file."""
+    listing = read_table(spark, source_dir, "feed_files").groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("listed_count"), F.min("feed_date").alias("feed_date")
+    )
+    lines = read_table(spark, source_dir, "product_feed").groupBy(F.col("feed_file").alias("file_path")).agg(
+        F.count(F.lit(1)).alias("line_count")
+    )
+    return listing.join(lines, "file_path", "left").select(
+        "file_path", "feed_date", "listed_count", F.coalesce("line_count", F.lit(0)).alias("line_count"),
+        F.col("file_path").endswith(FEED_FILE_SUFFIX).alias("is_feed_file"),
+    )
+
+
+# Versions per product with first and last change and share.
+PRODUCT_VERSION_COUNTS_SQL = f"""{_W}
+SELECT product_nk, count(*) AS version_count, min(valid_from) AS first_change, max(valid_from) AS last_change,
+       count(*) / (SELECT count(*) FROM w) AS version_share
+FROM w GROUP BY product_nk"""
+
+# Listed files against delivered lines.
+FEED_FILE_RECONCILIATION_SQL = """
+WITH l AS (SELECT file_path, count(*) AS listed_count, min(feed_date) AS feed_date FROM feed_files GROUP BY 1),
+d AS (SELECT feed_file AS file_path, count(*) AS line_count FROM product_feed GROUP BY 1)
+SELECT l.file_path, l.feed_date, l.listed_count, coalesce(d.line_count, 0) AS line_count, l.file_path LIKE '%.csv.gz' AS is_feed_file
+FROM l LEFT JOIN d USING (file_path)"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from skuline.session import work_root
 
@@ -37,12 +38,25 @@ def new_version_path(spark: SparkSession, database: str, table: str) -> str:
     return f"{warehouse_dir(spark)}/{database}.db/{table}/v-{uuid.uuid4().hex}"
 
 
-def register_table(spark: SparkSession, database: str, table: str, path: str, partitioned_by: tuple[str, ...] = ()) -> DataFrame:
-    """Point ``database.table`` at Parquet files under ``path`` (replacing the old entry)."""
+def register_table(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    path: str,
+    partitioned_by: tuple[str, ...] = (),
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """Point ``database.table`` at Parquet files under ``path`` (replacing the old entry).
+
+    Passing the ``schema`` saves reading the files' footers to infer it.
+    """
     ensure_database(spark, database)
     full = f"`{database}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
+    if schema is not None and not partitioned_by:
+        spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet", schema=schema)
+    else:
+        spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
     if partitioned_by:
         spark.sql(f"MSCK REPAIR TABLE {full}")
     return spark.table(full)
@@ -56,7 +70,7 @@ def publish_table(df: DataFrame, database: str, table: str, partition_by: tuple[
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return register_table(spark, database, table, path, partition_by)
+    return register_table(spark, database, table, path, partition_by, schema=df.schema)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

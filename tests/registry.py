@@ -28,5 +28,6 @@ CHECKED = [
     *_pairs(analytics, ["price_change_events", "price_change_ratio", "product_change_log", "effective_price_now",
                         "daily_active_products", "brand_monthly_version_churn", "version_duration_periods",
                         "current_price_histogram", "product_attribute_unpivot", "latest_store_stock",
-                        "promotion_day_counts", "availability_pivot_by_store", "nearest_other_store"]),
+                        "promotion_day_counts", "availability_pivot_by_store", "nearest_other_store",
+                        "product_version_counts", "feed_file_reconciliation"]),
 ]
