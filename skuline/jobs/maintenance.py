@@ -8,7 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from skuline.jobs import copies
-from skuline.plans.dimensions import HISTORY_COLUMNS, merged_history, snapshot_dimension, window_dimension
+from skuline.plans.dimensions import (
+    HISTORY_COLUMNS,
+    PRODUCT_SCD2_FROM_SNAPSHOT_SQL,
+    PRODUCT_SCD2_WINDOW_SQL,
+    merged_history,
+    snapshot_dimension,
+    window_dimension,
+)
 from skuline.plans.staging import DEFAULT_RUN_TS
 from skuline.session import read_table
 from skuline.sources.tables import publish_table
@@ -94,3 +101,24 @@ def maintenance_copy_chain(spark: SparkSession, source_dir: str, run_day: dt.dat
     if failures:
         out = out.unionByName(spark.createDataFrame([(f"failed:{f}", None) for f in failures], "object string, row_count bigint"))
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Row counts of the seven copied tables.
+DEV_DATABASE_COPY_SQL = " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in CATALOG_TABLES)
+
+# The restored history equals the original one.
+BACKUP_RESTORE_SQL = "SELECT * FROM product_history"
+
+# Backups kept after the ten-day rotation with one missed day.
+DAILY_BACKUP_ROTATION_SQL = """
+SELECT CAST(d AS DATE) AS backup_date, (SELECT count(*) FROM product_history) AS row_count
+FROM (VALUES ('2025-03-04'), ('2025-03-05'), ('2025-03-07'), ('2025-03-08'), ('2025-03-09'), ('2025-03-10')) t(d)"""
+
+# Window dimension versions valid at the last second of 2024.
+YEAR_END_COPY_SQL = f"""SELECT * FROM ({PRODUCT_SCD2_WINDOW_SQL}) w
+WHERE valid_from <= TIMESTAMP '2024-12-31 23:59:59' AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-12-31 23:59:59')"""
+
+# Snapshot dimension with a NULL rating column.
+PROTOTYPE_COPY_SQL = f"SELECT *, CAST(NULL AS DECIMAL(3,2)) AS rating FROM ({PRODUCT_SCD2_FROM_SNAPSHOT_SQL}) s"

@@ -372,3 +372,44 @@ b AS (SELECT product_nk, count(*) AS count_b FROM staged GROUP BY 1)
 SELECT coalesce(a.product_nk, b.product_nk) AS product_nk, count_a, count_b,
        CASE WHEN count_a > count_b THEN count_a - count_b WHEN count_a = count_b THEN 1 ELSE 0 END AS row_count_delta
 FROM a FULL JOIN b ON a.product_nk = b.product_nk"""
+
+
+def _count(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS check_name, (SELECT count(*) FROM ({sql}) q) AS failures"
+
+
+# The ten catalog checks with warn above 0 and error above 100 failures.
+QUALITY_REPORT_SQL = "SELECT check_name, failures, failures > 0 AS should_warn, failures > 100 AS should_error FROM (" + " UNION ALL ".join(
+    _count(n, s)
+    for n, s in [
+        ("missing_key_rows", MISSING_KEY_ROWS_SQL),
+        ("unexpected_availability_values", UNEXPECTED_AVAILABILITY_VALUES_SQL),
+        ("denied_currency_values", DENIED_CURRENCY_VALUES_SQL),
+        ("blank_title_rows", BLANK_TITLE_ROWS_SQL),
+        ("promotion_discount_out_of_range", PROMOTION_DISCOUNT_OUT_OF_RANGE_SQL),
+        ("inverted_promotion_dates", INVERTED_PROMOTION_DATES_SQL),
+        ("duplicate_key_versions", DUPLICATE_KEY_VERSIONS_SQL),
+        ("orphan_stock_products", ORPHAN_STOCK_PRODUCTS_SQL),
+        ("overlapping_promotions", OVERLAPPING_PROMOTIONS_SQL),
+        ("keys_without_single_current", KEYS_WITHOUT_SINGLE_CURRENT_SQL),
+    ]
+) + ")"
+
+_S_DIM = """(SELECT DISTINCT product_nk, url, title, images, description, product_id, sku, gtin13, brand, price,
+  currency, availability, uniq_id, valid_from, valid_to, valid_to IS NULL AS is_current FROM product_history)"""
+
+# The eight dimension checks over both dimensions.
+DIMENSION_CHECK_REPORT_SQL = f"""
+WITH w AS ({PRODUCT_SCD2_WINDOW_SQL}), s AS {_S_DIM},
+o AS (SELECT product_nk AS k, valid_from AS vf, coalesce(valid_to, TIMESTAMP '9999-12-31 00:00:00') AS ve FROM s WHERE product_nk IS NOT NULL),
+c AS (
+  SELECT 'w_not_null_product_nk' AS check_name, (SELECT count(*) FROM w WHERE product_nk IS NULL) AS failures
+  UNION ALL SELECT 'w_not_null_dim_product_sk', (SELECT count(*) FROM w WHERE dim_product_sk IS NULL)
+  UNION ALL SELECT 'w_unique_dim_product_sk', (SELECT count(*) FROM (SELECT dim_product_sk FROM w WHERE dim_product_sk IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 's_not_null_product_nk', (SELECT count(*) FROM s WHERE product_nk IS NULL)
+  UNION ALL SELECT 's_not_null_is_current', (SELECT count(*) FROM s WHERE is_current IS NULL)
+  UNION ALL SELECT 's_unique_product_nk_valid_from', (SELECT count(*) FROM (SELECT product_nk, valid_from FROM s GROUP BY 1, 2 HAVING count(*) > 1))
+  UNION ALL SELECT 's_single_current_per_key', (SELECT count(*) FROM (SELECT product_nk FROM s GROUP BY 1 HAVING sum(CASE WHEN is_current THEN 1 ELSE 0 END) <> 1))
+  UNION ALL SELECT 's_no_overlaps', (SELECT count(*) FROM o a JOIN o b ON a.k = b.k AND a.vf < b.ve AND a.ve > b.vf AND NOT (a.vf = b.vf AND a.ve = b.ve))
+)
+SELECT check_name, failures, failures <> 0 AS should_warn, failures <> 0 AS should_error FROM c"""
