@@ -63,16 +63,19 @@ def normalize_availability(c: Column | str) -> Column:
     return F.lower(blank_to_null(c))
 
 
-def parse_feed_time(c: Column | str) -> Column:
-    """Scrape time text as TIMESTAMP_NTZ, or NULL when it is not ISO-like.
+def parse_feed_time(c: Column | str, formats: tuple[str, ...] = ()) -> Column:
+    """Scrape time text as TIMESTAMP_NTZ, or NULL when it cannot be read.
 
     Surrounding blanks are ignored, ``T`` may separate date and time, a fraction of up to six
     digits is kept and a trailing ``Z`` is dropped. Other shapes (``MM/dd/yyyy``, epoch
-    seconds) and impossible dates give NULL.
+    seconds) and impossible dates give NULL unless one of the optional datetime ``formats``
+    (Spark patterns such as ``MM/dd/yyyy HH:mm``) reads them.
     """
     text = F.trim(_col(c))
     iso = F.regexp_replace(F.regexp_replace(text, "Z$", ""), "T", " ")
-    return F.when(text.rlike(ISO_TIME_PATTERN), iso.try_cast(T.TimestampNTZType()))
+    parsed = F.when(text.rlike(ISO_TIME_PATTERN), iso.try_cast(T.TimestampNTZType()))
+    extra = [F.try_to_timestamp(text, F.lit(fmt)).cast(T.TimestampNTZType()) for fmt in formats]
+    return F.coalesce(parsed, *extra) if extra else parsed
 
 
 def natural_key(*cols: Column | str) -> Column:

@@ -102,7 +102,10 @@ def latest_per_key(staged: DataFrame, key: str = "product_nk", time_col: str = "
     )
 
 
-def snapshot_merge(
+CHANGE_TYPE = "change_type"
+
+
+def snapshot_changes(
     history: DataFrame,
     batch: DataFrame,
     attributes: Sequence[str],
@@ -110,37 +113,34 @@ def snapshot_merge(
     time_col: str = "updated_at",
     tiebreak: str = "row_idx",
 ) -> DataFrame:
-    """Merge one batch into a type-2 history with the timestamp strategy.
+    """Change rows of one batch against the open versions of a type-2 history.
 
     The batch is reduced to one row per key (latest time, then lowest ``tiebreak``); NULL keys
-    are rejected. Every history row is kept. An open row (``valid_to`` NULL) whose time is
-    earlier than its key's batch time is closed at the batch time. A batch key with no open
-    row, or whose open row was closed, opens a new version. Equal or older batch times change
-    nothing and keys absent from the batch stay open, so merging the same batch twice gives
-    the same history.
-
-    Only the open rows meet the batch in a join (one per key on each side); closed rows pass
-    straight through, so the cost follows the number of keys, not the history's length.
+    are rejected. ``update`` rows name an open version (``scd_id``, key and time) to close at
+    the batch time (in ``valid_to``); ``insert`` rows are new open versions, one per batch key
+    that has no open version or had one closed. Equal or older batch times give no change.
+    Columns: ``change_type`` followed by the history's columns.
+
+    Only the open versions (one or two per key) meet the batch in a join; closed versions are
+    never read, so the cost follows the number of keys, not the history's length.
     """
-    b = latest_per_key(batch, key, time_col, tiebreak).select(
-        key, *attributes, F.col(time_col).alias("__bt")
-    )
-    closed = history.where(F.col("valid_to").isNotNull())
+    b = latest_per_key(batch, key, time_col, tiebreak).select(key, *attributes, F.col(time_col).alias("__bt"))
     open_rows = history.where(F.col("valid_to").isNull())
     cols = history.columns
-
     bk = b.select(F.col(key).alias("__bk"), "__bt")
     joined = open_rows.join(bk, open_rows[key] == bk["__bk"], "left")
     closes = F.col("__bt").isNotNull() & (F.col(time_col) < F.col("__bt"))
-    open_after = joined.select(
-        *[F.when(closes, F.col("__bt")).otherwise(F.col("valid_to")).alias(c) if c == "valid_to" else F.col(c) for c in cols]
+    updates = joined.where(closes).select(
+        F.lit("update").alias(CHANGE_TYPE),
+        *[F.col("__bt").alias(c) if c == "valid_to" else F.col(c) for c in cols],
     )
-    # per key with open rows: was any of them closed by this batch?
+    # per key with open versions: was any of them closed by this batch?
     open_keys = joined.groupBy(open_rows[key].alias("__ok")).agg(F.max(closes).alias("__any_closed"))
     opens_version = b.join(open_keys, b[key] == open_keys["__ok"], "left").where(
         F.col("__ok").isNull() | F.col("__any_closed")
     )
     inserts = opens_version.select(
+        F.lit("insert").alias(CHANGE_TYPE),
         key,
         *attributes,
         F.col("__bt").alias(time_col),
@@ -149,7 +149,52 @@ def snapshot_merge(
         F.lit(None).cast(T.TimestampNTZType()).alias("valid_to"),
         surrogate_key(F.col(key), as_key_text(F.col("__bt"), T.TimestampNTZType())).alias("scd_id"),
     )
-    return closed.unionByName(open_after).unionByName(inserts.select(*cols))
+    return updates.unionByName(inserts.select(CHANGE_TYPE, *cols))
+
+
+def apply_snapshot_changes(
+    history: DataFrame, changes: DataFrame, key: str = "product_nk", time_col: str = "updated_at"
+) -> DataFrame:
+    """Apply change rows to a history: ``update`` and ``delete`` rows close the open versions
+    they name (by ``scd_id``, key and time) at their ``valid_to``; ``insert`` rows are added.
+    Every history row is kept; closed versions pass through without a join."""
+    names = ["scd_id", key, time_col]
+    closing = (
+        changes.where(F.col(CHANGE_TYPE).isin("update", "delete"))
+        .groupBy(*[F.col(c).alias(f"__c_{c}") for c in names])
+        .agg(F.min("valid_to").alias("__close"))
+    )
+    open_rows = history.where(F.col("valid_to").isNull())
+    cond = None
+    for c in names:
+        part = open_rows[c].eqNullSafe(closing[f"__c_{c}"])
+        cond = part if cond is None else cond & part
+    cols = history.columns
+    open_after = open_rows.join(closing, cond, "left").select(
+        *[F.coalesce(F.col("__close"), F.col("valid_to")).alias(c) if c == "valid_to" else open_rows[c] for c in cols]
+    )
+    inserts = changes.where(F.col(CHANGE_TYPE) == "insert").select(*cols)
+    return history.where(F.col("valid_to").isNotNull()).unionByName(open_after).unionByName(inserts)
+
+
+def snapshot_merge(
+    history: DataFrame,
+    batch: DataFrame,
+    attributes: Sequence[str],
+    key: str = "product_nk",
+    time_col: str = "updated_at",
+    tiebreak: str = "row_idx",
+) -> DataFrame:
+    """Merge one batch into a type-2 history with the timestamp strategy.
+
+    An open version whose time is earlier than its key's batch time is closed at the batch
+    time; a batch key with no open version, or whose open version was closed, opens a new one.
+    Equal or older batch times change nothing and keys absent from the batch stay open, so
+    merging the same batch twice gives the same history. See :func:`snapshot_changes` and
+    :func:`apply_snapshot_changes`.
+    """
+    changes = snapshot_changes(history, batch, attributes, key, time_col, tiebreak)
+    return apply_snapshot_changes(history, changes, key, time_col)
 
 
 def scd2_from_snapshot(

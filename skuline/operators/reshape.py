@@ -224,6 +224,23 @@ def union_by_pattern(
     return union_relations(rels, **kwargs)
 
 
+def union_by_prefix(spark: SparkSession, schema: str, prefix: str, exclude: str | None = None, **kwargs) -> DataFrame:
+    """Read every table of ``schema`` whose name starts with ``prefix`` (ignoring case) as one."""
+    escaped = prefix.replace("\\", "\\\\").replace("_", "\\_").replace("%", "\\%")
+    return union_by_pattern(spark, schema, escaped + "%", exclude, **kwargs)
+
+
+def table_column_values(
+    spark: SparkSession, table: str, column: str, default: Sequence | None = None, **kwargs
+) -> DataFrame:
+    """:func:`column_values` of a named table; a missing table gives ``default`` (an error without one)."""
+    if not spark.catalog.tableExists(table):
+        if default is None:
+            raise ValueError(f"table {table} does not exist")
+        return spark.createDataFrame([(v, None) for v in default], f"{column} string, row_count bigint")
+    return column_values(spark.table(table), column, **kwargs)
+
+
 # ---------------------------------------------------------------- generators and periods
 
 _UNITS = {"day": "DAY", "week": "WEEK", "month": "MONTH", "quarter": "QUARTER", "year": "YEAR",
@@ -258,7 +275,7 @@ def date_spine(spark: SparkSession, datepart: str, start_date: dt.date, end_date
 
 
 __all__ = [
-    "column_values", "date_spine", "generate_series", "group_by_position", "intervals_between",
+    "column_values", "date_spine", "table_column_values", "union_by_prefix", "generate_series", "group_by_position", "intervals_between",
     "pivot", "relations_by_pattern", "single_value", "slugify", "star", "union_by_pattern", "union_relations",
     "unpivot",
 ]

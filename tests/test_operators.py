@@ -146,3 +146,21 @@ def test_single_current_and_recency(spark):
     assert {(r.k, r.cnt) for r in checks.single_current_per_key(df, "k").collect()} == {("k2", 2), ("k3", 0)}
     obs = spark.createDataFrame([(1, ts("2025-01-01")), (2, ts("2025-02-28"))], "s int, t timestamp_ntz")
     assert [r.s for r in checks.recency(obs, "t", "day", 30, ts("2025-03-02"), group_by=["s"]).collect()] == [1]
+
+
+def test_union_by_prefix_and_pattern(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS evt_test")
+    for name, rows in [("events_20180101", [(1, "a")]), ("events_20180102", [(2, "b")]), ("eventsx_1", [(3, "c")])]:
+        spark.createDataFrame(rows, "user_id int, event string").write.mode("overwrite").saveAsTable(f"evt_test.{name}")
+    out = reshape.union_by_prefix(spark, "evt_test", "events_")
+    assert {(r._dbt_source_relation, r.user_id) for r in out.collect()} == {("evt_test.events_20180101", 1), ("evt_test.events_20180102", 2)}
+    assert reshape.union_by_pattern(spark, "EVT%", "events%", exclude="%0102").count() == 2
+
+
+def test_column_values_and_single_value(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 0), ("a", 1), ("c", 1)], "field string, keep int")
+    top = reshape.column_values(df, "field", max_records=2, where="keep = 1")
+    assert [r.field for r in top.collect()] == ["a", "c"]
+    assert [r.field for r in reshape.table_column_values(spark, "no_such_table", "field", default=["x"]).collect()] == ["x"]
+    val = reshape.single_value(df.where("keep = 5").select("field"), default="none")
+    assert spark.range(1).select(val).first()[0] == "none"
