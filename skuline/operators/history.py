@@ -270,14 +270,17 @@ def replay_batches(
         F.lead(time_col).over(Window.partitionBy(key).orderBy(time_col)).alias("valid_to"),
         surrogate_key(F.col(key), as_key_text(F.col(time_col), T.TimestampNTZType())).alias("scd_id"),
     )
-    # first accepted time after each open row's own time closes it
+    # the first accepted time after an open version's own time closes it; that depends only on
+    # (key, time), so it is found once per distinct pair and joined back
     acc_t = accepted.select(F.col(key).alias("__ak"), F.col(time_col).alias("__at"))
-    closing = (
-        open_rows.withColumn("__row", F.monotonically_increasing_id())
-        .join(acc_t, (F.col(key) == F.col("__ak")) & (F.col("__at") > F.col(time_col)), "left")
+    pairs = open_rows.select(F.col(key).alias("__ok"), F.col(time_col).alias("__ot")).distinct()
+    close_at = (
+        pairs.join(acc_t, (F.col("__ok") == F.col("__ak")) & (F.col("__at") > F.col("__ot")))
+        .groupBy("__ok", "__ot")
+        .agg(F.min("__at").alias("__close"))
     )
     cols = history.columns
-    closed_open = closing.groupBy("__row", *cols).agg(F.min("__at").alias("__close")).select(
-        *[F.coalesce(F.col("valid_to"), F.col("__close")).alias(c) if c == "valid_to" else F.col(c) for c in cols]
-    )
+    closed_open = open_rows.join(
+        close_at, (open_rows[key] == close_at["__ok"]) & (open_rows[time_col] == close_at["__ot"]), "left"
+    ).select(*[F.coalesce(F.col("valid_to"), F.col("__close")).alias(c) if c == "valid_to" else open_rows[c] for c in cols])
     return history.where(F.col("valid_to").isNotNull()).unionByName(closed_open).unionByName(versions.select(*cols))

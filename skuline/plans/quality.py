@@ -173,14 +173,7 @@ def dimension_equality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staging_checks(staged: DataFrame) -> DataFrame:
     """The project's three staging checks as (check_name, failures), one scan."""
-    return checks.row_level_counts(
-        staged,
-        {
-            "not_null_product_nk": F.col("product_nk").isNull(),
-            "not_null_updated_at": F.col("updated_at").isNull(),
-            "accepted_range_price": ~(F.col("price") >= 0),
-        },
-    )
+    return checks.row_level_counts(staged, staging_violations())
 
 
 def dimension_checks(window_dim: DataFrame, snapshot_dim: DataFrame) -> list[DataFrame]:
@@ -207,9 +200,27 @@ def dimension_checks(window_dim: DataFrame, snapshot_dim: DataFrame) -> list[Dat
     ]
 
 
-def staging_check_report(spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The three staging checks with failure counts and verdicts (fail on any failure)."""
-    return checks.check_report([staging_checks(staged_feed(spark, source_dir, run_ts))])
+def staging_violations() -> dict:
+    """The project's three staging checks as predicates selecting violating rows."""
+    return {
+        "not_null_product_nk": F.col("product_nk").isNull(),
+        "not_null_updated_at": F.col("updated_at").isNull(),
+        "accepted_range_price": ~(F.col("price") >= 0),
+    }
+
+
+def staging_check_report(
+    spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, store_failures_to: str | None = None
+) -> DataFrame:
+    """The three staging checks with failure counts and verdicts (fail on any failure).
+
+    With ``store_failures_to`` each check's violating rows are also written there.
+    """
+    staged = staged_feed(spark, source_dir, run_ts)
+    if store_failures_to:
+        for name, bad in staging_violations().items():
+            staged.where(bad).write.mode("overwrite").parquet(f"{store_failures_to}/{name}")
+    return checks.check_report([staging_checks(staged)])
 
 
 def dimension_check_report(spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
