@@ -48,40 +48,26 @@ def relative_path(path_col: Column, root: str) -> Column:
     return F.regexp_replace(path_col, "^.*?" + prefix, "")
 
 
-def list_feed_files(spark: SparkSession, root: str, path_regex: str | None = None) -> list[str]:
-    """Relative paths of the delivered files under ``root`` whose path matches ``path_regex``.
-
-    Only file metadata is listed (the content column is never selected, so no file is read);
-    the list is as long as the number of files, not their lines.
-    """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", f"*{FEED_FILE_SUFFIX}")
-        .load(root)
-        .select(relative_path(F.col("path"), root).alias("rel"))
-    )
-    if path_regex:
-        listing = listing.where(F.col("rel").rlike(f"^(?:{path_regex})$"))
-    return sorted(r["rel"] for r in listing.collect())
-
-
-def read_feed_csv(spark: SparkSession, root: str, files: Sequence[str] | None = None, with_corrupt: bool = False) -> DataFrame:
-    """Read delivered CSV files (all of them, or the listed relative paths) as raw text.
+def read_feed_csv(
+    spark: SparkSession,
+    root: str,
+    path_regex: str | None = None,
+    only: Column | None = None,
+    with_corrupt: bool = False,
+) -> DataFrame:
+    """Read the delivered CSV files under ``root`` as raw text.
+
+    ``path_regex`` (matched against the whole relative path) and ``only`` (a predicate on the
+    relative path column ``source_file``) select files. Both are filters on file metadata,
+    which Spark applies while listing, so files they exclude are never opened and no path
+    list passes through the driver.
 
     Output: the 15 feed columns after the NULL rules, plus ``source_file`` (the relative path
     actually read) and, with ``with_corrupt``, the ``_corrupt_record`` of malformed lines.
     """
-    if files is None:
-        files = list_feed_files(spark, root)
     schema = FEED_CSV_SCHEMA
     if with_corrupt:
         schema = T.StructType([*FEED_CSV_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
-    if not files:
-        empty = spark.createDataFrame([], schema)
-        return empty.select(*FEED_COLUMNS, F.lit(None).cast("string").alias("source_file"),
-                            *([CORRUPT] if with_corrupt else []))
-    base = root.rstrip("/")
     reader = (
         spark.read.schema(schema)
         .option("header", "true")
@@ -90,17 +76,28 @@ def read_feed_csv(spark: SparkSession, root: str, files: Sequence[str] | None =
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "true")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", f"*{FEED_FILE_SUFFIX}")
     )
     if with_corrupt:
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
-    raw = reader.csv([f"{base}/{f}" for f in files])
+    raw = reader.csv(root)
+    source = relative_path(F.col("_metadata.file_path"), root)
+    if path_regex:
+        raw = raw.where(source.rlike(f"^(?:{path_regex})$"))
+    if only is not None:
+        raw = raw.where(only)
     return raw.select(
         *[_null_rules(F.col(c)).alias(c) for c in FEED_COLUMNS],
-        relative_path(F.col("_metadata.file_path"), root).alias("source_file"),
+        source.alias("source_file"),
         *([F.col(CORRUPT)] if with_corrupt else []),
     )
 
 
+def _file_is(files: Sequence[str], root: str) -> Column:
+    return relative_path(F.col("_metadata.file_path"), root).isin(list(files))
+
+
 def reject_reason() -> Column:
     """Why a read line is rejected (NULL when it is accepted)."""
     return (
@@ -127,15 +124,14 @@ def reload_raw_table(spark: SparkSession, root: str, files: Sequence[str] | None
     Creates the layer databases if absent. Lines whose index is not a whole number, and
     malformed lines, go to ``staging.raw_products_rejects`` with their file and reason. The raw
     table is replaced only after the new version is fully written; with no input file there
-    is no load and ``None`` is returned.
+    is no load and ``None`` is returned. ``files`` limits the load to those relative paths.
     """
     ensure_layers(spark)
-    if files is None:
-        files = list_feed_files(spark, root)
-    if not files:
-        return None
-    lines = read_feed_csv(spark, root, files, with_corrupt=True).persist()
+    only = _file_is(files, root) if files is not None else None
+    lines = read_feed_csv(spark, root, only=only, with_corrupt=True).persist()
     try:
+        if lines.isEmpty():
+            return None
         good, bad = split_raw_lines(lines)
         publish_table(bad, "staging", "raw_products_rejects")
         return publish_table(good.drop("source_file"), "staging", "raw_products")
@@ -148,15 +144,14 @@ def listed_files_load(spark: SparkSession, root: str, listing: DataFrame, first_
 
     Distinct ``file_path`` values with ``feed_date`` in [first_day, last_day] ending in
     ``.csv.gz`` are loaded once each; listed paths with no file are skipped, and files not on
-    the list are not read.
+    the list are not read. The key list covers one range of days, so it stays small.
     """
     wanted = (
         listing.where(F.col("feed_date").between(F.lit(first_day), F.lit(last_day)) & F.col("file_path").endswith(FEED_FILE_SUFFIX))
         .select("file_path")
         .distinct()
     )
-    present = set(list_feed_files(spark, root))
-    keys = sorted(r["file_path"] for r in wanted.collect() if r["file_path"] in present)
+    keys = sorted(r["file_path"] for r in wanted.collect())
     return reload_raw_table(spark, root, keys)
 
 
@@ -172,8 +167,6 @@ def strict_append(spark: SparkSession, root: str, files: Sequence[str] | None =
     """
     ensure_layers(spark)
     path = table_path or f"{warehouse_dir(spark)}/staging.db/raw_products_appended"
-    if files is None:
-        files = list_feed_files(spark, root)
     raw_schema = T.StructType(
         [T.StructField("index", T.DecimalType(38, 0))]
         + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS[1:]]
@@ -181,29 +174,28 @@ def strict_append(spark: SparkSession, root: str, files: Sequence[str] | None =
     )
     try:
         existing = spark.read.schema(raw_schema).parquet(path)
-        loaded = {r["source_file"] for r in existing.select("source_file").distinct().collect()}
+        # one entry per loaded file: the table's own record of what it holds
+        loaded = [r["source_file"] for r in existing.select("source_file").distinct().collect()]
     except AnalysisException:  # the table does not exist yet
-        loaded = set()
-    todo = [f for f in sorted(files) if f not in loaded]
-    if todo:
-        lines = read_feed_csv(spark, root, todo, with_corrupt=True).withColumn("reject_reason", reject_reason()).persist()
-        try:
-            verdict = lines.groupBy("source_file").agg(F.count_if(F.col("reject_reason").isNotNull()).alias("bad_lines"))
-            accepted = verdict.where(F.col("bad_lines") == 0).select("source_file")
-            rows = lines.join(accepted, "source_file", "left_semi").select(
-                whole_number_decimal("index").alias("index"), *RAW_COLUMNS[1:], "source_file"
-            )
-            rows.write.mode("append").parquet(path)
-            verdict.select(
-                "source_file", "bad_lines", F.when(F.col("bad_lines") == 0, "appended").otherwise("rejected").alias("outcome"),
-                F.current_timestamp().alias("loaded_at"),
-            ).write.mode("append").parquet(f"{path}_ledger")
-        finally:
-            lines.unpersist()
+        loaded = []
+    only = ~_file_is(loaded, root) if loaded else None
+    if files is not None:
+        only = _file_is(files, root) if only is None else (only & _file_is(files, root))
+    lines = read_feed_csv(spark, root, only=only, with_corrupt=True).withColumn("reject_reason", reject_reason()).persist()
     try:
-        return register_table(spark, "staging", "raw_products_appended", path)
-    except AnalysisException:  # nothing was ever appended
-        return spark.createDataFrame([], raw_schema)
+        verdict = lines.groupBy("source_file").agg(F.count_if(F.col("reject_reason").isNotNull()).alias("bad_lines"))
+        accepted = verdict.where(F.col("bad_lines") == 0).select("source_file")
+        rows = lines.join(accepted, "source_file", "left_semi").select(
+            whole_number_decimal("index").alias("index"), *RAW_COLUMNS[1:], "source_file"
+        )
+        rows.write.mode("append").parquet(path)
+        verdict.select(
+            "source_file", "bad_lines", F.when(F.col("bad_lines") == 0, "appended").otherwise("rejected").alias("outcome"),
+            F.current_timestamp().alias("loaded_at"),
+        ).write.mode("append").parquet(f"{path}_ledger")
+    finally:
+        lines.unpersist()
+    return register_table(spark, "staging", "raw_products_appended", path, schema=raw_schema)
 
 
 def csv_feed_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -216,8 +208,7 @@ def feed_file_pattern_scan(spark: SparkSession, root: str, path_regex: str) -> D
 
     ``feed_file`` is the path actually read; other files are never opened.
     """
-    files = list_feed_files(spark, root, path_regex)
-    lines = read_feed_csv(spark, root, files)
+    lines = read_feed_csv(spark, root, path_regex=path_regex)
     return lines.select(*RAW_COLUMNS, F.col("source_file").alias("feed_file"))
 
 
@@ -230,8 +221,7 @@ def convert_to_parquet(spark: SparkSession, root: str, out_path: str, days: Sequ
     regex = None
     if days:
         regex = ".*/dt=(?:" + "|".join(re.escape(d) for d in days) + ")/[^/]*"
-    files = list_feed_files(spark, root, regex)
-    lines = read_feed_csv(spark, root, files).select(*FEED_COLUMNS)
+    lines = read_feed_csv(spark, root, path_regex=regex).select(*FEED_COLUMNS)
     day = F.regexp_extract("feed_file", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
     (
         lines.withColumn("delivery_date", day)
