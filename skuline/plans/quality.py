@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuline.functions.cleaning import ntz_literal
-from skuline.jobs.replay import replayed_history
+from skuline.jobs.replay import HISTORY_REPLAY_BY_DAY_SQL, replayed_history
 from skuline.operators import checks
 from skuline.plans.dimensions import (
     PRODUCT_SCD2_WINDOW_LAGGED_SQL,
@@ -424,3 +424,16 @@ c AS (
   UNION ALL SELECT 's_no_overlaps', (SELECT count(*) FROM o a JOIN o b ON a.k = b.k AND a.vf < b.ve AND a.ve > b.vf AND NOT (a.vf = b.vf AND a.ve = b.ve))
 )
 SELECT check_name, failures, failures <> 0 AS should_warn, failures <> 0 AS should_error FROM c"""
+
+
+def _dimension_equality_sql() -> str:
+    return f"""
+WITH a AS (SELECT DISTINCT product_nk, valid_from, valid_to, price FROM ({PRODUCT_SCD2_WINDOW_SQL}) w),
+b AS (SELECT DISTINCT product_nk, valid_from, valid_to, price FROM ({HISTORY_REPLAY_BY_DAY_SQL}) r)
+(SELECT 'a_minus_b' AS which_diff, * FROM (SELECT * FROM a EXCEPT SELECT * FROM b))
+UNION ALL
+(SELECT 'b_minus_a', * FROM (SELECT * FROM b EXCEPT SELECT * FROM a))"""
+
+
+# Version sets differing between the window dimension and the daily-replayed history.
+DIMENSION_EQUALITY_SQL = _dimension_equality_sql()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from skuline.jobs import maintenance
+from skuline.jobs import maintenance, replay
 from skuline.plans import analytics, dimensions, feed, quality, staging
 
 
@@ -20,7 +20,8 @@ CHECKED = [
                       "overlapping_promotions", "key_cardinality_equality", "duplicate_key_versions",
                       "history_time_mismatch", "keys_without_single_current", "duplicate_surrogate_keys",
                       "overlapping_versions", "dimension_rowcount_compare", "dimension_fewer_rows_check",
-                      "staging_check_report", "quality_report", "dimension_check_report"]),
+                      "staging_check_report", "quality_report", "dimension_check_report", "dimension_equality"]),
+    ("history_replay_by_day", replay.history_replay_by_day, replay.HISTORY_REPLAY_BY_DAY_SQL),
     *_pairs(maintenance, ["dev_database_copy", "backup_restore", "daily_backup_rotation", "year_end_copy", "prototype_copy"]),
     *_pairs(feed, ["feed_reject_summary", "late_row_report", "duplicate_feed_rows", "missing_row_indexes",
                    "feed_index_sequence_breaks", "daily_feed_coverage", "product_url_parts", "tracking_source_counts",
