@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,16 @@ from skuline.plans.staging import ATTRIBUTES, STAGED_VIEW, stage_products
 from skuline.sources import csv_feed
 from skuline.sources.tables import publish_table, publish_view
 
+T = TypeVar("T")
+
+
+def run_concurrently(*steps: Callable[[], T]) -> list[T]:
+    """Run independent steps from separate threads so their Spark jobs share the cluster;
+    results come back in order and the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
 
 def daily_refresh(
     spark: SparkSession,
@@ -47,9 +60,15 @@ def daily_refresh(
         publish_table(staging_report, "core", "check_results")
         return None
 
-    merged = publish_table(snapshot_merge(history.select(*HISTORY_COLUMNS), keyed, ATTRIBUTES), "snapshots", "product_snapshot")
-    window_dim = publish_table(scd2_window(keyed, ATTRIBUTES, run_ts), "core", "dim_product_scd2_window")
-    snapshot_dim = publish_table(scd2_from_snapshot(merged, ATTRIBUTES, run_ts), "core", "dim_product_scd2_from_snapshot")
+    def history_side() -> tuple[DataFrame, DataFrame]:
+        merged = publish_table(snapshot_merge(history.select(*HISTORY_COLUMNS), keyed, ATTRIBUTES), "snapshots", "product_snapshot")
+        return merged, publish_table(scd2_from_snapshot(merged, ATTRIBUTES, run_ts), "core", "dim_product_scd2_from_snapshot")
+
+    def window_side() -> DataFrame:
+        return publish_table(scd2_window(keyed, ATTRIBUTES, run_ts), "core", "dim_product_scd2_window")
+
+    # the two branches share no output, so their Spark jobs run side by side
+    (_, snapshot_dim), window_dim = run_concurrently(history_side, window_side)
     report = checks.check_report([staging_checks(keyed), *dimension_checks(window_dim, snapshot_dim)])
     publish_table(report, "core", "check_results")
     return snapshot_dim
@@ -70,7 +89,9 @@ def strict_load_and_build(
     """
     raw = csv_feed.strict_append(spark, deliveries_root, table_path=raw_table_path)
     staged = publish_view(stage_products(raw, run_ts), STAGED_VIEW)
-    window_dim = publish_table(scd2_window(staged, ATTRIBUTES, run_ts), "core", "dim_product_scd2_window")
-    snapshot_dim = publish_table(scd2_from_snapshot(history, ATTRIBUTES, run_ts), "core", "dim_product_scd2_from_snapshot")
+    window_dim, snapshot_dim = run_concurrently(
+        lambda: publish_table(scd2_window(staged, ATTRIBUTES, run_ts), "core", "dim_product_scd2_window"),
+        lambda: publish_table(scd2_from_snapshot(history, ATTRIBUTES, run_ts), "core", "dim_product_scd2_from_snapshot"),
+    )
     report = checks.check_report([staging_checks(staged), *dimension_checks(window_dim, snapshot_dim)])
     return publish_table(report, "core", "check_results")

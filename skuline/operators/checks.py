@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from skuline.functions.cleaning import ntz_literal
 from skuline.operators.sequence import with_neighbors, with_running_sum
+from skuline.session import work_root
 
 OPEN_END_TEXT = "9999-12-31 00:00:00"
 
@@ -351,6 +352,10 @@ def no_overlaps(
         F.col(key).alias("k"), F.col(valid_from).alias("vf"), F.col(valid_to).alias("vt"), end.alias("ve"),
         F.lit(1).alias("one"),
     )
+    # the narrow interval table is read by several passes below; a reliable checkpoint in the
+    # shared work folder computes the (possibly long) input plan once and cuts its lineage
+    work_root(df.sparkSession)
+    iv = iv.checkpoint(eager=True)
     # rows tied on (vf, ve) are identical here, so their numbering order does not matter
     ranked = with_running_sum(iv, ["k"], ["vf", "ve"], "one", "rank", rows_per_slice=rows_per_slice).drop("one")
     # starts (kind 1) and end queries (kind 0); at equal times queries sort first, so a query
