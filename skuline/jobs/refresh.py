@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuline.operators import checks
-from skuline.operators.history import scd2_from_snapshot, scd2_window, snapshot_merge
+from skuline.jobs.replay import HistoryStore
+from skuline.operators.history import scd2_from_snapshot, scd2_window
 from skuline.plans.dimensions import HISTORY_COLUMNS
 from skuline.plans.quality import dimension_checks, staging_checks
 from skuline.plans.staging import ATTRIBUTES, STAGED_VIEW, stage_products
@@ -32,8 +33,9 @@ def run_concurrently(*steps: Callable[[], T]) -> list[T]:
 def daily_refresh(
     spark: SparkSession,
     deliveries_root: str,
-    history: DataFrame,
+    history_store: str,
     run_ts: dt.datetime,
+    initial_history: DataFrame | None = None,
     files: list[str] | None = None,
 ) -> DataFrame | None:
     """One daily run. Returns the new snapshot dimension, or ``None`` when there was no input
@@ -42,10 +44,14 @@ def daily_refresh(
     Steps: reload the raw table from the delivered files (bad lines quarantined); stage it as
     the view ``stg_products``; quarantine rows without a natural key into
     ``staging.stg_products_null_key``; run the staging checks on the rest and stop if any fails
-    at error level; merge the rest as one batch into ``history`` and publish it as
-    ``snapshots.product_snapshot`` (the input history is never overwritten); rebuild
+    at error level; merge the rest as one batch into the history kept at ``history_store``
+    (started from ``initial_history`` the first time); rebuild
     ``core.dim_product_scd2_window`` and ``core.dim_product_scd2_from_snapshot``; run the
     dimension checks; publish every check result as ``core.check_results``.
+
+    The history store commits each run's batch as a delta (the versions it closed plus the
+    open set), so a run writes in proportion to the number of products, never the whole
+    history, and a run repeated for the same day changes nothing.
     """
     raw = csv_feed.reload_raw_table(spark, deliveries_root, files)
     if raw is None:
@@ -61,7 +67,11 @@ def daily_refresh(
         return None
 
     def history_side() -> tuple[DataFrame, DataFrame]:
-        merged = publish_table(snapshot_merge(history.select(*HISTORY_COLUMNS), keyed, ATTRIBUTES), "snapshots", "product_snapshot")
+        store = HistoryStore(spark, history_store, HISTORY_COLUMNS)
+        if initial_history is not None:
+            store.initialize(initial_history)
+        store.apply_day(run_ts.date().isoformat(), keyed)
+        merged = publish_view(store.history(), "product_snapshot")
         return merged, publish_table(scd2_from_snapshot(merged, ATTRIBUTES, run_ts), "core", "dim_product_scd2_from_snapshot")
 
     def window_side() -> DataFrame:
