@@ -122,3 +122,11 @@ WHERE valid_from <= TIMESTAMP '2024-12-31 23:59:59' AND (valid_to IS NULL OR val
 
 # Snapshot dimension with a NULL rating column.
 PROTOTYPE_COPY_SQL = f"SELECT *, CAST(NULL AS DECIMAL(3,2)) AS rating FROM ({PRODUCT_SCD2_FROM_SNAPSHOT_SQL}) s"
+
+# Objects left by the maintenance chain with their row counts.
+MAINTENANCE_COPY_CHAIN_SQL = (
+    " UNION ALL ".join(f"SELECT 'dev.{t}' AS object, count(*) AS row_count FROM {t}" for t in CATALOG_TABLES)
+    + f" UNION ALL SELECT 'eoy_2024.product_dimension', count(*) FROM ({YEAR_END_COPY_SQL}) y"
+    + " UNION ALL SELECT 'backup_2025-02-26.product_history', count(*) FROM product_history"
+    + " UNION ALL SELECT 'backup_2025-03-02.product_history', count(*) FROM product_history"
+)

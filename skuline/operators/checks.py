@@ -24,10 +24,6 @@ from skuline.session import work_root
 OPEN_END_TEXT = "9999-12-31 00:00:00"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 # ---------------------------------------------------------------- row-level checks
 
 

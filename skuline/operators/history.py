@@ -18,12 +18,6 @@ from skuline.functions.keys import as_key_text, concat_key, surrogate_key
 from skuline.operators.dedup import first_per_key
 from skuline.operators.sequence import with_neighbors
 
-# Far-future end used where an open interval must be compared.
-OPEN_END = dt.datetime(9999, 12, 31, 0, 0, 0)
-
-HISTORY_META = ["updated_at", "scd_updated_at", "valid_from", "valid_to", "scd_id"]
-
-
 def _ts_key_text(c: str) -> F.Column:
     return as_key_text(F.col(c), T.TimestampNTZType())
 

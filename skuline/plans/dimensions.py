@@ -12,7 +12,6 @@ from skuline.session import read_table
 from skuline.sources.tables import publish_table
 
 HISTORY_COLUMNS = ["product_nk", *ATTRIBUTES, "updated_at", "scd_updated_at", "valid_from", "valid_to", "scd_id"]
-DIMENSION_COLUMNS = ["dim_product_sk", "product_nk", *ATTRIBUTES, "valid_from", "valid_to", "is_current", "loaded_at"]
 DEFAULT_AS_OF = dt.datetime(2023, 12, 31, 23, 59, 59)
 
 

@@ -22,7 +22,7 @@ CHECKED = [
                       "overlapping_versions", "dimension_rowcount_compare", "dimension_fewer_rows_check",
                       "staging_check_report", "quality_report", "dimension_check_report", "dimension_equality"]),
     ("history_replay_by_day", replay.history_replay_by_day, replay.HISTORY_REPLAY_BY_DAY_SQL),
-    *_pairs(maintenance, ["dev_database_copy", "backup_restore", "daily_backup_rotation", "year_end_copy", "prototype_copy"]),
+    *_pairs(maintenance, ["dev_database_copy", "maintenance_copy_chain", "backup_restore", "daily_backup_rotation", "year_end_copy", "prototype_copy"]),
     *_pairs(feed, ["feed_reject_summary", "late_row_report", "duplicate_feed_rows", "missing_row_indexes",
                    "feed_index_sequence_breaks", "daily_feed_coverage", "product_url_parts", "tracking_source_counts",
                    "top_brand_values", "feed_counts_by_day_currency", "rows_newer_than_history",

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from skuline.operators import checks, reshape
 from skuline.operators.history import as_of, scd2_window, snapshot_merge
