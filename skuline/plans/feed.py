@@ -39,16 +39,19 @@ def feed_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return file_quality_counts(feed)
 
 
-def file_quality_counts(feed: DataFrame) -> DataFrame:
-    """Per-file counts of unreadable index, missing key, unreadable price and scrape time."""
-    staged = stage_products(feed, keep=("feed_file", F.col("index").alias("__index"),
+def file_quality_counts(feed: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per-file counts of unreadable index, missing key, unreadable price and scrape time.
+
+    ``extra_keys`` are further grouping columns carried from ``feed`` (such as an event time).
+    """
+    staged = stage_products(feed, keep=("feed_file", *extra_keys, F.col("index").alias("__index"),
                                         F.col("price").alias("__price"), F.col("scraped_at").alias("__scraped")))
     bad_index = ~F.coalesce(F.col("__index").rlike(WHOLE_NUMBER_PATTERN), F.lit(False))
     bad_price = F.col("__price").isNotNull() & (F.col("__price") != "") & parse_price("__price").isNull()
     bad_time = (
         F.col("__scraped").isNotNull() & (F.trim("__scraped") != "") & parse_feed_time("__scraped").isNull()
     )
-    return staged.groupBy("feed_file").agg(
+    return staged.groupBy("feed_file", *extra_keys).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_if(bad_index).alias("bad_index"),
         F.count_if(F.col("product_nk").isNull()).alias("null_key"),
