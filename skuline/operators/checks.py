@@ -106,13 +106,16 @@ def _groups(group_by: Sequence[str] | None) -> list:
     return list(group_by) if group_by else [F.lit(1).alias("__all")]
 
 
-def at_least_one(df: DataFrame, column: str, group_by: Sequence[str] | None = None) -> DataFrame:
-    """Groups with no non-NULL value; ungrouped, an empty table fails too."""
-    if group_by:
-        return (
-            df.groupBy(*group_by).agg(F.count(column).alias(f"{column}_count")).where(F.col(f"{column}_count") == 0)
-        )
-    return df.agg(F.count(column).alias(f"{column}_count")).where(F.col(f"{column}_count") == 0)
+def at_least_one(df: DataFrame, column: str, group_by: Sequence[str] | None = None, with_row_count: bool = False) -> DataFrame:
+    """Groups with no non-NULL value; ungrouped, an empty table fails too.
+
+    ``with_row_count`` adds each failing group's number of rows as ``row_count``.
+    """
+    aggs = [F.count(column).alias(f"{column}_count")]
+    if with_row_count:
+        aggs.append(F.count(F.lit(1)).alias("row_count"))
+    grouped = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
+    return grouped.where(F.col(f"{column}_count") == 0)
 
 
 def not_constant(df: DataFrame, column: str, group_by: Sequence[str] | None = None) -> DataFrame:

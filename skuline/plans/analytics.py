@@ -136,9 +136,9 @@ def daily_active_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def brand_monthly_version_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions and distinct products per brand and month of version start."""
-    dim = window_dimension(spark, source_dir)
-    return dim.groupBy("brand", F.trunc(F.to_date("valid_from"), "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("version_count"), F.count_distinct("product_nk").alias("product_count")
+    dim = window_dimension(spark, source_dir).select("brand", F.trunc(F.to_date("valid_from"), "month").alias("month"), "product_nk")
+    return reshape.group_by_position(
+        dim, 2, F.count(F.lit(1)).alias("version_count"), F.count_distinct("product_nk").alias("product_count")
     )
 
 

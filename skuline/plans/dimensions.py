@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skuline.operators.history import as_of, scd2_from_snapshot, scd2_window, snapshot_merge
+from skuline.operators.history import as_of, scd2_from_snapshot, scd2_window, snapshot_changes, snapshot_merge
 from skuline.plans.staging import ATTRIBUTES, DEFAULT_RUN_TS, STAGED_PRODUCTS_SQL, staged_feed
 from skuline.session import read_table
 from skuline.sources.tables import publish_table
@@ -133,3 +133,29 @@ inserts AS (
   WHERE f.product_nk IS NULL OR f.any_closed
 )
 SELECT * FROM closed UNION ALL SELECT * FROM inserts"""
+
+
+def snapshot_change_rows(spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The change rows the staged feed would apply to the kept history, before applying them:
+    ``update`` rows name open versions to close (with the closing time in ``valid_to``),
+    ``insert`` rows are the new open versions. Lets a data team audit a merge first."""
+    history = read_table(spark, source_dir, "product_history").select(*HISTORY_COLUMNS)
+    return snapshot_changes(history, staged_feed(spark, source_dir, run_ts), ATTRIBUTES)
+
+
+# Change rows of the staged feed against the kept history.
+SNAPSHOT_CHANGE_ROWS_SQL = SNAPSHOT_MERGE_BATCH_SQL.split("closed AS (")[0] + f"""
+flags AS (
+  SELECT h.product_nk, bool_or(b.updated_at > h.updated_at) AS any_closed
+  FROM h LEFT JOIN b ON h.product_nk = b.product_nk
+  WHERE h.valid_to IS NULL GROUP BY h.product_nk
+)
+SELECT 'update' AS change_type, h.product_nk, {", ".join("h." + a for a in ATTRIBUTES)}, h.updated_at, h.scd_updated_at,
+       h.valid_from, b.updated_at AS valid_to, h.scd_id
+FROM h JOIN b ON h.product_nk = b.product_nk
+WHERE h.valid_to IS NULL AND b.updated_at > h.updated_at
+UNION ALL
+SELECT 'insert', b.product_nk, {", ".join("b." + a for a in ATTRIBUTES)}, b.updated_at, b.updated_at, b.updated_at,
+       CAST(NULL AS TIMESTAMP), md5(b.product_nk || '-' || strftime(b.updated_at, '%Y-%m-%d %H:%M:%S.%f'))
+FROM b LEFT JOIN flags f ON b.product_nk = f.product_nk
+WHERE f.product_nk IS NULL OR f.any_closed"""

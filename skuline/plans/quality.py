@@ -64,12 +64,8 @@ def sparse_gtin_brands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def brands_without_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Brands whose staged rows never carry a readable price, with their row counts."""
-    return (
-        staged_feed(spark, source_dir)
-        .groupBy("brand")
-        .agg(F.count("price").alias("__priced"), F.count(F.lit(1)).alias("row_count"))
-        .where(F.col("__priced") == 0)
-        .drop("__priced")
+    return checks.at_least_one(staged_feed(spark, source_dir), "price", ["brand"], with_row_count=True).select(
+        "brand", "row_count"
     )
 
 

@@ -13,7 +13,7 @@ def _pairs(module, names):
 CHECKED = [
     ("staged_products", staging.staged_products, staging.STAGED_PRODUCTS_SQL),
     *_pairs(dimensions, ["product_scd2_window", "product_scd2_window_lagged", "product_scd2_from_snapshot",
-                         "snapshot_merge_batch", "product_as_of"]),
+                         "snapshot_merge_batch", "product_as_of", "snapshot_change_rows"]),
     *_pairs(quality, ["missing_key_rows", "unexpected_availability_values", "denied_currency_values", "blank_title_rows",
                       "constant_price_products", "sparse_gtin_brands", "brands_without_price", "orphan_stock_products",
                       "stale_store_stock", "promotion_discount_out_of_range", "inverted_promotion_dates",
