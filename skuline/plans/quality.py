@@ -350,7 +350,8 @@ FROM a FULL JOIN b ON a.product_nk = b.product_nk"""
 
 # The eight dimension checks need both dimensions; the staging report needs only staging.
 STAGING_CHECK_REPORT_SQL = f"""{_STAGED},
-c AS (SELECT count_if(product_nk IS NULL) AS a, count_if(updated_at IS NULL) AS b, count_if(price < 0) AS p FROM staged)
+c AS (SELECT coalesce(count_if(product_nk IS NULL), 0) AS a, coalesce(count_if(updated_at IS NULL), 0) AS b,
+             coalesce(count_if(price < 0), 0) AS p FROM staged)
 SELECT 'not_null_product_nk' AS check_name, a AS failures, a <> 0 AS should_warn, a <> 0 AS should_error FROM c
 UNION ALL SELECT 'not_null_updated_at', b, b <> 0, b <> 0 FROM c
 UNION ALL SELECT 'accepted_range_price', p, p <> 0, p <> 0 FROM c"""
