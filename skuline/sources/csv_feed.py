@@ -173,15 +173,21 @@ def strict_append(spark: SparkSession, root: str, files: Sequence[str] | None =
         + [T.StructField("source_file", T.StringType())]
     )
     try:
-        existing = spark.read.schema(raw_schema).parquet(path)
-        # one entry per loaded file: the table's own record of what it holds
-        loaded = [r["source_file"] for r in existing.select("source_file").distinct().collect()]
+        loaded = spark.read.schema(raw_schema).parquet(path).select("source_file").distinct()
     except AnalysisException:  # the table does not exist yet
-        loaded = []
-    only = ~_file_is(loaded, root) if loaded else None
+        loaded = None
+    only = None
     if files is not None:
-        only = _file_is(files, root) if only is None else (only & _file_is(files, root))
-    lines = read_feed_csv(spark, root, only=only, with_corrupt=True).withColumn("reject_reason", reject_reason()).persist()
+        # only the requested files are checked against the table, so the list stays small
+        done = set()
+        if loaded is not None:
+            done = {r["source_file"] for r in loaded.where(F.col("source_file").isin(list(files))).collect()}
+        only = _file_is([f for f in files if f not in done], root)
+    lines = read_feed_csv(spark, root, only=only, with_corrupt=True)
+    if files is None and loaded is not None:
+        # everything under the root was asked for: drop files the table already holds
+        lines = lines.join(loaded, "source_file", "left_anti")
+    lines = lines.withColumn("reject_reason", reject_reason()).persist()
     try:
         verdict = lines.groupBy("source_file").agg(F.count_if(F.col("reject_reason").isNotNull()).alias("bad_lines"))
         accepted = verdict.where(F.col("bad_lines") == 0).select("source_file")
