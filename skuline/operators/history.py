@@ -184,11 +184,33 @@ def snapshot_merge(
     An open version whose time is earlier than its key's batch time is closed at the batch
     time; a batch key with no open version, or whose open version was closed, opens a new one.
     Equal or older batch times change nothing and keys absent from the batch stay open, so
-    merging the same batch twice gives the same history. See :func:`snapshot_changes` and
-    :func:`apply_snapshot_changes`.
+    merging the same batch twice gives the same history. The result equals
+    ``apply_snapshot_changes(history, snapshot_changes(history, batch, ...))``; this fused form
+    closes the open versions straight from the one join with the batch, saving a second join.
     """
-    changes = snapshot_changes(history, batch, attributes, key, time_col, tiebreak)
-    return apply_snapshot_changes(history, changes, key, time_col)
+    b = latest_per_key(batch, key, time_col, tiebreak).select(key, *attributes, F.col(time_col).alias("__bt"))
+    open_rows = history.where(F.col("valid_to").isNull())
+    cols = history.columns
+    bk = b.select(F.col(key).alias("__bk"), "__bt")
+    joined = open_rows.join(bk, open_rows[key] == bk["__bk"], "left")
+    closes = F.col("__bt").isNotNull() & (F.col(time_col) < F.col("__bt"))
+    open_after = joined.select(
+        *[F.when(closes, F.col("__bt")).otherwise(F.col("valid_to")).alias(c) if c == "valid_to" else F.col(c) for c in cols]
+    )
+    open_keys = joined.groupBy(open_rows[key].alias("__ok")).agg(F.max(closes).alias("__any_closed"))
+    opens_version = b.join(open_keys, b[key] == open_keys["__ok"], "left").where(
+        F.col("__ok").isNull() | F.col("__any_closed")
+    )
+    inserts = opens_version.select(
+        key,
+        *attributes,
+        F.col("__bt").alias(time_col),
+        F.col("__bt").alias("scd_updated_at"),
+        F.col("__bt").alias("valid_from"),
+        F.lit(None).cast(T.TimestampNTZType()).alias("valid_to"),
+        surrogate_key(F.col(key), as_key_text(F.col("__bt"), T.TimestampNTZType())).alias("scd_id"),
+    )
+    return history.where(F.col("valid_to").isNotNull()).unionByName(open_after).unionByName(inserts.select(*cols))
 
 
 def scd2_from_snapshot(

@@ -163,3 +163,16 @@ def test_column_values_and_single_value(spark):
     assert [r.field for r in reshape.table_column_values(spark, "no_such_table", "field", default=["x"]).collect()] == ["x"]
     val = reshape.single_value(df.where("keep = 5").select("field"), default="none")
     assert spark.range(1).select(val).first()[0] == "none"
+
+
+def test_fused_merge_equals_change_rows_applied(spark):
+    from skuline.operators.history import apply_snapshot_changes, snapshot_changes
+
+    t1, t2, t3 = ts("2024-01-01"), ts("2024-02-01"), ts("2024-03-01")
+    # two open versions of one key: one older and one newer than the batch
+    hist = history_of(spark, [("two", 1, t1, t1, t1, None, "x"), ("two", 2, t3, t3, t3, None, "y"),
+                              ("one", 3, t1, t1, t1, None, "z"), ("one", 3, t1, t1, t1, None, "z")])
+    batch = staged(spark, [("two", t2, 1, 9), ("one", t2, 1, 8), ("fresh", t1, 1, 7)])
+    fused = snapshot_merge(hist, batch, ATTR)
+    applied = apply_snapshot_changes(hist, snapshot_changes(hist, batch, ATTR))
+    assert rows_of(fused) == rows_of(applied)
