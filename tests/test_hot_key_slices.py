@@ -64,3 +64,23 @@ def test_no_overlaps_cases(spark):
     )
     out = no_overlaps(df, "k")
     assert sorted(r["k"] for r in out.collect()) == ["b", "b", "d", "d"]
+
+
+def test_one_key_with_a_third_of_the_rows_is_spread(spark):
+    # 90,000 made-up rows: one key holds a third, the rest spread over 6,000 keys
+    n = 90_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 6000).cast("string")).alias("k"),
+        (F.col("id") * 7 % 100_003).alias("t"),
+    )
+    from skuline.operators.sequence import assign_slices
+
+    sliced, parts, has_hot = assign_slices(df, ["k"], "t", rows_per_slice=2_000)
+    assert has_hot
+    biggest = sliced.groupBy(*parts).count().agg(F.max("count")).first()[0]
+    # equal-width slices of evenly spread times stay near the slice size instead of n / 3
+    assert biggest < 3 * 2_000
+    got = with_neighbors(df, ["k"], ["t"], ["t"], rows_per_slice=2_000)
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("*", F.lag("t").over(w).alias("prev_t"), F.lead("t").over(w).alias("next_t"))
+    assert rows_of(got.select(*want.columns)) == rows_of(want)
