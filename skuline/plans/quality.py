@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,6 +197,12 @@ def dimension_checks(window_dim: DataFrame, snapshot_dim: DataFrame) -> list[Dat
     ]
 
 
+def failure_run_folder(base: str) -> str:
+    """A new folder under ``base`` for one run's violating rows (earlier runs are kept)."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def staging_violations() -> dict:
     """The project's three staging checks as predicates selecting violating rows."""
     return {
@@ -214,8 +221,9 @@ def staging_check_report(
     """
     staged = staged_feed(spark, source_dir, run_ts)
     if store_failures_to:
+        run = failure_run_folder(store_failures_to)
         for name, bad in staging_violations().items():
-            staged.where(bad).write.mode("overwrite").parquet(f"{store_failures_to}/{name}")
+            staged.where(bad).write.mode("errorifexists").parquet(f"{run}/{name}")
     return checks.check_report([staging_checks(staged)])
 
 
@@ -246,10 +254,11 @@ def quality_report(spark: SparkSession, source_dir: str, store_failures_to: str
     With ``store_failures_to`` each check's violating rows are also written there.
     """
     counts = []
+    run = failure_run_folder(store_failures_to) if store_failures_to else None
     for name, check in QUALITY_CHECKS.items():
         violations = check(spark, source_dir)
-        if store_failures_to:
-            violations.write.mode("overwrite").parquet(f"{store_failures_to}/{name}")
+        if run:
+            violations.write.mode("errorifexists").parquet(f"{run}/{name}")
         counts.append(checks.count_rows(name, violations))
     return checks.check_report(counts, warn_if=">0", error_if=">100")
 

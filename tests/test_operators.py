@@ -176,3 +176,13 @@ def test_fused_merge_equals_change_rows_applied(spark):
     fused = snapshot_merge(hist, batch, ATTR)
     applied = apply_snapshot_changes(hist, snapshot_changes(hist, batch, ATTR))
     assert rows_of(fused) == rows_of(applied)
+
+
+def test_reports_store_violations_per_run(spark, sf001, tmp_path):
+    from skuline.plans import quality
+
+    report = quality.staging_check_report(spark, sf001, store_failures_to=str(tmp_path))
+    assert report.count() == 3
+    runs = list(tmp_path.iterdir())
+    assert len(runs) == 1 and {p.name for p in runs[0].iterdir()} == {
+        "not_null_product_nk", "not_null_updated_at", "accepted_range_price"}
