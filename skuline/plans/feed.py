@@ -205,23 +205,27 @@ def brand_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_distinct_profile(spark: SparkSession, source_dir: str, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
     """Per raw column: rows, exact NULL count and an approximate distinct count.
 
-    One scan computes HyperLogLog estimates for all columns; columns estimated under
-    ``exact_below`` values are then counted exactly, which is cheap because they are small.
+    The table is read once in long form (column name, value as text), so one HyperLogLog
+    sketch per column is built by a grouped aggregate with map-side combine. Columns estimated
+    under ``exact_below`` values are then counted exactly, which is cheap because they are
+    small; larger ones keep the estimate (relative error ``rsd``).
     """
     feed = read_table(spark, source_dir, "product_feed")
     cols = feed.columns
-    first = feed.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n_{i}") for i, c in enumerate(cols)],
-        *[F.approx_count_distinct(f"`{c}`", rsd).alias(f"d_{i}") for i, c in enumerate(cols)],
-    ).first()
-    small = [i for i, _ in enumerate(cols) if first[f"d_{i}"] < exact_below]
-    exact = {}
-    if small:
-        row = feed.agg(*[F.count_distinct(f"`{cols[i]}`").alias(f"e_{i}") for i in small]).first()
-        exact = {i: row[f"e_{i}"] for i in small}
-    rows = [(c, first["__rows"], first[f"n_{i}"], exact.get(i, first[f"d_{i}"])) for i, c in enumerate(cols)]
-    return spark.createDataFrame(rows, "column_name string, row_count bigint, null_count bigint, approx_distinct bigint")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols])
+    long = feed.select(F.inline(pairs))
+    profile = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("value").isNull()).alias("null_count"),
+        F.approx_count_distinct("value", rsd).alias("estimate"),
+    )
+    small = [r["column_name"] for r in profile.where(F.col("estimate") < exact_below).select("column_name").collect()]
+    exact = long.where(F.col("column_name").isin(small)).groupBy("column_name").agg(
+        F.count_distinct("value").alias("exact")
+    )
+    return profile.join(exact, "column_name", "left").select(
+        "column_name", "row_count", "null_count", F.coalesce("exact", "estimate").alias("approx_distinct")
+    )
 
 
 def approx_price_quantiles_by_brand(spark: SparkSession, source_dir: str, accuracy: int = 1000) -> DataFrame:
