@@ -17,6 +17,7 @@ from skuline.operators.geo import nearest_neighbors
 from skuline.operators.sequence import with_neighbors
 from skuline.plans.dimensions import HISTORY_COLUMNS, PRODUCT_SCD2_WINDOW_SQL, window_dimension
 from skuline.plans.feed import FEED_PERIOD_END, FEED_PERIOD_START
+from skuline.plans.staging import staged_feed
 from skuline.sources.csv_feed import FEED_FILE_SUFFIX
 from skuline.session import read_table
 
@@ -30,14 +31,17 @@ STOCK_STATUSES = ["in_stock", "low_stock", "out_of_stock", "discontinued"]
 CHANGE_LOG_FIELDS = ["url", "title", "images", "description", "gtin13", "brand", "price", "currency", "availability"]
 
 
-def _previous_version(dim: DataFrame, carry: list[str]) -> DataFrame:
-    return with_neighbors(dim, ["product_nk"], ["valid_from"], carry, prev_prefix="prev_", next_prefix=None)
+def _previous_version(spark: SparkSession, source_dir: str, dim: DataFrame, carry: list[str]) -> DataFrame:
+    # in the contiguous dimension a version starts at its change time, so the staged feed
+    # (a plain scan) sizes the hot keys without computing the dimension twice
+    sizing = staged_feed(spark, source_dir).select("product_nk", F.col("updated_at").alias("valid_from"))
+    return with_neighbors(dim, ["product_nk"], ["valid_from"], carry, prev_prefix="prev_", next_prefix=None, sizing=sizing)
 
 
 def price_change_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every price move between consecutive versions of a product, with direction."""
     dim = window_dimension(spark, source_dir).select("product_nk", "valid_from", "price")
-    nb = _previous_version(dim, ["price"])
+    nb = _previous_version(spark, source_dir, dim, ["price"])
     moved = nb.where(F.col("prev_price").isNotNull() & F.col("price").isNotNull() & (F.col("price") != F.col("prev_price")))
     return moved.select(
         "product_nk", "valid_from", F.col("prev_price").alias("old_price"), F.col("price").alias("new_price"),
@@ -48,7 +52,7 @@ def price_change_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_change_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dimension version: previous price, NULL-safe difference and relative change."""
     dim = window_dimension(spark, source_dir).select("dim_product_sk", "product_nk", "valid_from", "price")
-    nb = _previous_version(dim, ["price"])
+    nb = _previous_version(spark, source_dir, dim, ["price"])
     return nb.select(
         "dim_product_sk", "product_nk", "valid_from", "price", "prev_price",
         safe_subtract("price", "prev_price").cast(T.DecimalType(19, 2)).alias("price_delta"),
@@ -60,7 +64,7 @@ def product_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which fields changed between consecutive versions of each product, old and new values."""
     dim = window_dimension(spark, source_dir).where(F.col("product_nk").isNotNull())
     dim = dim.select("product_nk", "valid_from", *[F.col(c).cast("string").alias(c) for c in CHANGE_LOG_FIELDS])
-    nb = _previous_version(dim, ["valid_from", *CHANGE_LOG_FIELDS]).where(F.col("prev_valid_from").isNotNull())
+    nb = _previous_version(spark, source_dir, dim, ["valid_from", *CHANGE_LOG_FIELDS]).where(F.col("prev_valid_from").isNotNull())
     changes = F.array(*[
         F.struct(F.lit(c).alias("field_name"), F.col(f"prev_{c}").alias("old_value"), F.col(c).alias("new_value"))
         for c in CHANGE_LOG_FIELDS
