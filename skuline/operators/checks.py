@@ -340,22 +340,26 @@ def no_overlaps(
     appears in both orders. Output: ``k, vf, vt, other_vf, other_vt``.
 
     Rather than joining every version of a key with every other (quadratic for a product
-    with millions of versions), intervals are numbered in start order and each interval
-    looks up only the intervals that start after it and before its end: the numbers and the
-    "starts before my end" counts come from skew-safe running counts, and candidates are
-    generated as number ranges and joined back on (key, number), which is unique. Work
-    follows the number of pairs found.
+    with millions of versions), repeated intervals are first collapsed into one row with a
+    count (identical intervals never pair), the distinct intervals are numbered in start order
+    and each looks up only the intervals that start after it and before its end: the numbers
+    and the "starts before my end" counts come from skew-safe running counts, and candidates
+    are generated as number ranges and joined back on (key, number), which is unique. Each
+    pair found is finally repeated by the product of the two counts. Work follows the number
+    of distinct intervals and of output rows.
     """
-    end = F.coalesce(F.col(valid_to), F.lit(OPEN_END_TEXT).cast(df.schema[valid_from].dataType))
-    iv = df.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("k"), F.col(valid_from).alias("vf"), F.col(valid_to).alias("vt"), end.alias("ve"),
-        F.lit(1).alias("one"),
+    end = F.coalesce(F.col("vt"), F.lit(OPEN_END_TEXT).cast(df.schema[valid_from].dataType))
+    iv = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("k"), F.col(valid_from).alias("vf"), F.col(valid_to).alias("vt"))
+        .agg(F.count(F.lit(1)).alias("m"))
+        .select("k", "vf", "vt", end.alias("ve"), "m", F.lit(1).alias("one"))
     )
     # the narrow interval table is read by several passes below; a reliable checkpoint in the
     # shared work folder computes the (possibly long) input plan once and cuts its lineage
     work_root(df.sparkSession)
     iv = iv.checkpoint(eager=True)
-    # rows tied on (vf, ve) are identical here, so their numbering order does not matter
+    # rows tied on (vf, ve) never pair with each other, so their numbering order does not matter
     ranked = with_running_sum(iv, ["k"], ["vf", "ve"], "one", "rank", rows_per_slice=rows_per_slice).drop("one")
     # starts (kind 1) and end queries (kind 0); at equal times queries sort first, so a query
     # counts only the starts strictly before its end
@@ -366,18 +370,23 @@ def no_overlaps(
     ends = counted.where(F.col("kind") == 0).select("k", "rank", "before_end")
     a = ranked.join(ends, ["k", "rank"]).where(F.col("before_end") > F.col("rank"))
     cand = a.select(
-        "k", F.col("vf").alias("a_vf"), F.col("vt").alias("a_vt"), F.col("ve").alias("a_ve"),
+        "k", F.col("vf").alias("a_vf"), F.col("vt").alias("a_vt"), F.col("ve").alias("a_ve"), F.col("m").alias("a_m"),
         F.explode(F.sequence(F.col("rank") + 1, F.col("before_end"))).alias("rank"),
     )
-    b = ranked.select("k", "rank", F.col("vf").alias("b_vf"), F.col("vt").alias("b_vt"), F.col("ve").alias("b_ve"))
+    b = ranked.select(
+        "k", "rank", F.col("vf").alias("b_vf"), F.col("vt").alias("b_vt"), F.col("ve").alias("b_ve"), F.col("m").alias("b_m")
+    )
     pairs = cand.join(b, ["k", "rank"]).where(
         (F.col("a_vf") < F.col("b_ve"))
         & (F.col("a_ve") > F.col("b_vf"))
         & ~((F.col("a_vf") == F.col("b_vf")) & (F.col("a_ve") == F.col("b_ve")))
     )
-    forward = pairs.select("k", F.col("a_vf").alias("vf"), F.col("a_vt").alias("vt"), F.col("b_vf").alias("other_vf"), F.col("b_vt").alias("other_vt"))
-    backward = pairs.select("k", F.col("b_vf").alias("vf"), F.col("b_vt").alias("vt"), F.col("a_vf").alias("other_vf"), F.col("a_vt").alias("other_vt"))
-    return forward.unionByName(backward)
+    copies = F.explode(F.sequence(F.lit(1), F.col("a_m") * F.col("b_m"))).alias("__copy")
+    forward = pairs.select("k", F.col("a_vf").alias("vf"), F.col("a_vt").alias("vt"), F.col("b_vf").alias("other_vf"),
+                           F.col("b_vt").alias("other_vt"), copies)
+    backward = pairs.select("k", F.col("b_vf").alias("vf"), F.col("b_vt").alias("vt"), F.col("a_vf").alias("other_vf"),
+                            F.col("a_vt").alias("other_vt"), copies)
+    return forward.unionByName(backward).drop("__copy")
 
 
 # ---------------------------------------------------------------- reports

@@ -84,3 +84,14 @@ def test_one_key_with_a_third_of_the_rows_is_spread(spark):
     w = Window.partitionBy("k").orderBy("t")
     want = df.select("*", F.lag("t").over(w).alias("prev_t"), F.lead("t").over(w).alias("next_t"))
     assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
+def test_no_overlaps_with_many_repeats(spark):
+    # made-up intervals: one interval repeated 300 times overlapping a second one repeated twice
+    rows = [("k", "2024-01-01", "2024-01-05")] * 300 + [("k", "2024-01-03", None)] * 2
+    df = spark.createDataFrame(rows, "k string, vf string, vt string").select(
+        "k", F.col("vf").cast("timestamp_ntz").alias("valid_from"), F.col("vt").cast("timestamp_ntz").alias("valid_to")
+    )
+    out = no_overlaps(df, "k")
+    # every ordered pair of rows from different groups: 300 * 2 each way
+    assert out.count() == 2 * 300 * 2
