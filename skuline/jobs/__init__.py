@@ -1,0 +1 @@
+"""Multi-step jobs: daily refresh, restartable history replay, copies, backups and restores."""
