@@ -3,8 +3,9 @@
 Points are placed on a 3-D grid over their unit vectors. A point's nearest neighbour found
 among the 27 cells around it is final when it lies within one cell width, because every point
 outside those cells is farther than that. Points not settled at one width are retried with
-twice the width; the loop ends once no point is left (at most about a dozen rounds, the width
-only grows to the sphere's diameter). Points sharing exact coordinates are settled first with
+twice the width; the loop ends once no point is left (the width only grows to the sphere's
+diameter). The starting width is small enough that no cell holds many locations, so a dense
+cluster is searched in small cells. Points sharing exact coordinates are settled first with
 two aggregates, so a crowded location never produces all its pairs.
 """
 
@@ -24,10 +25,12 @@ def _unit(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
 
 
-def nearest_neighbors(df: DataFrame, id_col: str, lat: str, lon: str) -> DataFrame:
+def nearest_neighbors(df: DataFrame, id_col: str, lat: str, lon: str, max_per_cell: int = 64) -> DataFrame:
     """For each point, the closest other point: ``<id>, nearest_<id>, distance_mi``.
 
-    Ties go to the smaller id. Points without any other point are absent.
+    Ties go to the smaller id. Points without any other point are absent. The first round's
+    cells hold at most ``max_per_cell`` distinct locations, so a dense cluster is searched in
+    small cells rather than compared pair by pair.
     """
     work_root(df.sparkSession)  # rounds are checkpointed under the shared work folder
     near_col = f"nearest_{id_col}"
@@ -50,6 +53,13 @@ def nearest_neighbors(df: DataFrame, id_col: str, lat: str, lon: str) -> DataFra
     if n_locations < 2:
         return shared
     width = min(2.0, 2.0 * math.sqrt(4 * math.pi / n_locations))
+    # a crowded cell would compare all its members: shrink the starting width until no cell
+    # holds more than max_per_cell locations (sparse points then widen round by round)
+    for _ in range(40):
+        crowded = reps.groupBy(*[F.floor(F.col(c) / F.lit(width)) for c in ("x", "y", "z")]).count().agg(F.max("count")).first()[0]
+        if crowded <= max_per_cell:
+            break
+        width /= 2
     settled: list[DataFrame] = []
     pending = reps
     # the 27 neighbour offsets of a cell, as a literal array (not data)
