@@ -153,7 +153,8 @@ def _links(documents: DataFrame, classes: DataFrame, size: int, percent: int) ->
     members = members.select("id", F.xxhash64("posting", F.least("own", "other"), F.greatest("own", "other")).alias("comparison"))
     members = stored(members, "comparisons")
 
-    wanted = members.groupBy("id").agg(F.count("*").alias("n"))
+    # always by sort and merge: the classes to compare grow with the corpus, so no size of it should depend on a broadcast
+    wanted = members.groupBy("id").agg(F.count("*").alias("n")).hint("merge")
     texts = documents.select(F.col("doc_id").alias("id"), "text").join(wanted, "id").select("id", "text")
 
     def packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

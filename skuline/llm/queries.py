@@ -11,10 +11,15 @@ from skuline.llm import (
     byte_pair_encoding,
     decontamination,
     language_classifier,
+    lexicon_fingerprints,
     near_duplicates,
     quality_classifier,
+    repeated_passages,
+    sharding,
+    web_archive,
 )
-from skuline.session import read_table
+from skuline.llm.shared_tables import stored
+from skuline.session import new_run_dir, read_table
 
 
 def _held_out() -> Column:
@@ -75,3 +80,60 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group of every document among those that share 85 percent of their three-word runs."""
     found = near_duplicates.near_duplicate_components(read_table(spark, source_dir, "documents"), shingle_words=3, percent=85)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def repeated_document_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every place of every passage of 50 or more words that documents repeat."""
+    return repeated_passages.repeated_passages(read_table(spark, source_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in sixteen shards of nearly equal bytes."""
+    placed = sharding.balanced_shards(read_table(spark, source_dir, "documents"), 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to web archives, read these back and report what each capture holds."""
+    path = new_run_dir(spark, "web-archives")
+    pages = read_table(spark, source_dir, "pages")
+    web_archive.write_archives(pages.select("page_id", "url", F.col("html").cast("binary").alias("payload")), path)
+    records = web_archive.read_records(spark, path)
+    page = F.when(F.col("record_type") == "metadata", F.regexp_extract(F.col("payload").cast("string"), r"page-id: (-?\d+)", 1)).cast("long")
+    stored_bytes, revisit = F.octet_length("payload").cast("long"), F.col("record_type") == "revisit"
+    records = records.select(
+        "record_type", "record_id", "concurrent_to", "refers_to", page.alias("page_id"),
+        F.when(revisit, F.col("http_length")).otherwise(stored_bytes).alias("payload_bytes"),
+        F.when(revisit, F.substring_index("payload_digest", ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+    )
+    captures = stored(web_archive.assemble_captures(records), "captures").select("metadata.page_id", "response")
+    referred = captures.select(F.col("response.record_id").alias("record_id"), F.col("page_id").alias("refers_to"))
+    rows = captures.select("page_id", "response.payload_bytes", "response.payload_digest", "response.record_type", F.col("response.refers_to").alias("record_id"))
+    return rows.join(referred, "record_id", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint of every document, compared with that of an edited version and of the next document.
+
+    The edited version ends with the start of the next document in place of its own last third."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    known = stored(lexicon_fingerprints.lexicon(documents), "lexicon")
+    length = F.char_length("text")
+    changed = F.floor(length / 3).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), length - changed), F.substr("next_text", F.lit(1), changed))
+    both = lexicon_fingerprints.with_next_text(documents).select("section", "doc_id", "next_id", length.cast("long").alias("n_chars"), "text", edited.alias("edited"))
+    versions = F.explode(F.array(F.struct(F.lit(False).alias("edited"), F.col("text")), F.struct(F.lit(True).alias("edited"), F.col("edited").alias("text"))))
+    each = both.select("section", "doc_id", "next_id", "n_chars", versions.alias("v")).select("section", "doc_id", "next_id", "n_chars", "v.edited", "v.text", F.when(F.col("v.edited"), F.sha2(F.col("v.text").cast("binary"), 256)).alias("sha256"))
+    prints = lexicon_fingerprints.fingerprints(each, known, ["section", "doc_id", "next_id", "n_chars", "edited", "sha256"], "text")
+    own = prints.groupBy("section", "doc_id", "next_id", "n_chars").agg(
+        F.max("sha256").alias("edited_sha256"),
+        F.max(F.when(~F.col("edited"), F.col("fingerprint"))).alias("fingerprint"),
+        F.max(F.when(F.col("edited"), F.col("fingerprint"))).alias("edited_fingerprint"),
+    )
+    own = stored(own, "fingerprints")
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    return own.join(following, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        lexicon_fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        lexicon_fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
