@@ -2,13 +2,12 @@
 
 Terms that very many or very few documents use say little about what a text is a copy of. The
 lexicon keeps those in a band of inverse document frequency. It is divided at random into
-subsets; the fingerprint has, for each subset, a hash of the document's sorted distinct terms
-in it. An edit changes the subsets of the terms it touches and leaves the others.
+subsets; the fingerprint has, for each subset, a hash of the document's distinct terms in it. An edit changes the subsets of the terms it touches and leaves the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skuline.llm.decontamination import words
@@ -18,7 +17,7 @@ RAREST, COMMONEST = 0.0005, 0.1
 #: Subsets at each of these thinnings (one term in 1, 8 and 64): long texts fill the thin ones well, short texts the full ones.
 SUBSETS, THINNINGS = 32, (0, 3, 6)
 _DIGITS = 4
-_EMPTY = "." * _DIGITS
+_EMPTY = "0" * _DIGITS
 
 
 def terms(text: Column) -> Column:
@@ -37,25 +36,26 @@ def lexicon(documents: DataFrame) -> DataFrame:
 
 
 def fingerprints(texts: DataFrame, known: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """``keys`` and the ``fingerprint`` of each text: four hexadecimal digits for each subset, dots for
-    an empty one. Equal texts have equal fingerprints; NULL is like an empty text, all dots."""
+    """``keys`` and the ``fingerprint`` of each text: four hexadecimal digits for each subset, zeros for
+    an empty one. Equal texts have equal fingerprints; NULL is like an empty text, all zeros.
+
+    A subset's hash combines the hashes of its distinct terms by exclusive or. That is the same for every order
+    of the terms, as if they had been sorted first, and adds up term by term without keeping lists."""
     each = texts.select(*keys, F.explode_outer(terms(F.col(text))).alias("term"))
     kept = each.join(F.broadcast(known.withColumn("known", F.lit(True))), "term", "left")
-    found = kept.groupBy(*keys).agg(F.sort_array(F.collect_list(F.when(F.col("known"), F.col("term")))).alias("terms"))
-    parts = []
+    kept = kept.withColumn("term", F.when(F.col("known"), F.col("term")))
+    subset = F.shiftrightunsigned("term", 59)  # four subsets share a 64-bit number, 16 bits each
+    part = F.shiftrightunsigned("term", 16).bitwiseAND(F.lit(0xFFFF))
+    shifted = F.when(subset % 4 == 0, F.shiftleft(part, 48)).when(subset % 4 == 1, F.shiftleft(part, 32)).when(subset % 4 == 2, F.shiftleft(part, 16)).otherwise(part)
+    kept = kept.select(*keys, "term", F.shiftrightunsigned("term", 61).alias("group"), shifted.alias("part"))
+    numbers = {}
     for thinning in THINNINGS:
-        thin = F.filter("terms", lambda t: t.bitwiseAND(F.lit((1 << thinning) - 1)) == 0)
-        parts.append(F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), _subset_hash(thin)))
-    return found.select(*keys, F.array_join(F.concat(*parts), "").alias("fingerprint"))
-
-
-def _subset_hash(thin: Column):
-    def hashed(number: Column) -> Column:
-        own = F.filter(thin, lambda t: F.shiftrightunsigned(t, 59) == number)
-        digits = F.substring(F.lpad(F.hex(F.xxhash64(own)), 16, "0"), 1, _DIGITS)
-        return F.when(F.size(own) == 0, _EMPTY).otherwise(digits)
-
-    return hashed
+        thin = F.col("term").bitwiseAND(F.lit((1 << thinning) - 1)) == 0
+        for group in range(SUBSETS // 4):
+            numbers[f"n{thinning}_{group}"] = F.bit_xor(F.when(thin & (F.col("group") == group), F.col("part")))
+    found = kept.groupBy(*keys).agg(*[number.alias(name) for name, number in numbers.items()])
+    digits = [F.lpad(F.hex(F.coalesce(F.col(name), F.lit(0))), 16, "0") for name in numbers]
+    return found.select(*keys, F.concat(*digits).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -77,8 +77,6 @@ def with_next_text(documents: DataFrame) -> DataFrame:
 
     Documents are dealt into ranges of ids. Only the last one of a range needs a text from
     another range, that of the next range's first document."""
-    from pyspark.sql import Window
-
     low, high, n = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     columns = ["doc_id", "text", "next_id", "next_text", "section"]
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
