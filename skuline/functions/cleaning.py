@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text accepted as a whole number: optional sign, then digits only.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 # Characters removed from a price before it is read as a decimal.
 PRICE_STRIP_PATTERN = r"[^0-9.]"
 # Scrape times accepted without a format list: yyyy-MM-dd, optional [ T]HH:mm:ss,

@@ -24,11 +24,18 @@ BACKUP_KEEP_DAYS = 7
 
 
 def copy_tables(spark: SparkSession, tables: Mapping[str, DataFrame], database: str) -> DataFrame:
-    """Replace ``database`` tables with independent copies; verify each copy's row count.
+    """Make ``database`` hold independent copies of exactly these tables; verify each copy's row count.
 
-    Returns one (table_name, row_count) row per table. Raises when a copy's row count differs
+    Other tables it held leave the catalog; their files stay. Tables whose files would go
+    with them stop the copy before it starts. Returns one (table_name, row_count) row per table. Raises when a copy's row count differs
     from its source's.
     """
+    ensure_database(spark, database)
+    left_over = [t for t in spark.catalog.listTables(database) if not t.isTemporary and t.name not in {n.lower() for n in tables}]
+    if managed := [t.name for t in left_over if t.tableType == "MANAGED"]:
+        raise ValueError(f"{database} holds managed tables that are not in the copy: {managed}")
+    for old in left_over:
+        spark.sql(f"DROP {'VIEW' if old.tableType == 'VIEW' else 'TABLE'} `{database}`.`{old.name}`")
     rows = []
     for name, source in tables.items():
         copy = publish_table(source, database, name)

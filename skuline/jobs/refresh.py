@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -51,7 +52,7 @@ def daily_refresh(
 
     The history store commits each run's batch as a delta (the versions it closed plus the
     open set), so a run writes in proportion to the number of products, never the whole
-    history, and a run repeated for the same day changes nothing.
+    history. Every run is merged, also a second one on a day; rows merged before change nothing.
     """
     raw = csv_feed.reload_raw_table(spark, deliveries_root, files)
     if raw is None:
@@ -70,7 +71,7 @@ def daily_refresh(
         store = HistoryStore(spark, history_store, HISTORY_COLUMNS)
         if initial_history is not None:
             store.initialize(initial_history)
-        store.apply_day(run_ts.date().isoformat(), keyed)
+        store.apply(uuid.uuid4().hex, keyed)
         merged = publish_view(store.history(), "product_snapshot")
         return merged, publish_table(scd2_from_snapshot(merged, ATTRIBUTES, run_ts), "core", "dim_product_scd2_from_snapshot")
 

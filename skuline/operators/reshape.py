@@ -77,8 +77,9 @@ def pivot(
     exprs = []
     for v in values:
         cell = F.when(cond(c, F.lit(v)), F.lit(then_value)).otherwise(F.lit(else_value))
-        if distinct:
-            cell = F.sum_distinct(cell) if agg.lower() == "sum" else F.count_distinct(cell)
+        if distinct and agg.lower() in ("sum", "count", "avg"):
+            over = {"sum": F.sum_distinct(cell), "count": F.count_distinct(cell)}
+            cell = over.get(agg.lower(), over["sum"] / over["count"])
         else:
             cell = fn(cell)
         name = f"{prefix}{v}{suffix}" if quote_identifiers else slugify(f"{prefix}{v}{suffix}")

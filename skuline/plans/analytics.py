@@ -358,17 +358,21 @@ def product_version_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_file_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Listed delivery files against the lines actually delivered: per listed path, how often
-    it was listed, its delivered line count (0 when none) and whether it is a feed file."""
+    """Listed delivery files against the lines actually delivered: per path, how often it was listed,
+    its delivered line count, whether it is a feed file, and on which side it is missing
+    (``listing``, or ``delivery`` for a listed feed file without lines)."""
     listing = read_table(spark, source_dir, "feed_files").groupBy("file_path").agg(
         F.count(F.lit(1)).alias("listed_count"), F.min("feed_date").alias("feed_date")
     )
     lines = read_table(spark, source_dir, "product_feed").groupBy(F.col("feed_file").alias("file_path")).agg(
         F.count(F.lit(1)).alias("line_count")
     )
-    return listing.join(lines, "file_path", "left").select(
-        "file_path", "feed_date", "listed_count", F.coalesce("line_count", F.lit(0)).alias("line_count"),
+    return listing.join(lines, "file_path", "full").select(
+        "file_path", "feed_date", F.coalesce("listed_count", F.lit(0)).alias("listed_count"),
+        F.coalesce("line_count", F.lit(0)).alias("line_count"),
         F.col("file_path").endswith(FEED_FILE_SUFFIX).alias("is_feed_file"),
+        F.when(F.col("listed_count").isNull(), "listing")
+        .when(F.col("line_count").isNull() & F.col("file_path").endswith(FEED_FILE_SUFFIX), "delivery").alias("missing_from"),
     )
 
 
@@ -382,5 +386,7 @@ FROM w GROUP BY product_nk"""
 FEED_FILE_RECONCILIATION_SQL = """
 WITH l AS (SELECT file_path, count(*) AS listed_count, min(feed_date) AS feed_date FROM feed_files GROUP BY 1),
 d AS (SELECT feed_file AS file_path, count(*) AS line_count FROM product_feed GROUP BY 1)
-SELECT l.file_path, l.feed_date, l.listed_count, coalesce(d.line_count, 0) AS line_count, l.file_path LIKE '%.csv.gz' AS is_feed_file
-FROM l LEFT JOIN d USING (file_path)"""
+SELECT file_path, feed_date, coalesce(listed_count, 0) AS listed_count, coalesce(line_count, 0) AS line_count,
+       file_path LIKE '%.csv.gz' AS is_feed_file,
+       CASE WHEN listed_count IS NULL THEN 'listing' WHEN line_count IS NULL AND file_path LIKE '%.csv.gz' THEN 'delivery' END AS missing_from
+FROM l FULL JOIN d USING (file_path)"""

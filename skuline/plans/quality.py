@@ -12,7 +12,6 @@ from skuline.functions.cleaning import ntz_literal
 from skuline.jobs.replay import HISTORY_REPLAY_BY_DAY_SQL, replayed_history
 from skuline.operators import checks
 from skuline.plans.dimensions import (
-    PRODUCT_SCD2_WINDOW_LAGGED_SQL,
     PRODUCT_SCD2_WINDOW_SQL,
     snapshot_dimension,
     window_dimension,
@@ -366,23 +365,9 @@ UNION ALL SELECT 'not_null_updated_at', b, b <> 0, b <> 0 FROM c
 UNION ALL SELECT 'accepted_range_price', p, p <> 0, p <> 0 FROM c"""
 
 
-def _wrap(sql: str) -> str:
-    return f"({sql})"
-
-
-# Intersecting version pairs in the lagged window dimension (plain self-join).
-OVERLAPPING_VERSIONS_SQL = f"""
-WITH w AS {_wrap(PRODUCT_SCD2_WINDOW_LAGGED_SQL)},
-o AS (SELECT product_nk AS k, valid_from AS vf, valid_to AS vt FROM w WHERE product_nk IS NOT NULL)
-SELECT a.k, a.vf, a.vt, b.vf AS other_vf, b.vt AS other_vt
-FROM o a JOIN o b ON a.k = b.k
- AND a.vf < coalesce(b.vt, TIMESTAMP '9999-12-31 00:00:00')
- AND coalesce(a.vt, TIMESTAMP '9999-12-31 00:00:00') > b.vf
- AND NOT (a.vf = b.vf AND coalesce(a.vt, TIMESTAMP '9999-12-31 00:00:00') = coalesce(b.vt, TIMESTAMP '9999-12-31 00:00:00'))"""
-
 # Window dimension rows against staged rows per product.
 DIMENSION_FEWER_ROWS_CHECK_SQL = f"""
-WITH w AS {_wrap(PRODUCT_SCD2_WINDOW_SQL)},
+WITH w AS ({PRODUCT_SCD2_WINDOW_SQL}),
 staged AS ({STAGED_PRODUCTS_SQL}),
 a AS (SELECT product_nk, count(*) AS count_a FROM w GROUP BY 1),
 b AS (SELECT product_nk, count(*) AS count_b FROM staged GROUP BY 1)

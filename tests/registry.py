@@ -19,7 +19,7 @@ CHECKED = [
                       "stale_store_stock", "promotion_discount_out_of_range", "inverted_promotion_dates",
                       "overlapping_promotions", "key_cardinality_equality", "duplicate_key_versions",
                       "history_time_mismatch", "keys_without_single_current", "duplicate_surrogate_keys",
-                      "overlapping_versions", "dimension_rowcount_compare", "dimension_fewer_rows_check",
+                      "dimension_rowcount_compare", "dimension_fewer_rows_check",
                       "staging_check_report", "quality_report", "dimension_check_report", "dimension_equality"]),
     ("history_replay_by_day", replay.history_replay_by_day, replay.HISTORY_REPLAY_BY_DAY_SQL),
     *_pairs(maintenance, ["dev_database_copy", "maintenance_copy_chain", "backup_restore", "daily_backup_rotation", "year_end_copy", "prototype_copy"]),

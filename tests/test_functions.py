@@ -83,10 +83,10 @@ def test_width_bucket(spark):
 
 
 def test_haversine(spark):
-    # two European capitals, about 267 miles / 430 km apart
-    df = spark.createDataFrame([(48.864716, 2.349014, 52.377956, 4.897070)], "a double, b double, c double, d double")
+    # one degree along a meridian
+    df = spark.createDataFrame([(40.0, -75.0, 41.0, -75.0)], "a double, b double, c double, d double")
     mi, km = df.select(haversine_distance("a", "b", "c", "d"), haversine_distance("a", "b", "c", "d", "km")).first()
-    assert round(mi) == 267 and round(km) == 430
+    assert round(mi) == 69 and round(km) == 111
     same = spark.createDataFrame([(10.0, 10.0, 10.0, 10.0)], "a double, b double, c double, d double")
     assert same.select(haversine_distance("a", "b", "c", "d")).first()[0] == 0.0
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from skuline.operators import checks, reshape
 from skuline.operators.history import as_of, scd2_window, snapshot_merge
@@ -56,9 +57,13 @@ def test_as_of_boundary(spark):
 
 
 def test_pivot_and_unpivot(spark):
-    df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("M", "red"), ("L", None)], "size string, color string")
-    out = {r["size"]: (r["red"], r["blue"]) for r in reshape.pivot(df, ["size"], "color", ["red", "blue"]).collect()}
-    assert out == {"S": (1, 1), "M": (1, 0), "L": (0, 0)}
+    stock = spark.createDataFrame([(7, "in_stock", 4), (7, "low", 16), (7, "low", 16), (8, None, 1)], "store int, status string, units int")
+    out = {r["store"]: (r["in_stock"], r["low"]) for r in reshape.pivot(stock, ["store"], "status", ["in_stock", "low"]).collect()}
+    assert out == {7: (1, 2), 8: (0, 0)}
+    shelf = spark.createDataFrame([("a", 5), ("a", 5), ("a", 15)], "aisle string, units int")
+    for agg, answer in [("avg", 10), ("min", 5), ("max", 15), ("sum", 20), ("count", 2)]:
+        found = reshape.pivot(shelf, ["aisle"], "aisle", ["a"], agg=agg, then_value=F.col("units"), distinct=True).first()
+        assert found[1] == answer, agg
     assert reshape.slugify("Blue's Color-2") == "blues_color_2" and reshape.slugify("9 lives") == "_9_lives"
     wide = spark.createDataFrame([(1, "a", None, True)], "id int, Name string, note string, flag boolean")
     long = reshape.unpivot(wide, exclude=["id"])
@@ -66,12 +71,12 @@ def test_pivot_and_unpivot(spark):
 
 
 def test_union_relations_types_first_seen(spark):
-    a = spark.createDataFrame([(1, "x", "pi")], "id int, name string, favorite_number string")
-    b = spark.createDataFrame([(2, "blue", 7)], "id int, favorite_color string, favorite_number int")
+    a = spark.createDataFrame([(1, "x", "n/a")], "id int, name string, weight string")
+    b = spark.createDataFrame([(2, "cup", 7)], "id int, category string, weight int")
     out = reshape.union_relations([("a", a), ("b", b)])
-    assert out.columns == ["_dbt_source_relation", "id", "name", "favorite_number", "favorite_color"]
-    assert dict(out.dtypes)["favorite_number"] == "string"
-    assert {tuple(r) for r in out.collect()} == {("a", 1, "x", "pi", None), ("b", 2, None, "7", "blue")}
+    assert out.columns == ["_dbt_source_relation", "id", "name", "weight", "category"]
+    assert dict(out.dtypes)["weight"] == "string"
+    assert {tuple(r) for r in out.collect()} == {("a", 1, "x", "n/a", None), ("b", 2, None, "7", "cup")}
     with pytest.raises(ValueError):
         reshape.union_relations([("a", a)], include=["id"], exclude=["name"])
 
@@ -148,12 +153,12 @@ def test_single_current_and_recency(spark):
 
 
 def test_union_by_prefix_and_pattern(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS evt_test")
-    for name, rows in [("events_20180101", [(1, "a")]), ("events_20180102", [(2, "b")]), ("eventsx_1", [(3, "c")])]:
-        spark.createDataFrame(rows, "user_id int, event string").write.mode("overwrite").saveAsTable(f"evt_test.{name}")
-    out = reshape.union_by_prefix(spark, "evt_test", "events_")
-    assert {(r._dbt_source_relation, r.user_id) for r in out.collect()} == {("evt_test.events_20180101", 1), ("evt_test.events_20180102", 2)}
-    assert reshape.union_by_pattern(spark, "EVT%", "events%", exclude="%0102").count() == 2
+    spark.sql("CREATE DATABASE IF NOT EXISTS drops_test")
+    for name, rows in [("feed_0301", [(1, "cup")]), ("feed_0302", [(2, "jar")]), ("feedback", [(3, "lid")])]:
+        spark.createDataFrame(rows, "product int, title string").write.mode("overwrite").saveAsTable(f"drops_test.{name}")
+    out = reshape.union_by_prefix(spark, "drops_test", "feed_")
+    assert {(r._dbt_source_relation, r["product"]) for r in out.collect()} == {("drops_test.feed_0301", 1), ("drops_test.feed_0302", 2)}
+    assert reshape.union_by_pattern(spark, "DROPS%", "feed%", exclude="%0302").count() == 2
 
 
 def test_column_values_and_single_value(spark):
