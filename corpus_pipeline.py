@@ -43,8 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``tokens`` (ids and byte offsets) and ``n_tokens``, by the rank file in the folder TOKENIZER_DIR."""
     ranks = byte_pair_encoding.share_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = docs.drop("tokens", "n_tokens").withColumn("tokens", byte_pair_encoding.encode(F.col("text"), ranks))
-    return encoded.withColumn("n_tokens", F.expr("octet_length(tokens.ids) div 4"))
+    return byte_pair_encoding.with_tokens(docs, ranks).withColumn("n_tokens", F.expr("octet_length(tokens.ids) div 4"))
 
 
 STAGES = [

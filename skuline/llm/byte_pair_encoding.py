@@ -12,13 +12,15 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_ROWS_PER_BATCH = 256
 
 # Symbols. A white-space character directly before other text is "last": U+0020 joins the
 # piece after it, any other one stands alone. An apostrophe can open a contraction whose tail
@@ -195,7 +197,7 @@ def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in (line.split() for line in lines if line.strip())}
 
 
-def _runs_of_texts(texts: list[str], max_chars: int = 2_000_000) -> Iterator[list[str]]:
+def _runs_of_texts(texts: list[str], max_chars: int = 500_000) -> Iterator[list[str]]:
     some, chars = [], 0
     for text in texts:
         if some and chars + len(text) > max_chars:
@@ -212,7 +214,7 @@ class Tokenizer:
 
     _loaded: dict[str, Tokenizer] = {}
 
-    def __init__(self, ranks: dict[bytes, int], max_cached: int = 1_000_000, long_piece: int = 64) -> None:
+    def __init__(self, ranks: dict[bytes, int], max_cached: int = 300_000, long_piece: int = 64) -> None:
         self.ranks, self.max_cached, self.long_piece = ranks, max_cached, long_piece
         self.classes = code_point_classes()
         self.merger = PairMerger(ranks)
@@ -269,30 +271,41 @@ def share_ranks(spark: SparkSession, ranks_path: str) -> str:
     return os.path.basename(ranks_path)
 
 
-def encode(text: Column, ranks_name: str) -> Column:
-    """Struct of ``ids`` and ``offsets`` for each whole text, both as packed little-endian unsigned
-    32-bit numbers (the layout in which training loaders map token files). ``ids`` are the
-    tokens; ``offsets`` say at which byte of the text each begins. NULL encodes like an empty
-    text, as no tokens. Strings that look like special tokens are ordinary text."""
+def _with_column(df: DataFrame, name: str, kind: str, made: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+    """Add a column made from batches of few rows, since its values can be larger than the texts."""
+    df = df.drop(name)
 
-    @F.pandas_udf("ids binary, offsets binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer.of_file(ranks_name)
-        for texts in batches:
-            rows = list(tokenizer.encode([text or "" for text in texts]))
-            yield pd.DataFrame({"ids": [a.tobytes() for a, _ in rows], "offsets": [b.tobytes() for _, b in rows]})
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
+                part = batch.slice(start, _ROWS_PER_BATCH)
+                yield pa.RecordBatch.from_arrays([*part.columns, made(part)], [*part.schema.names, name])
+
+    return df.mapInArrow(rows, StructType([*df.schema.fields, *StructType.fromDDL(f"`{name}` {kind}").fields]))
+
+
+def with_tokens(documents: DataFrame, ranks_name: str) -> DataFrame:
+    """Add ``tokens`` for each whole ``text``: a struct of ``ids`` and ``offsets``, both packed little-endian
+    unsigned 32-bit numbers (the layout in which training loaders map token files).
+
+    ``ids`` are the tokens; ``offsets`` say at which byte of the text each begins. NULL encodes like
+    an empty text, as no tokens. Strings that look like special tokens are ordinary text. A
+    column ``tokens`` is replaced; all others pass through."""
+
+    def encoded(batch: pa.RecordBatch) -> pa.Array:
+        texts = [text or "" for text in batch["text"].to_pylist()]
+        rows = [(ids.tobytes(), offsets.tobytes()) for ids, offsets in Tokenizer.of_file(ranks_name).encode(texts)]
+        return pa.StructArray.from_arrays([pa.array([row[i] for row in rows], pa.binary()) for i in (0, 1)], ["ids", "offsets"])
 
-    return encoded(text)
+    return _with_column(documents, "tokens", "struct<ids: binary, offsets: binary>", encoded)
 
 
-def decode(tokens: Column, ranks_name: str) -> Column:
-    """The UTF-8 bytes of texts from the struct that :func:`encode` returns."""
+def with_decoded(encoded: DataFrame, ranks_name: str) -> DataFrame:
+    """Add ``decoded``, the UTF-8 bytes of the text that ``tokens`` (as :func:`with_tokens` makes them) stand for."""
 
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+    def decoded(batch: pa.RecordBatch) -> pa.Array:
         tokenizer = Tokenizer.of_file(ranks_name)
-        for tokens in batches:
-            pairs = zip(tokens["ids"], tokens["offsets"])
-            yield pd.Series([tokenizer.decode(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")) for a, b in pairs])
+        numbers = [[np.frombuffer(x, "<u4") for x in batch["tokens"].field(i).to_pylist()] for i in (0, 1)]
+        return pa.array([tokenizer.decode(ids, offsets) for ids, offsets in zip(*numbers)], pa.binary())
 
-    return decoded(tokens)
+    return _with_column(encoded, "decoded", "binary", decoded)

@@ -55,7 +55,7 @@ def labelled_sample(labelled: DataFrame, label: str, max_per_class: int) -> Data
     return sample
 
 
-def fit(documents: DataFrame, labels: DataFrame, max_per_class: int = 3000) -> QualityModel:
+def fit(documents: DataFrame, labels: DataFrame, max_per_class: int = 2000) -> QualityModel:
     """Learn from ``labels`` (doc_id, quality 0 or 1) joined to ``documents`` (doc_id, text).
 
     The model is fitted on a bounded sample: at most ``max_per_class`` labelled documents of each
@@ -77,7 +77,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_per_class: int = 3000) -> Q
     index = [np.frombuffer(g, "<u2").astype(np.int32) for g in found["grams"]]
     counts = [1.0 + np.bincount(np.concatenate([g for g, p in zip(index, positive) if p == side]), minlength=1 << BITS) for side in (True, False)]
     ratio = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
-    values = [ratio[g] / max(1e-9, np.sqrt((ratio[g] ** 2).sum())) for g in index]
+    values = [(ratio[g] / max(1e-9, np.sqrt((ratio[g] ** 2).sum()))).astype(np.float32) for g in index]
     rows = Rows(np.concatenate([[0], np.cumsum([len(g) for g in index])]), np.concatenate(index), np.concatenate(values))
     part = np.arange(len(rows)) % 5 == 0  # scores are calibrated on rows that the first fit has not seen
     if min(positive[part].sum(), (~positive[part]).sum()) < 5 or min(positive[~part].sum(), (~positive[~part]).sum()) < 5:

@@ -49,10 +49,9 @@ def document_tokens(spark: SparkSession, source_dir: str, ranks_path: str | None
 
     ``ranks_path`` defaults to byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names."""
     ranks = byte_pair_encoding.share_ranks(spark, ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    documents = read_table(spark, source_dir, "documents")
-    tokens = documents.select("doc_id", byte_pair_encoding.encode(F.col("text"), ranks).alias("tokens"))
-    both = tokens.select("doc_id", "tokens", byte_pair_encoding.decode(F.col("tokens"), ranks).alias("decoded"))
-    return both.select(
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    tokens = byte_pair_encoding.with_tokens(documents, ranks).select("doc_id", "tokens")
+    return byte_pair_encoding.with_decoded(tokens, ranks).select(
         "doc_id",
         F.expr("octet_length(tokens.ids) div 4").alias("n_tokens"),
         F.sha2("tokens.ids", 256).alias("ids_sha256"),

@@ -72,7 +72,7 @@ class Texts:
         return len(self.offsets) - 1
 
 
-def text_blocks(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[Texts]:
+def text_blocks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[Texts]:
     """Cut a text column into runs of rows with about ``max_bytes`` bytes, so that arrays made
     from them stay small. A longer text forms a block of its own. NULL counts as empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())

@@ -41,12 +41,11 @@ def test_tokens_equal_the_tokenizer_library(spark, ranks_path):
     parts = [*" \n\t'strevlaéß9½!.　\u0085", "'s", "'re", "'ll", " '", "hello", " World", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(500)] + [None, "", "a" * 30000, " " * 9000 + "x", "é" * 300]
     name = byte_pair_encoding.share_ranks(spark, ranks_path)
-    tokens = documents(spark, texts).select("doc_id", byte_pair_encoding.encode(F.col("text"), name).alias("t"))
-    rows = tokens.select("doc_id", "t", byte_pair_encoding.decode(F.col("t"), name).alias("decoded")).collect()
+    rows = byte_pair_encoding.with_decoded(byte_pair_encoding.with_tokens(documents(spark, texts), name), name).collect()
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row.doc_id] or ""
-        assert np.frombuffer(row.t.ids, "<u4").tolist() == library.encode_ordinary(text)
+        assert np.frombuffer(row.tokens.ids, "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
 
 
