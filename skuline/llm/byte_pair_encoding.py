@@ -12,15 +12,14 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-_ROWS_PER_BATCH = 256
+from skuline.llm.arrow_columns import with_arrow_column
 
 # Symbols. A white-space character directly before other text is "last": U+0020 joins the
 # piece after it, any other one stands alone. An apostrophe can open a contraction whose tail
@@ -214,7 +213,7 @@ class Tokenizer:
 
     _loaded: dict[str, Tokenizer] = {}
 
-    def __init__(self, ranks: dict[bytes, int], max_cached: int = 300_000, long_piece: int = 64) -> None:
+    def __init__(self, ranks: dict[bytes, int], max_cached: int = 150_000, long_piece: int = 64) -> None:
         self.ranks, self.max_cached, self.long_piece = ranks, max_cached, long_piece
         self.classes = code_point_classes()
         self.merger = PairMerger(ranks)
@@ -271,19 +270,6 @@ def share_ranks(spark: SparkSession, ranks_path: str) -> str:
     return os.path.basename(ranks_path)
 
 
-def _with_column(df: DataFrame, name: str, kind: str, made: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
-    """Add a column made from batches of few rows, since its values can be larger than the texts."""
-    df = df.drop(name)
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
-                part = batch.slice(start, _ROWS_PER_BATCH)
-                yield pa.RecordBatch.from_arrays([*part.columns, made(part)], [*part.schema.names, name])
-
-    return df.mapInArrow(rows, StructType([*df.schema.fields, *StructType.fromDDL(f"`{name}` {kind}").fields]))
-
-
 def with_tokens(documents: DataFrame, ranks_name: str) -> DataFrame:
     """Add ``tokens`` for each whole ``text``: a struct of ``ids`` and ``offsets``, both packed little-endian
     unsigned 32-bit numbers (the layout in which training loaders map token files).
@@ -297,7 +283,7 @@ def with_tokens(documents: DataFrame, ranks_name: str) -> DataFrame:
         rows = [(ids.tobytes(), offsets.tobytes()) for ids, offsets in Tokenizer.of_file(ranks_name).encode(texts)]
         return pa.StructArray.from_arrays([pa.array([row[i] for row in rows], pa.binary()) for i in (0, 1)], ["ids", "offsets"])
 
-    return _with_column(documents, "tokens", "struct<ids: binary, offsets: binary>", encoded)
+    return with_arrow_column(documents, "tokens", "struct<ids: binary, offsets: binary>", encoded)
 
 
 def with_decoded(encoded: DataFrame, ranks_name: str) -> DataFrame:
@@ -308,4 +294,4 @@ def with_decoded(encoded: DataFrame, ranks_name: str) -> DataFrame:
         numbers = [[np.frombuffer(x, "<u4") for x in batch["tokens"].field(i).to_pylist()] for i in (0, 1)]
         return pa.array([tokenizer.decode(ids, offsets) for ids, offsets in zip(*numbers)], pa.binary())
 
-    return _with_column(encoded, "decoded", "binary", decoded)
+    return with_arrow_column(encoded, "decoded", "binary", decoded)

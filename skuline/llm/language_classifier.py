@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skuline.llm.arrow_columns import with_arrow_column
 from skuline.llm.linear import Rows, fit_hinge, fit_sigmoid
 from skuline.llm.quality_classifier import labelled_sample
 from skuline.llm.text_grams import byte_grams
@@ -149,27 +149,20 @@ def with_language(documents: DataFrame, model: LanguageModel | None) -> DataFram
         return documents.withColumns({"lang_pred": F.lit("und"), "lang_score": F.lit(0.0)})
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predicted(texts: pd.Series) -> pd.DataFrame:
-        languages, scores, some = [], [], []
-        for vector in _vectors(pa.array(texts, pa.string())):
-            some.append(vector)
-            if len(some) == 64:
-                found = shared.value.predict(np.array(some))
-                languages, scores, some = [*languages, *found[0]], [*scores, *found[1]], []
-        if some:
-            found = shared.value.predict(np.array(some))
-            languages, scores = [*languages, *found[0]], [*scores, *found[1]]
-        return pd.DataFrame({"lang": languages, "score": scores}, columns=["lang", "score"])
+    def predicted(batch: pa.RecordBatch) -> pa.Array:
+        languages, scores = [pa.array([], pa.string())], [pa.array([], pa.float64())]
+        vectors = _vectors(batch["__lower"])
+        while some := list(islice(vectors, 64)):
+            language, score = shared.value.predict(np.array(some))
+            languages.append(pa.array(language, pa.string()))
+            scores.append(pa.array(score, pa.float64()))
+        return pa.StructArray.from_arrays([pa.concat_arrays(languages), pa.concat_arrays(scores)], ["lang", "score"])
 
     known = has_letter("text")
-    return (
-        documents.withColumn("__found", predicted(F.lower("text")))
-        .withColumns(
-            {
-                "lang_pred": F.when(known, F.col("__found.lang")).otherwise("und"),
-                "lang_score": F.when(known, F.col("__found.score")).otherwise(0.0),
-            }
-        )
-        .drop("__found")
-    )
+    found = with_arrow_column(documents.withColumn("__lower", F.lower("text")), "__found", "struct<lang: string, score: double>", predicted)
+    return found.withColumns(
+        {
+            "lang_pred": F.when(known, F.col("__found.lang")).otherwise("und"),
+            "lang_score": F.when(known, F.col("__found.score")).otherwise(0.0),
+        }
+    ).drop("__found", "__lower")

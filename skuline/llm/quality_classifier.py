@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skuline.llm.arrow_columns import with_arrow_column
 from skuline.llm.linear import Rows, fit_hinge, fit_sigmoid
 from skuline.llm.text_grams import byte_grams
 
@@ -94,13 +95,5 @@ def with_scores(documents: DataFrame, model: QualityModel, score: str = "quality
     """Add each whole text's ``score`` from 0 (poor) to 1 (good); NULL scores like an empty text.
 
     A column of that name is replaced; all others pass through."""
-    documents = documents.drop(score)
     shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def scored(texts):
-        import pandas as pd
-
-        return pd.Series(shared.value.score(pa.array(texts, pa.string())))
-
-    return documents.withColumn(score, scored(F.col("text")))
+    return with_arrow_column(documents, score, "double", lambda batch: pa.array(shared.value.score(batch["text"])))
