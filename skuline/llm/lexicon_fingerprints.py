@@ -78,17 +78,16 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     Documents are dealt into ranges of ids. Only the last one of a range needs a text from
     another range, that of the next range's first document."""
     low, high, n = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    columns = ["doc_id", "text", "next_id", "next_text", "section"]
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     if not n:
         return rows.select("doc_id", "text", F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"), F.lit(0).alias("section"))
     width = max(1, (high - low + 1) * 2000 // n)
     rows = rows.withColumn("section", F.floor((F.col("doc_id") - low) / width))
-    top = rows.groupBy("section").agg(F.max("doc_id").alias("doc_id"))
-    below = F.lead("doc_id").over(Window.orderBy(F.desc("section")))  # one row for about 2000 documents
-    links = top.select("section", F.coalesce(below, F.lit(high)).alias("doc_id"))
-    heads = links.join(rows.drop("section"), "doc_id").select("section", F.col("doc_id").alias("head_id"), F.col("text").alias("head"))
+    tops = rows.groupBy("section").agg(F.max("doc_id").alias("head_id"), F.max_by("text", "doc_id").alias("head"))
+    below = F.lead("head_id").over(Window.orderBy(F.desc("section")))  # one narrow row for about 2000 documents
+    links = tops.select("section", F.coalesce(below, F.lit(high)).alias("head_id"))
+    heads = links.join(tops.drop("section"), "head_id")
     order = Window.partitionBy("section").orderBy(F.desc("doc_id"))
     inner = rows.select("*", F.lead("doc_id").over(order).alias("inner_id"), F.lead("text").over(order).alias("inner"))
-    last = inner.where("inner_id is null").join(heads, "section").withColumns({"next_id": F.col("head_id"), "next_text": F.col("head")})
-    return inner.where("inner_id is not null").withColumns({"next_id": F.col("inner_id"), "next_text": F.col("inner")}).select(columns).unionByName(last.select(columns))
+    following = {"next_id": F.coalesce("inner_id", "head_id"), "next_text": F.coalesce("inner", "head")}
+    return inner.join(heads, "section").withColumns(following).select("doc_id", "text", "next_id", "next_text", "section")
