@@ -233,9 +233,11 @@ def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str] | None =
 def cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: str, out_col: str | None = None) -> DataFrame:
     """(value, ``num_rows``) pairs found on one side only."""
     name = out_col or column
-    ca = a.groupBy(F.col(column).alias(name)).agg(F.count(F.lit(1)).alias("num_rows"))
-    cb = b.groupBy(F.col(field).alias(name)).agg(F.count(F.lit(1)).alias("num_rows"))
-    return ca.subtract(cb).unionByName(cb.subtract(ca))
+    sides = a.select(F.col(column).alias(name), F.lit(1).alias("__a"), F.lit(0).alias("__b")).unionByName(
+        b.select(F.col(field).alias(name), F.lit(0).alias("__a"), F.lit(1).alias("__b"))
+    )
+    counts = sides.groupBy(name).agg(F.sum("__a").alias("__a"), F.sum("__b").alias("__b")).where("__a != __b")
+    return counts.select(name, F.explode(F.filter(F.array("__a", "__b"), lambda n: n > 0)).alias("num_rows"))
 
 
 def equality(
@@ -270,11 +272,15 @@ def equality(
                 exprs.append(F.col(c))
         return df.select(*exprs)
 
-    pa, pb = prep(a), prep(b)
-    return (
-        pa.subtract(pb).select(F.lit("a_minus_b").alias("which_diff"), *cols)
-        .unionByName(pb.subtract(pa).select(F.lit("b_minus_a").alias("which_diff"), *cols))
-    )
+    sides = prep(a).withColumn("__in_a", F.lit(True)).unionByName(prep(b).withColumn("__in_a", F.lit(False)))
+    found = sides.groupBy(*cols).agg(F.bool_or("__in_a").alias("__a"), F.bool_and("__in_a").alias("__only_a"))
+    return found.where("__only_a or not __a").select(F.when(F.col("__a"), "a_minus_b").otherwise("b_minus_a").alias("which_diff"), *cols)
+
+
+def equality_failures(name: str, differences: DataFrame) -> DataFrame:
+    """One (check_name, failures) row for the output of :func:`equality`: its rows plus the imbalance of the sides."""
+    only_a, only_b = (F.count_if(F.col("which_diff") == side) for side in ("a_minus_b", "b_minus_a"))
+    return differences.agg((only_a + only_b + F.abs(only_a - only_b)).alias("failures")).select(F.lit(name).alias("check_name"), "failures")
 
 
 # ---------------------------------------------------------------- ordered checks
@@ -286,13 +292,12 @@ def sequential_values(
     interval: int = 1,
     datepart: str | None = None,
     group_by: Sequence[str] | None = None,
-    rows_per_slice: int | None = None,
 ) -> DataFrame:
     """Rows whose value is not the previous one plus the step; the first row passes."""
     keys = list(group_by or [])
     work = df if keys else df.withColumn("__all", F.lit(1))
     keys = keys or ["__all"]
-    out = with_neighbors(work, keys, [column], [column], prev_prefix="previous_", next_prefix=None, rows_per_slice=rows_per_slice)
+    out = with_neighbors(work, keys, [column], [column], prev_prefix="previous_", next_prefix=None)
     prev = F.col(f"previous_{column}")
     expected = F.timestamp_add(datepart.upper(), F.lit(interval), prev) if datepart else prev + F.lit(interval)
     return out.where(prev.isNotNull() & ~(F.col(column) == expected)).drop("__all")
@@ -306,7 +311,6 @@ def mutually_exclusive_ranges(
     gaps: str = "allowed",
     zero_length_range_allowed: bool = False,
     tiebreak: Sequence[str] = (),
-    rows_per_slice: int | None = None,
 ) -> DataFrame:
     """Ranges that are inverted or clash with the next range of the same partition.
 
@@ -318,7 +322,7 @@ def mutually_exclusive_ranges(
     work = df if keys else df.withColumn("__all", F.lit(1))
     keys = keys or ["__all"]
     order = [lower_bound, upper_bound, *tiebreak]
-    out = with_neighbors(work, keys, order, order, prev_prefix=None, next_prefix="__next_", rows_per_slice=rows_per_slice)
+    out = with_neighbors(work, keys, order, order, prev_prefix=None, next_prefix="__next_")
     lo, hi, nxt = F.col(lower_bound), F.col(upper_bound), F.col(f"__next_{lower_bound}")
     inverted = (lo >= hi) if not zero_length_range_allowed else (lo > hi)
     clash = {"<=": hi <= nxt, "=": hi == nxt, "<": hi < nxt}[op]
@@ -332,7 +336,6 @@ def no_overlaps(
     key: str,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
-    rows_per_slice: int | None = None,
 ) -> DataFrame:
     """Ordered pairs of rows of one key whose ``[from, to)`` intervals intersect.
 
@@ -360,13 +363,13 @@ def no_overlaps(
     work_root(df.sparkSession)
     iv = iv.checkpoint(eager=True)
     # rows tied on (vf, ve) never pair with each other, so their numbering order does not matter
-    ranked = with_running_sum(iv, ["k"], ["vf", "ve"], "one", "rank", rows_per_slice=rows_per_slice).drop("one")
+    ranked = with_running_sum(iv, ["k"], ["vf", "ve"], "one", "rank").drop("one")
     # starts (kind 1) and end queries (kind 0); at equal times queries sort first, so a query
     # counts only the starts strictly before its end
     events = ranked.select("k", F.col("vf").alias("t"), F.lit(1).alias("kind"), "rank").unionByName(
         ranked.select("k", F.col("ve").alias("t"), F.lit(0).alias("kind"), "rank")
     )
-    counted = with_running_sum(events, ["k"], ["t", "kind", "rank"], "kind", "before_end", rows_per_slice=rows_per_slice)
+    counted = with_running_sum(events, ["k"], ["t", "kind", "rank"], "kind", "before_end")
     ends = counted.where(F.col("kind") == 0).select("k", "rank", "before_end")
     a = ranked.join(ends, ["k", "rank"]).where(F.col("before_end") > F.col("rank"))
     cand = a.select(

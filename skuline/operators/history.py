@@ -66,7 +66,7 @@ def scd2_window(
         [time_col],
         prev_prefix="prev_" if lagged else None,
         next_prefix="next_",
-        sizing=staged,
+        edges=staged,
     )
     if lagged:
         valid_from = F.coalesce(F.col(f"prev_{time_col}"), F.col(time_col))

@@ -1,27 +1,13 @@
-"""Skew-safe ordered scans: previous/next row and running sums per key.
+"""Ordered scans per key that no busy key can overload: previous and next row, running sums.
 
 A plain ``Window.partitionBy(key).orderBy(t)`` sends every row of a key to one task. In the
-product feed one product holds about a tenth of all rows, so at scale that task would hold
-terabytes. These operators split each *hot* key into contiguous slices of its ordering
-column, run the window per (key, slice), and stitch the slice edges together from a small
-per-slice summary. Results are exactly those of the single window.
-
-How it works:
-
-1. One aggregate job (with map-side combine) counts rows and finds the range of the first
-   ordering column per key. Keys holding more than ``rows_per_slice`` rows are hot. Only the
-   ``max_hot_keys`` largest are split, so the hot-key table has a proven bound of
-   ``max_hot_keys`` rows (it is fetched and broadcast), and any key left whole holds at
-   most ``1 / (max_hot_keys + 1)`` of the rows. With no hot key the operator is one window.
-2. A hot key with ``n`` rows gets ``ceil(n / rows_per_slice)`` equal-width slices of its
-   ordering range; slice numbers never decrease along the ordering, so every slice is a
-   contiguous run of the key's rows. Other keys use slice 0.
-3. The window runs per (key, slice). The slice summary (first row, last row, row count and
-   sum per slice) of hot keys is ordered by slice with a tiny window and joined back on
-   (key, slice), which is also the big side's partitioning, so no extra shuffle of the rows.
-
-Key columns may be NULL; NULL forms its own group, as in a window or GROUP BY.
-The tuning knobs can be set on the session (see :mod:`skuline.session`).
+product feed one product holds about a tenth of all rows. Here every key is cut into slices of a
+fixed width of its ordering column, one day or some thousand numbers. The window runs per (key,
+slice); one narrow row per slice then carries its edge values, or its total, to the
+slices after it. Results are exactly those of the single window.
+
+All keys take the same way at every size: nothing is counted first, and one outlying value only
+makes a slice of its own. Key columns may be NULL; NULL forms its own group, as in a window.
 """
 
 from __future__ import annotations
@@ -32,114 +18,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skuline.session import (
-    DEFAULT_MAX_HOT_KEYS,
-    DEFAULT_ROWS_PER_SLICE,
-    MAX_HOT_KEYS_CONF,
-    ROWS_PER_SLICE_CONF,
-    conf_int,
-)
-
-_SLICE = "__slice"
-_NSLICES = "__nslices"
-_LO = "__lo"
-_HI = "__hi"
-
-
-def _ordinal(c: Column, data_type: T.DataType) -> Column:
-    """A number that never decreases when ``c`` increases (NULL stays NULL)."""
-    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        epoch = F.lit("1970-01-01 00:00:00").cast(data_type)
-        return F.timestamp_diff("SECOND", epoch, c).cast("double")
-    if isinstance(data_type, T.DateType):
-        return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("double")
-    if isinstance(data_type, T.NumericType):
-        return c.cast("double")
-    raise TypeError(f"cannot slice by a column of type {data_type.simpleString()}")
-
-
-def _default_for(data_type: T.DataType) -> Column:
-    if isinstance(data_type, T.StringType):
-        return F.lit("")
-    if isinstance(data_type, T.BooleanType):
-        return F.lit(False)
+# Width of a slice where the ordering column holds numbers; times are cut by day.
+NUMBERS_PER_SLICE = 10_000
+
+# What rows are dealt by. As a structure the key is never NULL, so windows and joins need the same shuffle.
+_PARTS = ["__key", "__slice"]
+
+
+def with_slices(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Add ``__key``, a structure of ``keys``, and ``__slice``, a number that never decreases along
+    ``order_col``; NULLs lie in a slice before all others."""
+    data_type = df.schema[order_col].dataType
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        return F.lit("1970-01-01").cast(data_type)
-    if isinstance(data_type, (T.NumericType,)):
-        return F.lit(0).cast(data_type)
-    if isinstance(data_type, T.BinaryType):
-        return F.lit(b"")
-    raise TypeError(f"unsupported key type {data_type.simpleString()}")
-
-
-def _internal_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Non-null stand-ins for the key columns (value, is-null flag) so equi-joins stay plain."""
-    names: list[str] = []
-    cols = []
-    for i, k in enumerate(keys):
-        dtype = df.schema[k].dataType
-        cols += [
-            F.coalesce(F.col(k), _default_for(dtype)).alias(f"__kv{i}"),
-            F.col(k).isNull().alias(f"__kn{i}"),
-        ]
-        names += [f"__kv{i}", f"__kn{i}"]
-    return df.select("*", *cols), names
-
-
-def assign_slices(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    rows_per_slice: int | None = None,
-    max_hot_keys: int | None = None,
-    sizing: DataFrame | None = None,
-) -> tuple[DataFrame, list[str], bool]:
-    """Add internal key columns and a slice number.
-
-    Returns (frame, partition columns, whether any key was split). The hot-key table is
-    computed by one aggregate job and fetched to the driver: it has at most ``max_hot_keys``
-    rows by construction, and turning it into a local table keeps the input from being
-    planned twice. ``sizing`` may name a cheaper frame with the same key and ordering
-    columns (for example the input before a deduplicating shuffle) to count keys on; slices
-    stay exact, only their sizes are estimated from it.
-    """
-    spark = df.sparkSession
-    rows_per_slice = rows_per_slice or conf_int(spark, ROWS_PER_SLICE_CONF, DEFAULT_ROWS_PER_SLICE)
-    max_hot_keys = max_hot_keys or conf_int(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
-    df, kcols = _internal_keys(df, keys)
-    counted = df if sizing is None else _internal_keys(sizing.select(*keys, order_col), keys)[0]
-    ordinal = _ordinal(F.col(order_col), df.schema[order_col].dataType)
-    stats = counted.groupBy(*kcols).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(ordinal).alias(_LO), F.max(ordinal).alias(_HI)
-    )
-    hot_rows = (
-        stats.where(F.col("__n") > F.lit(rows_per_slice))
-        .orderBy(F.col("__n").desc())
-        .limit(max_hot_keys)
-        .select(*kcols, F.ceil(F.col("__n") / F.lit(rows_per_slice)).alias(_NSLICES), _LO, _HI)
-        .collect()
-    )
-    if not hot_rows:
-        return df.withColumn(_SLICE, F.lit(0)).withColumn("__hot", F.lit(False)), kcols + [_SLICE], False
-    hot_schema = T.StructType(
-        [df.schema[k] for k in kcols]
-        + [T.StructField(_NSLICES, T.LongType()), T.StructField(_LO, T.DoubleType()), T.StructField(_HI, T.DoubleType())]
-    )
-    hot = spark.createDataFrame(hot_rows, hot_schema)
-    df = df.join(F.broadcast(hot), on=kcols, how="left")
-    width = (F.col(_HI) - F.col(_LO) + F.lit(1.0)) / F.col(_NSLICES)
-    position = _ordinal(F.col(order_col), df.schema[order_col].dataType)
-    slice_no = (
-        F.when(F.col(_NSLICES).isNull() | position.isNull(), F.lit(0))
-        .otherwise(F.least(F.floor((position - F.col(_LO)) / width), F.col(_NSLICES) - 1))
-        .cast("int")
-    )
-    df = df.withColumn(_SLICE, slice_no).withColumn("__hot", F.col(_NSLICES).isNotNull())
-    return df.drop(_LO, _HI, _NSLICES), kcols + [_SLICE], True
-
-
-def _cleanup(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("__kv") or c.startswith("__kn")], _SLICE, "__hot")
+        number = F.datediff(F.col(order_col).cast("date"), F.lit("1970-01-01").cast("date"))
+    elif isinstance(data_type, T.NumericType):
+        number = F.floor(F.col(order_col) / NUMBERS_PER_SLICE)
+    else:
+        raise TypeError(f"cannot slice by a column of type {data_type.simpleString()}")
+    return df.withColumns({"__key": F.struct(*keys), "__slice": F.coalesce(number.cast("long"), F.lit(-(2**63)))})
 
 
 def with_neighbors(
@@ -149,88 +45,45 @@ def with_neighbors(
     carry: Sequence[str],
     prev_prefix: str | None = "prev_",
     next_prefix: str | None = "next_",
-    rows_per_slice: int | None = None,
-    max_hot_keys: int | None = None,
-    sizing: DataFrame | None = None,
+    edges: DataFrame | None = None,
 ) -> DataFrame:
     """Add the previous and/or next row's ``carry`` columns within each key.
 
     Rows are ordered by ``order`` ascending (NULLs first), then by the carried columns, so ties
     resolve the same way everywhere. Output columns are ``prev_prefix + c`` and
     ``next_prefix + c``; pass ``None`` to skip a direction. The first row of a key has NULL
-    previous values and the last row NULL next values.
+    previous values and the last row NULL next values. ``edges`` may name a cheaper frame with the
+    same first and last values in every slice, for example the input before repeated rows went.
     """
     carry = list(dict.fromkeys(carry))
     sort_cols = list(dict.fromkeys([*order, *carry]))
-    sliced, parts, has_hot = assign_slices(df, keys, order[0], rows_per_slice, max_hot_keys, sizing)
-    w = Window.partitionBy(*parts).orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
-    row = F.struct(*[F.col(c) for c in sort_cols])
-    out = sliced
-    if prev_prefix is not None:
-        out = out.withColumn("__is_first", F.lag(F.lit(1)).over(w).isNull())
-        out = out.select("*", *[F.lag(c).over(w).alias(prev_prefix + c) for c in carry])
-    if next_prefix is not None:
-        out = out.withColumn("__is_last", F.lead(F.lit(1)).over(w).isNull())
-        out = out.select("*", *[F.lead(c).over(w).alias(next_prefix + c) for c in carry])
-    if not has_hot:
-        return _cleanup(out.drop("__is_first", "__is_last"))
-
-    summary = (
-        sliced.where(F.col("__hot"))
-        .groupBy(*parts)
-        .agg(F.min(row).alias("__first"), F.max(row).alias("__last"))
-    )
-    kparts = [p for p in parts if p != _SLICE]
-    sw = Window.partitionBy(*kparts).orderBy(_SLICE)
-    summary = summary.select(
-        *parts,
-        F.lag("__last").over(sw).alias("__prev_last"),
-        F.lead("__first").over(sw).alias("__next_first"),
-    )
-    out = out.join(summary, on=parts, how="left")
-    fixes = {}
-    if prev_prefix is not None:
-        for c in carry:
-            fixes[prev_prefix + c] = F.when(
-                F.col("__is_first") & F.col("__hot"), F.col("__prev_last")[c]
-            ).otherwise(F.col(prev_prefix + c))
-    if next_prefix is not None:
-        for c in carry:
-            fixes[next_prefix + c] = F.when(
-                F.col("__is_last") & F.col("__hot"), F.col("__next_first")[c]
-            ).otherwise(F.col(next_prefix + c))
-    out = out.withColumns(fixes)
-    return _cleanup(out.drop("__prev_last", "__next_first", "__is_first", "__is_last"))
-
-
-def with_running_sum(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: Column | str,
-    out_col: str,
-    rows_per_slice: int | None = None,
-    max_hot_keys: int | None = None,
-) -> DataFrame:
+    rows = with_slices(df, keys, order[0])
+    row = F.struct(*sort_cols)
+    summary = with_slices(df if edges is None else edges, keys, order[0]).groupBy(*_PARTS).agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    by_slice = Window.partitionBy("__key").orderBy("__slice")
+    summary = summary.select(*_PARTS, F.lag("last").over(by_slice).alias("__last_before"), F.lead("first").over(by_slice).alias("__first_after"))
+
+    inside = Window.partitionBy(*_PARTS).orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
+    neighbors = []
+    for prefix, step, edge in ((prev_prefix, F.lag, "__last_before"), (next_prefix, F.lead, "__first_after")):
+        if prefix is not None:
+            near = f"{edge}_inside"
+            rows = rows.withColumn(near, step(F.struct(*carry)).over(inside))
+            neighbors += [F.when(F.col(near).isNotNull(), F.col(near)[c]).otherwise(F.col(edge)[c]).alias(prefix + c) for c in carry]
+    return rows.join(summary, _PARTS, "left").select(*df.columns, *neighbors)
+
+
+def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column | str, out_col: str) -> DataFrame:
     """Add the inclusive running sum of ``value`` per key in ``order`` (ascending, NULLs first).
 
     ``order`` must give a total order for the result to be deterministic; the sum of 1 is the
     row number.
     """
     value = F.col(value) if isinstance(value, str) else value
-    sliced, parts, has_hot = assign_slices(df.withColumn("__val", value), keys, order[0], rows_per_slice, max_hot_keys)
-    w = (
-        Window.partitionBy(*parts)
-        .orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    out = sliced.withColumn("__local", F.sum("__val").over(w))
-    if not has_hot:
-        return _cleanup(out.withColumn(out_col, F.col("__local")).drop("__val", "__local"))
-    kparts = [p for p in parts if p != _SLICE]
-    summary = sliced.where(F.col("__hot")).groupBy(*parts).agg(F.sum("__val").alias("__slice_total"))
-    sw = Window.partitionBy(*kparts).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*parts, F.coalesce(F.sum("__slice_total").over(sw), F.lit(0)).alias("__offset"))
-    out = out.join(summary, on=parts, how="left")
-    out = out.withColumn(out_col, F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0)))
-    return _cleanup(out.drop("__val", "__local", "__offset"))
+    rows = with_slices(df.withColumn("__value", value), keys, order[0])
+    before = Window.partitionBy("__key").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*_PARTS).agg(F.sum("__value").alias("total"))
+    offsets = totals.select(*_PARTS, F.coalesce(F.sum("total").over(before), F.lit(0)).alias("__offset"))
+    inside = Window.partitionBy(*_PARTS).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    rows = rows.withColumn("__inside", F.sum("__value").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return rows.join(offsets, _PARTS, "left").select(*df.columns, (F.col("__inside") + F.col("__offset")).alias(out_col))

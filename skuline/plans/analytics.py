@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skuline.functions import safe_divide, safe_subtract, width_bucket
+from skuline.functions import safe_add, safe_divide, safe_subtract, width_bucket
 from skuline.functions.cleaning import ntz_literal
 from skuline.functions.math import KM_PER_MILE
 from skuline.operators import reshape
@@ -17,7 +17,7 @@ from skuline.operators.geo import nearest_neighbors
 from skuline.operators.sequence import with_neighbors
 from skuline.plans.dimensions import HISTORY_COLUMNS, PRODUCT_SCD2_WINDOW_SQL, window_dimension
 from skuline.plans.feed import FEED_PERIOD_END, FEED_PERIOD_START
-from skuline.plans.staging import staged_feed
+from skuline.plans.staging import STAGED_PRODUCTS_SQL, staged_feed
 from skuline.sources.csv_feed import FEED_FILE_SUFFIX
 from skuline.session import read_table
 
@@ -31,17 +31,14 @@ STOCK_STATUSES = ["in_stock", "low_stock", "out_of_stock", "discontinued"]
 CHANGE_LOG_FIELDS = ["url", "title", "images", "description", "gtin13", "brand", "price", "currency", "availability"]
 
 
-def _previous_version(spark: SparkSession, source_dir: str, dim: DataFrame, carry: list[str]) -> DataFrame:
-    # in the contiguous dimension a version starts at its change time, so the staged feed
-    # (a plain scan) sizes the hot keys without computing the dimension twice
-    sizing = staged_feed(spark, source_dir).select("product_nk", F.col("updated_at").alias("valid_from"))
-    return with_neighbors(dim, ["product_nk"], ["valid_from"], carry, prev_prefix="prev_", next_prefix=None, sizing=sizing)
+def _previous_version(dim: DataFrame, carry: list[str]) -> DataFrame:
+    return with_neighbors(dim, ["product_nk"], ["valid_from"], carry, prev_prefix="prev_", next_prefix=None)
 
 
 def price_change_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every price move between consecutive versions of a product, with direction."""
     dim = window_dimension(spark, source_dir).select("product_nk", "valid_from", "price")
-    nb = _previous_version(spark, source_dir, dim, ["price"])
+    nb = _previous_version(dim, ["price"])
     moved = nb.where(F.col("prev_price").isNotNull() & F.col("price").isNotNull() & (F.col("price") != F.col("prev_price")))
     return moved.select(
         "product_nk", "valid_from", F.col("prev_price").alias("old_price"), F.col("price").alias("new_price"),
@@ -52,7 +49,7 @@ def price_change_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_change_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dimension version: previous price, NULL-safe difference and relative change."""
     dim = window_dimension(spark, source_dir).select("dim_product_sk", "product_nk", "valid_from", "price")
-    nb = _previous_version(spark, source_dir, dim, ["price"])
+    nb = _previous_version(dim, ["price"])
     return nb.select(
         "dim_product_sk", "product_nk", "valid_from", "price", "prev_price",
         safe_subtract("price", "prev_price").cast(T.DecimalType(19, 2)).alias("price_delta"),
@@ -64,7 +61,7 @@ def product_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which fields changed between consecutive versions of each product, old and new values."""
     dim = window_dimension(spark, source_dir).where(F.col("product_nk").isNotNull())
     dim = dim.select("product_nk", "valid_from", *[F.col(c).cast("string").alias(c) for c in CHANGE_LOG_FIELDS])
-    nb = _previous_version(spark, source_dir, dim, ["valid_from", *CHANGE_LOG_FIELDS]).where(F.col("prev_valid_from").isNotNull())
+    nb = _previous_version(dim, ["valid_from", *CHANGE_LOG_FIELDS]).where(F.col("prev_valid_from").isNotNull())
     changes = F.array(*[
         F.struct(F.lit(c).alias("field_name"), F.col(f"prev_{c}").alias("old_value"), F.col(c).alias("new_value"))
         for c in CHANGE_LOG_FIELDS
@@ -150,11 +147,10 @@ def version_duration_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day and month boundaries spanned by each closed history version."""
     history = read_table(spark, source_dir, "product_history").where(F.col("valid_to").isNotNull())
     spans = history.select("product_nk", "valid_from", "valid_to").distinct()
-    months = (F.year("valid_to") * 12 + F.month("valid_to")) - (F.year("valid_from") * 12 + F.month("valid_from"))
     return spans.select(
         "product_nk", "valid_from", "valid_to",
-        F.datediff(F.to_date("valid_to"), F.to_date("valid_from")).cast("int").alias("days_crossed"),
-        months.cast("int").alias("months_crossed"),
+        reshape.intervals_between(F.col("valid_from"), F.col("valid_to"), "day").cast("int").alias("days_crossed"),
+        reshape.intervals_between(F.col("valid_from"), F.col("valid_to"), "month").cast("int").alias("months_crossed"),
     )
 
 
@@ -230,6 +226,53 @@ def nearest_other_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+def product_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the products first scraped in a month, how many are still scraped in each later month.
+
+    Every cohort has a row for each month up to the end of the feed period, also where nothing was seen."""
+    start, end = (F.lit(day.isoformat()).cast("timestamp_ntz") for day in (FEED_PERIOD_START, FEED_PERIOD_END))
+    staged = staged_feed(spark, source_dir).where(F.col("product_nk").isNotNull() & (F.col("updated_at") >= start) & (F.col("updated_at") < end))
+    months = staged.select("product_nk", F.trunc("updated_at", "month").alias("month")).distinct()
+    firsts = months.groupBy("product_nk").agg(F.min("month").alias("cohort_month"))
+    since = reshape.intervals_between(F.col("cohort_month"), F.col("month"), "month").cast("int")
+    seen = months.join(firsts, "product_nk").groupBy("cohort_month", since.alias("months_since")).agg(F.count("*").alias("active"))
+    n_months = (FEED_PERIOD_END.year - FEED_PERIOD_START.year) * 12 + FEED_PERIOD_END.month - FEED_PERIOD_START.month
+    number = F.col("generated_number").cast("int")
+    grid = reshape.generate_series(spark, n_months).select(
+        F.add_months(F.lit(FEED_PERIOD_START), number - 1).alias("cohort_month"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_months) - number)).alias("months_since"),
+    )
+    sizes = seen.where("months_since = 0").select("cohort_month", F.col("active").alias("size"))
+    counted = grid.join(sizes, "cohort_month", "left").join(seen, ["cohort_month", "months_since"], "left")
+    size, active = F.coalesce("size", F.lit(0)), F.coalesce("active", F.lit(0))
+    return counted.select(
+        "cohort_month", "months_since", size.alias("cohort_size"), active.alias("active_products"),
+        safe_divide(active.cast("double"), size.cast("double")).alias("retention"),
+    )
+
+
+def store_inventory_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units on the shelves of every store and their value at the catalog's current prices.
+
+    Units of products without a known price are counted apart. Stores with nothing on the shelf have zeros."""
+    shelf = latest_store_stock(spark, source_dir).where("on_hand > 0").select("store_id", "product_id", "on_hand")
+    staged = staged_feed(spark, source_dir).where(F.col("product_nk").isNotNull())
+    latest = F.struct("updated_at", (-F.col("row_idx")).alias("first_row"), "price")
+    prices = staged.groupBy(F.col("product_nk").alias("product_id")).agg(F.max(latest)["price"].alias("price"))
+    priced = shelf.join(prices, "product_id", "left")
+    known = F.col("price").isNotNull()
+    value = F.col("on_hand") * F.col("price")
+    sums = priced.groupBy("store_id").agg(
+        F.sum(F.when(known, F.col("on_hand"))).alias("priced"), F.sum(F.when(~known, F.col("on_hand"))).alias("unpriced"), F.sum(value).alias("value")
+    )
+    stores = read_table(spark, source_dir, "stores").groupBy("store_id").agg(F.max("region").alias("region"))
+    observed = read_table(spark, source_dir, "store_stock").select("store_id").union(stores.select("store_id")).where("store_id is not null").distinct()
+    return observed.join(stores, "store_id", "left").join(sums, "store_id", "left").select(
+        "store_id", "region", safe_add("priced", "unpriced").alias("units"), F.coalesce("unpriced", F.lit(0)).alias("unpriced_units"),
+        F.coalesce("value", F.lit(0)).cast("decimal(38,2)").alias("stock_value"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _W = f"WITH w AS ({PRODUCT_SCD2_WINDOW_SQL})"
@@ -390,3 +433,28 @@ SELECT file_path, feed_date, coalesce(listed_count, 0) AS listed_count, coalesce
        file_path LIKE '%.csv.gz' AS is_feed_file,
        CASE WHEN listed_count IS NULL THEN 'listing' WHEN line_count IS NULL AND file_path LIKE '%.csv.gz' THEN 'delivery' END AS missing_from
 FROM l FULL JOIN d USING (file_path)"""
+
+# Share of each month's new products that later months still hold.
+PRODUCT_COHORT_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT product_nk, date_trunc('month', updated_at)::DATE AS month FROM ({STAGED_PRODUCTS_SQL}) s
+  WHERE product_nk IS NOT NULL AND updated_at >= TIMESTAMP '2024-03-01' AND updated_at < TIMESTAMP '2025-03-01'),
+f AS (SELECT product_nk, min(month) AS cohort FROM m GROUP BY 1),
+c AS (SELECT DISTINCT date_trunc('month', date_day)::DATE AS month FROM ({_SPINE}) d)
+SELECT *, active_products / nullif(cohort_size, 0) AS retention FROM (
+SELECT a.month AS cohort_month, date_diff('month', a.month, b.month)::INTEGER AS months_since,
+  (SELECT count(*) FROM f WHERE cohort = a.month) AS cohort_size,
+  (SELECT count(*) FROM f JOIN m USING (product_nk) WHERE cohort = a.month AND m.month = b.month) AS active_products
+FROM c a JOIN c b ON b.month >= a.month) counts"""
+
+# Shelf units and their value at current prices.
+STORE_INVENTORY_VALUE_SQL = f"""
+WITH shelf AS (SELECT * FROM ({LATEST_STORE_STOCK_SQL}) s WHERE on_hand > 0),
+latest AS (SELECT product_nk, price, rank() OVER (PARTITION BY product_nk ORDER BY updated_at DESC, row_idx ASC NULLS LAST) AS place
+  FROM ({STAGED_PRODUCTS_SQL}) p WHERE product_nk IS NOT NULL),
+prices AS (SELECT product_nk, max(price) AS price FROM latest WHERE place = 1 GROUP BY 1),
+sums AS (SELECT store_id, sum(on_hand) AS units, sum(on_hand) FILTER (price IS NULL) AS unpriced, sum(on_hand * price) AS total
+  FROM shelf LEFT JOIN prices ON product_nk = product_id GROUP BY 1),
+ids AS (SELECT store_id FROM stores UNION SELECT store_id FROM store_stock)
+SELECT store_id, (SELECT max(region) FROM stores s WHERE s.store_id = ids.store_id) AS region, coalesce(units, 0)::BIGINT AS units,
+  coalesce(unpriced, 0)::BIGINT AS unpriced_units, coalesce(total, 0)::DECIMAL(38, 2) AS stock_value
+FROM ids LEFT JOIN sums USING (store_id) WHERE store_id IS NOT NULL"""

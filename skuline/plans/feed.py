@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skuline.functions import parse_feed_time, parse_price, url_host, url_parameter, url_path
-from skuline.functions.cleaning import ISO_TIME_PATTERN, WHOLE_NUMBER_PATTERN, nullcheck_table
+from skuline.functions.cleaning import ISO_TIME_PATTERN, WHOLE_NUMBER_PATTERN, ntz_literal, nullcheck_table
 from skuline.operators import checks, reshape
 from skuline.operators.history import latest_per_key
 from skuline.operators.sequence import with_neighbors
@@ -25,6 +25,8 @@ DELIVERY_DAY_PATTERN = r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 RAW_EXCEPT = ["DESCRIPTION", "Images", "feed_file"]
 RAW_PREFIX = "raw_"
 TOP_BRANDS = 20
+# Missing row numbers are listed in blocks of so many.
+GAP_BLOCK = 10_000
 
 
 def delivery_date(feed_file) -> F.Column:
@@ -90,9 +92,11 @@ def missing_row_indexes(spark: SparkSession, source_dir: str) -> DataFrame:
     idx = _row_indexes(spark, source_dir).distinct()
     nb = with_neighbors(idx, ["feed_file"], ["row_idx"], ["row_idx"], prev_prefix=None, next_prefix="next_")
     gaps = nb.where(F.col("next_row_idx") > F.col("row_idx") + 1)
-    return gaps.select(
-        "feed_file", F.explode(F.sequence(F.col("row_idx") + 1, F.col("next_row_idx") - 1)).alias("missing_idx")
-    )
+    # a wide gap is first cut into blocks, so that no single row holds all its numbers
+    first, last = F.col("row_idx") + 1, F.col("next_row_idx") - 1
+    blocks = gaps.select("feed_file", last.alias("last"), F.explode(F.sequence(first, last, F.lit(GAP_BLOCK).cast("long"))).alias("first"))
+    numbers = F.sequence("first", F.least(F.col("last"), F.col("first") + (GAP_BLOCK - 1)))
+    return blocks.select("feed_file", F.explode(numbers).alias("missing_idx"))
 
 
 def feed_index_sequence_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,9 +163,8 @@ def feed_counts_by_day_currency(spark: SparkSession, source_dir: str) -> DataFra
 def rows_newer_than_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged rows newer than the latest change time in the history (1970 if it is empty)."""
     history = read_table(spark, source_dir, "product_history")
-    watermark = history.agg(
-        F.coalesce(F.max("updated_at"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    ).scalar()
+    changes = history.where(F.col("updated_at").isNotNull()).select("updated_at").orderBy(F.desc("updated_at"))
+    watermark = reshape.single_value(changes, default=ntz_literal(dt.datetime(1970, 1, 1)))
     return staged_feed(spark, source_dir).where(F.col("updated_at") > watermark)
 
 

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from skuline.functions.cleaning import ntz_literal
 from skuline.jobs.replay import HISTORY_REPLAY_BY_DAY_SQL, replayed_history
 from skuline.operators import checks
+from skuline.operators.history import scd2_from_snapshot
 from skuline.plans.dimensions import (
     PRODUCT_SCD2_WINDOW_SQL,
     snapshot_dimension,
     window_dimension,
 )
-from skuline.plans.staging import DEFAULT_RUN_TS, STAGED_PRODUCTS_SQL, staged_feed
-from skuline.session import read_table
+from skuline.plans.staging import ATTRIBUTES, DEFAULT_RUN_TS, STAGED_PRODUCTS_SQL, staged_feed
+from skuline.session import read_table, work_root
 
 # Availability values a staged product may carry.
 ALLOWED_AVAILABILITY = ["instock", "outofstock", "limitedavailability", "preorder", "backorder", "discontinued"]
@@ -228,9 +229,23 @@ def staging_check_report(
 
 def dimension_check_report(spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The eight dimension checks over both product dimensions, with verdicts."""
-    return checks.check_report(
-        dimension_checks(window_dimension(spark, source_dir, run_ts), snapshot_dimension(spark, source_dir, run_ts))
-    )
+    work_root(spark)
+    window_dim = window_dimension(spark, source_dir, run_ts).select("product_nk", "dim_product_sk").checkpoint()
+    snapshot_dim = snapshot_dimension(spark, source_dir, run_ts).select("product_nk", "valid_from", "valid_to", "is_current").checkpoint()
+    return checks.check_report(dimension_checks(window_dim, snapshot_dim))
+
+
+def scd2_method_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the dimension rebuilt from the whole feed and the one kept by daily merges differ: in number
+    of rows, in rows per product and in versions."""
+    work_root(spark)
+    kept = scd2_from_snapshot(replayed_history(spark, source_dir), ATTRIBUTES, DEFAULT_RUN_TS)
+    a, b = (d.select("product_nk", "valid_from", "valid_to").checkpoint() for d in (window_dimension(spark, source_dir), kept))
+    return checks.check_report([
+        checks.sum_column("equal_rowcount", checks.equal_rowcount(a, b, strict=True), "diff_count"),
+        checks.count_rows("cardinality_equality", checks.cardinality_equality(a, "product_nk", b, "product_nk")),
+        checks.equality_failures("equality", checks.equality(a, b)),
+    ])
 
 
 QUALITY_CHECKS = {
@@ -428,3 +443,18 @@ UNION ALL
 
 # Version sets differing between the window dimension and the daily-replayed history.
 DIMENSION_EQUALITY_SQL = _dimension_equality_sql()
+
+# Differences between the rebuilt and the kept dimension, as failure counts.
+SCD2_METHOD_COMPARISON_SQL = f"""
+WITH a AS (SELECT product_nk, valid_from, valid_to FROM ({PRODUCT_SCD2_WINDOW_SQL}) w),
+b AS (SELECT product_nk, valid_from, valid_to FROM (
+  SELECT DISTINCT product_nk, {", ".join(ATTRIBUTES)}, valid_from, valid_to FROM ({HISTORY_REPLAY_BY_DAY_SQL}) r) d),
+na AS (SELECT product_nk, count(*) AS n FROM a GROUP BY 1), nb AS (SELECT product_nk, count(*) AS n FROM b GROUP BY 1),
+only_a AS (SELECT count(*) AS n FROM (SELECT * FROM a EXCEPT SELECT * FROM b)),
+only_b AS (SELECT count(*) AS n FROM (SELECT * FROM b EXCEPT SELECT * FROM a)),
+c AS (
+  SELECT 'equal_rowcount' AS check_name, abs((SELECT count(*) FROM a) - (SELECT count(*) FROM b)) AS failures
+  UNION ALL SELECT 'cardinality_equality', (SELECT count(*) FROM (SELECT * FROM na EXCEPT SELECT * FROM nb))
+    + (SELECT count(*) FROM (SELECT * FROM nb EXCEPT SELECT * FROM na))
+  UNION ALL SELECT 'equality', 2 * greatest((SELECT n FROM only_a), (SELECT n FROM only_b)))
+SELECT check_name, failures, failures <> 0 AS should_warn, failures <> 0 AS should_error FROM c"""

@@ -9,18 +9,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings read from the Spark session (all optional).
-ROWS_PER_SLICE_CONF = "skuline.sequence.rowsPerSlice"
-MAX_HOT_KEYS_CONF = "skuline.sequence.maxHotKeys"
-
-DEFAULT_ROWS_PER_SLICE = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 1000
-
-
-def conf_int(spark: SparkSession, key: str, default: int) -> int:
-    value = spark.conf.get(key, None)
-    return int(value) if value not in (None, "") else default
-
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables, markers and checkpoints of this library.

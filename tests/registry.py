@@ -20,7 +20,7 @@ CHECKED = [
                       "overlapping_promotions", "key_cardinality_equality", "duplicate_key_versions",
                       "history_time_mismatch", "keys_without_single_current", "duplicate_surrogate_keys",
                       "dimension_rowcount_compare", "dimension_fewer_rows_check",
-                      "staging_check_report", "quality_report", "dimension_check_report", "dimension_equality"]),
+                      "staging_check_report", "quality_report", "dimension_check_report", "dimension_equality", "scd2_method_comparison"]),
     ("history_replay_by_day", replay.history_replay_by_day, replay.HISTORY_REPLAY_BY_DAY_SQL),
     *_pairs(maintenance, ["dev_database_copy", "maintenance_copy_chain", "backup_restore", "daily_backup_rotation", "year_end_copy", "prototype_copy"]),
     *_pairs(feed, ["feed_reject_summary", "late_row_report", "duplicate_feed_rows", "missing_row_indexes",
@@ -32,5 +32,5 @@ CHECKED = [
                         "daily_active_products", "brand_monthly_version_churn", "version_duration_periods",
                         "current_price_histogram", "product_attribute_unpivot", "latest_store_stock",
                         "promotion_day_counts", "availability_pivot_by_store", "nearest_other_store",
-                        "product_version_counts", "feed_file_reconciliation"]),
+                        "product_version_counts", "feed_file_reconciliation", "product_cohort_retention", "store_inventory_value"]),
 ]

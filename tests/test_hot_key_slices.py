@@ -1,4 +1,4 @@
-"""Splitting hot keys into slices gives exactly the single-window results."""
+"""Cutting keys into slices gives exactly the single-window results."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skuline.operators.checks import no_overlaps
-from skuline.operators.sequence import with_neighbors, with_running_sum
+from skuline.operators.sequence import with_neighbors, with_running_sum, with_slices
 from tests.compare import assert_same, duck, rows_of
 from tests.conftest import data_root
 from tests.registry import CHECKED
@@ -18,22 +18,15 @@ SLICED = {"product_scd2_window", "product_scd2_window_lagged", "overlapping_vers
           "feed_index_sequence_breaks", "price_change_events", "product_change_log", "overlapping_promotions"}
 
 
-@pytest.fixture()
-def tiny_slices(spark):
-    spark.conf.set("skuline.sequence.rowsPerSlice", "7")
-    yield
-    spark.conf.unset("skuline.sequence.rowsPerSlice")
-
-
 @pytest.mark.parametrize("name,fn,sql", [c for c in CHECKED if c[0] in SLICED], ids=lambda c: c if isinstance(c, str) else "")
-def test_sliced_queries(spark, tiny_slices, name, fn, sql):
+def test_sliced_queries(spark, name, fn, sql):
     src = os.path.join(data_root(), "odd")
     assert_same(fn(spark, src), duck(src), sql, name)
 
 
-def test_neighbors_match_plain_window(spark, tiny_slices):
+def test_neighbors_match_plain_window(spark):
     # one hot key with 60 rows (ties included), a NULL key and a small key
-    rows = [("hot", i // 2, f"v{i}") for i in range(60)] + [(None, 3, "n1"), (None, 1, "n2"), ("cold", 5, "c")]
+    rows = [("hot", i // 2 * 3_000, f"v{i}") for i in range(60)] + [(None, 30_000, "n1"), (None, 1, "n2"), ("cold", 5, "c"), ("cold", None, "d")]
     df = spark.createDataFrame(rows, "k string, t int, v string")
     got = with_neighbors(df, ["k"], ["t"], ["t", "v"])
     w = Window.partitionBy("k").orderBy("t", "v")
@@ -42,8 +35,8 @@ def test_neighbors_match_plain_window(spark, tiny_slices):
     assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
-def test_running_sum_matches_plain_window(spark, tiny_slices):
-    rows = [("hot", i, i % 3) for i in range(50)] + [("cold", 1, 5), ("cold", 2, 7)]
+def test_running_sum_matches_plain_window(spark):
+    rows = [("hot", i * 3_000, i % 3) for i in range(50)] + [("cold", 1, 5), ("cold", 20_000, 7), (None, 5, 1), (None, 90_000, 1)]
     df = spark.createDataFrame(rows, "k string, t int, v int")
     got = with_running_sum(df, ["k"], ["t"], "v", "acc")
     w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
@@ -67,25 +60,26 @@ def test_no_overlaps_cases(spark):
 
 
 def test_one_key_with_a_third_of_the_rows_is_spread(spark):
-    # 90,000 made-up rows: one key holds a third, the rest spread over 6,000 keys
+    # 90,000 made-up rows: one key holds a third, the rest spread over 6,000 keys; one number lies far out
     n = 90_000
     df = spark.range(n).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 6000).cast("string")).alias("k"),
-        (F.col("id") * 7 % 100_003).alias("t"),
+        F.when(F.col("id") == 0, 10**15).otherwise(F.col("id") * 7 % 100_003).alias("t"),
     )
-    from skuline.operators.sequence import assign_slices
-
-    sliced, parts, has_hot = assign_slices(df, ["k"], "t", rows_per_slice=2_000)
-    assert has_hot
-    biggest = sliced.groupBy(*parts).count().agg(F.max("count")).first()[0]
-    # equal-width slices of evenly spread times stay near the slice size instead of n / 3
-    assert biggest < 3 * 2_000
-    got = with_neighbors(df, ["k"], ["t"], ["t"], rows_per_slice=2_000)
+    assert with_slices(df, ["k"], "t").groupBy("__key", "__slice").count().agg(F.max("count")).first()[0] < 4_000
+    got = with_neighbors(df, ["k"], ["t"], ["t"])
     w = Window.partitionBy("k").orderBy("t")
     want = df.select("*", F.lag("t").over(w).alias("prev_t"), F.lead("t").over(w).alias("next_t"))
     assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
+def test_an_open_end_leaves_the_other_slices_small(spark):
+    # made-up versions: one every ten minutes, and one that ends in the year 9999
+    minutes = spark.range(20_000).select(F.lit("hot").alias("k"), F.timestamp_add("MINUTE", F.col("id").cast("int") * 10, F.lit("2024-01-01").cast("timestamp_ntz")).alias("t"))
+    df = minutes.union(spark.sql("SELECT 'hot', TIMESTAMP_NTZ '9999-12-31 00:00:00'"))
+    assert with_slices(df, ["k"], "t").groupBy("__key", "__slice").count().agg(F.max("count")).first()[0] == 144
+
+
 def test_no_overlaps_with_many_repeats(spark):
     # made-up intervals: one interval repeated 300 times overlapping a second one repeated twice
     rows = [("k", "2024-01-01", "2024-01-05")] * 300 + [("k", "2024-01-03", None)] * 2
