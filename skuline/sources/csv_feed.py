@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from skuline.functions.cleaning import WHOLE_NUMBER_PATTERN, whole_number_decimal
 from skuline.plans.staging import RAW_COLUMNS
+from skuline.session import new_run_dir
 from skuline.sources.tables import ensure_layers, publish_table, register_table, warehouse_dir
 
 FEED_COLUMNS = [*RAW_COLUMNS, "feed_file"]
@@ -118,6 +119,20 @@ def split_raw_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def _landed(lines: DataFrame) -> DataFrame:
+    """Parsed lines as Parquet in the shared work folder, so that each delivered file is read only once
+    and a lost executor takes nothing with it."""
+    path = new_run_dir(lines.sparkSession, "landed-lines")
+    lines.write.parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
+
+
+def delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """``source_file`` of every delivered file under ``root``, from the listing alone; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{FEED_FILE_SUFFIX}").load(root)
+    return files.select(relative_path(F.col("path"), root).alias("source_file"))
+
+
 def reload_raw_table(spark: SparkSession, root: str, files: Sequence[str] | None = None) -> DataFrame | None:
     """Full reload of ``staging.raw_products`` from delivered files, skipping bad lines.
 
@@ -128,15 +143,12 @@ def reload_raw_table(spark: SparkSession, root: str, files: Sequence[str] | None
     """
     ensure_layers(spark)
     only = _file_is(files, root) if files is not None else None
-    lines = read_feed_csv(spark, root, only=only, with_corrupt=True).persist()
-    try:
-        if lines.isEmpty():
-            return None
-        good, bad = split_raw_lines(lines)
-        publish_table(bad, "staging", "raw_products_rejects")
-        return publish_table(good.drop("source_file"), "staging", "raw_products")
-    finally:
-        lines.unpersist()
+    lines = _landed(read_feed_csv(spark, root, only=only, with_corrupt=True))
+    if lines.isEmpty():
+        return None
+    good, bad = split_raw_lines(lines)
+    publish_table(bad, "staging", "raw_products_rejects")
+    return publish_table(good.drop("source_file"), "staging", "raw_products")
 
 
 def listed_files_load(spark: SparkSession, root: str, listing: DataFrame, first_day, last_day) -> DataFrame | None:
@@ -177,30 +189,25 @@ def strict_append(spark: SparkSession, root: str, files: Sequence[str] | None =
     except AnalysisException:  # the table does not exist yet
         loaded = None
     only = None
-    if files is not None:
-        # only the requested files are checked against the table, so the list stays small
-        done = set()
+    if files is not None or loaded is not None:
+        # only files new to the table are opened; their names are a part of the listing that Spark keeps on the driver anyway
+        wanted = delivered_files(spark, root)
+        if files is not None:
+            wanted = wanted.where(F.col("source_file").isin(list(files)))
         if loaded is not None:
-            done = {r["source_file"] for r in loaded.where(F.col("source_file").isin(list(files))).collect()}
-        only = _file_is([f for f in files if f not in done], root)
-    lines = read_feed_csv(spark, root, only=only, with_corrupt=True)
-    if files is None and loaded is not None:
-        # everything under the root was asked for: drop files the table already holds
-        lines = lines.join(loaded, "source_file", "left_anti")
-    lines = lines.withColumn("reject_reason", reject_reason()).persist()
-    try:
-        verdict = lines.groupBy("source_file").agg(F.count_if(F.col("reject_reason").isNotNull()).alias("bad_lines"))
-        accepted = verdict.where(F.col("bad_lines") == 0).select("source_file")
-        rows = lines.join(accepted, "source_file", "left_semi").select(
-            whole_number_decimal("index").alias("index"), *RAW_COLUMNS[1:], "source_file"
-        )
-        rows.write.mode("append").parquet(path)
-        verdict.select(
-            "source_file", "bad_lines", F.when(F.col("bad_lines") == 0, "appended").otherwise("rejected").alias("outcome"),
-            F.current_timestamp().alias("loaded_at"),
-        ).write.mode("append").parquet(f"{path}_ledger")
-    finally:
-        lines.unpersist()
+            wanted = wanted.join(loaded, "source_file", "left_anti")
+        only = _file_is([r["source_file"] for r in wanted.collect()], root)
+    lines = _landed(read_feed_csv(spark, root, only=only, with_corrupt=True).withColumn("reject_reason", reject_reason()))
+    verdict = lines.groupBy("source_file").agg(F.count_if(F.col("reject_reason").isNotNull()).alias("bad_lines"))
+    accepted = verdict.where(F.col("bad_lines") == 0).select("source_file")
+    rows = lines.join(accepted, "source_file", "left_semi").select(
+        whole_number_decimal("index").alias("index"), *RAW_COLUMNS[1:], "source_file"
+    )
+    rows.write.mode("append").parquet(path)
+    verdict.select(
+        "source_file", "bad_lines", F.when(F.col("bad_lines") == 0, "appended").otherwise("rejected").alias("outcome"),
+        F.current_timestamp().alias("loaded_at"),
+    ).write.mode("append").parquet(f"{path}_ledger")
     return register_table(spark, "staging", "raw_products_appended", path, schema=raw_schema)
 
 
