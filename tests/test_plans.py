@@ -22,10 +22,13 @@ def test_no_python_or_cartesian(spark, sf001, fn):
 
 
 def test_window_dimension_shuffles(spark, sf001):
-    # one shuffle to drop repeated (key, time) rows (reduced map-side first), one for the versions window
-    text = plan_text(dimensions.window_dimension(spark, sf001))
-    assert text.count("Exchange hashpartitioning") == 2
-    assert "WindowGroupLimit" in text
+    # whole rows: one shuffle to drop repeated (key, time) rows (reduced map-side first), one for the versions window
+    rows, edges = plan_text(dimensions.window_dimension(spark, sf001)).split("BroadcastExchange")
+    assert rows.count("Exchange hashpartitioning") == 2
+    assert "WindowGroupLimit" in rows
+    # edge times of the slices: two shuffles that carry no attributes
+    assert edges.count("Exchange hashpartitioning") == 2
+    assert "description" not in edges
 
 
 def test_projection_reaches_the_scan(spark, sf001):
