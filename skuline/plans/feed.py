@@ -205,29 +205,21 @@ def brand_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.select("brand", "row_count", "brand_id", "brand_name")
 
 
-def approx_distinct_profile(spark: SparkSession, source_dir: str, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
+def approx_distinct_profile(spark: SparkSession, source_dir: str, log_entries: int = 14) -> DataFrame:
     """Per raw column: rows, exact NULL count and an approximate distinct count.
 
-    The table is read once in long form (column name, value as text), so one HyperLogLog
-    sketch per column is built by a grouped aggregate with map-side combine. Columns estimated
-    under ``exact_below`` values are then counted exactly, which is cheap because they are
-    small; larger ones keep the estimate (relative error ``rsd``).
+    The table is read once in long form (column name, value as text), so one theta sketch per
+    column is built by a grouped aggregate with map-side combine. A sketch keeps up to
+    2 ** ``log_entries`` hashes: smaller counts are exact, larger ones have a standard error below 1%.
     """
     feed = read_table(spark, source_dir, "product_feed")
-    cols = feed.columns
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols])
-    long = feed.select(F.inline(pairs))
-    profile = long.groupBy("column_name").agg(
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in feed.columns])
+    # hashed first, because sketches leave out empty text
+    value = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
+    return feed.select(F.inline(pairs)).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.approx_count_distinct("value", rsd).alias("estimate"),
-    )
-    small = [r["column_name"] for r in profile.where(F.col("estimate") < exact_below).select("column_name").collect()]
-    exact = long.where(F.col("column_name").isin(small)).groupBy("column_name").agg(
-        F.count_distinct("value").alias("exact")
-    )
-    return profile.join(exact, "column_name", "left").select(
-        "column_name", "row_count", "null_count", F.coalesce("exact", "estimate").alias("approx_distinct")
+        F.theta_sketch_estimate(F.theta_sketch_agg(value, log_entries)).alias("approx_distinct"),
     )
 
 

@@ -248,11 +248,13 @@ def scd2_method_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     ])
 
 
-QUALITY_CHECKS = {
+FEED_CHECKS = {
     "missing_key_rows": missing_key_rows,
     "unexpected_availability_values": unexpected_availability_values,
     "denied_currency_values": denied_currency_values,
     "blank_title_rows": blank_title_rows,
+}
+OTHER_CHECKS = {
     "promotion_discount_out_of_range": promotion_discount_out_of_range,
     "inverted_promotion_dates": inverted_promotion_dates,
     "duplicate_key_versions": duplicate_key_versions,
@@ -262,18 +264,35 @@ QUALITY_CHECKS = {
 }
 
 
+def feed_check_counts(staged: DataFrame) -> DataFrame:
+    """The number of rows each of ``FEED_CHECKS`` returns, from one scan of the staged feed."""
+    groups = staged.groupBy("availability", "currency").agg(
+        F.count_if(F.col("product_nk").isNull()).alias("no_key"), F.count_if(F.trim("title") == "").alias("no_title")
+    )
+    unexpected = F.when(~F.col("availability").isin(ALLOWED_AVAILABILITY), F.col("availability"))
+    denied = F.when(F.col("currency").isin(DENIED_CURRENCIES), F.col("currency"))
+    totals = groups.agg(
+        F.coalesce(F.sum("no_key"), F.lit(0)).alias("missing_key_rows"),
+        F.count_distinct(unexpected).alias("unexpected_availability_values"),
+        F.count_distinct(denied).alias("denied_currency_values"),
+        F.coalesce(F.sum("no_title"), F.lit(0)).alias("blank_title_rows"),
+    )
+    return totals.unpivot([], list(FEED_CHECKS), "check_name", "failures")
+
+
 def quality_report(spark: SparkSession, source_dir: str, store_failures_to: str | None = None) -> DataFrame:
     """One report over the catalog's checks: warn above 0 failures, error above 100.
 
-    With ``store_failures_to`` each check's violating rows are also written there.
+    With ``store_failures_to`` each check's violating rows are written there and counted from there.
     """
-    counts = []
-    run = failure_run_folder(store_failures_to) if store_failures_to else None
-    for name, check in QUALITY_CHECKS.items():
-        violations = check(spark, source_dir)
-        if run:
-            violations.write.mode("errorifexists").parquet(f"{run}/{name}")
-        counts.append(checks.count_rows(name, violations))
+    if store_failures_to:
+        run = failure_run_folder(store_failures_to)
+        for name, check in (FEED_CHECKS | OTHER_CHECKS).items():
+            check(spark, source_dir).write.mode("errorifexists").parquet(f"{run}/{name}")
+        counts = [checks.count_rows(name, spark.read.parquet(f"{run}/{name}")) for name in FEED_CHECKS | OTHER_CHECKS]
+    else:
+        counts = [feed_check_counts(staged_feed(spark, source_dir))]
+        counts += [checks.count_rows(name, check(spark, source_dir)) for name, check in OTHER_CHECKS.items()]
     return checks.check_report(counts, warn_if=">0", error_if=">100")
 
 
