@@ -3,8 +3,8 @@
 1. Suffixes are kept only where the content selects them: at the smallest hash among each
    ``min_words - ANCHOR + 1`` neighbouring runs of ``ANCHOR`` words. Two equal passages of ``min_words``
    select the same place inside them, wherever they stand.
-2. The suffixes are sorted by their first ``ANCHOR`` words, so that equal ones become neighbours; those
-   without an equal neighbour are dropped.
+2. The suffixes are sorted by a hash of their first ``ANCHOR`` words, so that equal ones become neighbours;
+   those without an equal neighbour are dropped.
 3. Matches are extended from the others to the left and right, one word at a time: every
    stretch of ``min_words`` words around a suffix is looked up among all such stretches, and the
    stretches found elsewhere are joined to passages of full length.
@@ -60,6 +60,28 @@ def _suffixes(documents: DataFrame, min_words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(rows, schema)
 
 
+def with_equal_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``place`` of those sorted suffixes that equal the one before or after them.
+
+    The first and last rows of a task stay too, as their neighbour may be in another task. One that
+    has no equal is dropped when matches are extended."""
+    names = ["doc_id", "place", "suffix"]
+    held, like_previous = [np.zeros(0, np.int64)] * 3, True  # the last row waits for the one after it
+    for batch in batches:
+        if batch.num_rows:
+            columns = [np.concatenate([h, batch[name].to_numpy()]) for h, name in zip(held, names)]
+            like_next = columns[2][1:] == columns[2][:-1]
+            before = np.concatenate([[like_previous], like_next])
+            keep = np.flatnonzero(before[:-1] | like_next)
+            yield _doc_places(columns[0][keep], columns[1][keep])
+            held, like_previous = [c[-1:] for c in columns], before[-1]
+    yield _doc_places(*held[:2])
+
+
+def _doc_places(ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places.astype(np.int32))], ["doc_id", "place"])
+
+
 def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
     """Hashes of all stretches of ``min_words`` words that hold one of a text's ``places``."""
 
@@ -98,12 +120,11 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     same = stored(same.select("doc_id", "n_words", "first_doc_id").distinct(), "equal-texts")
     copies = same.where("doc_id != first_doc_id").select("doc_id")
 
-    each = suffixes.select("doc_id", "content", F.explode(F.arrays_zip("places", "suffixes")).alias("s"))
-    each = each.select("doc_id", "content", F.col("s.places").alias("place"), F.col("s.suffixes").alias("suffix"))
-    where = F.struct("content", "place")
-    equal = each.groupBy("suffix").agg(F.min(where).alias("low"), F.max(where).alias("high")).where("low != high").select("suffix")
-    places = each.join(equal, "suffix").groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
-    places = stored(places.join(copies, "doc_id", "left_anti"), "repeated-suffixes")
+    each = suffixes.join(copies, "doc_id", "left_anti").select("doc_id", F.explode(F.arrays_zip("places", "suffixes")).alias("s"))
+    each = each.select("doc_id", F.col("s.places").alias("place"), F.col("s.suffixes").alias("suffix"))
+    order = ["suffix", "doc_id", "place"]  # all three set the ranges, so a suffix of very many texts spreads over tasks
+    alike = each.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(with_equal_neighbours, "doc_id long, place int")
+    places = stored(alike.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places")), "repeated-suffixes")
 
     # by sort and merge at any size: how many documents share passages grows with the corpus
     around = stored(_stretches(documents.select("doc_id", "text").join(places.hint("merge"), "doc_id"), min_words), "stretches")

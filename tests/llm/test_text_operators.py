@@ -127,6 +127,19 @@ def test_repeated_passages_equal_brute_force(spark):
     assert kept[1] == " ".join(prose(3, 80) + prose(53, 30))
 
 
+def test_sorted_suffixes_with_equal_neighbours():
+    rng = np.random.default_rng(3)
+    suffixes = np.sort(rng.integers(0, 300, 400))
+    rows = pa.RecordBatch.from_arrays([pa.array(np.arange(400)), pa.array(np.arange(400, dtype=np.int32)), pa.array(suffixes)], ["doc_id", "place", "suffix"])
+    values, counts = np.unique(suffixes, return_counts=True)
+    repeated = set(np.flatnonzero(np.isin(suffixes, values[counts > 1])).tolist())
+    for size in (1, 7, 400):
+        batches = [rows.slice(i, size) for i in range(0, 400, size)] + [rows.slice(0, 0)]
+        found = [i for batch in repeated_passages.with_equal_neighbours(iter(batches)) for i in batch["doc_id"].to_pylist()]
+        assert found == sorted(repeated | {0, 399})
+    assert sum(batch.num_rows for batch in repeated_passages.with_equal_neighbours(iter([]))) == 0
+
+
 def test_fingerprints(spark):
     texts = [" ".join(prose(k, 150, 4000)) for k in range(200)] + [None, "", " ".join(prose(3, 150, 4000))]
     texts.append(" ".join(prose(3, 150, 4000)[:110] + prose(999, 40, 4000)))
