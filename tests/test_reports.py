@@ -8,7 +8,8 @@ import gzip
 from pyspark.sql import functions as F
 
 from skuline.jobs.refresh import daily_refresh
-from skuline.plans import quality, staging
+from skuline.plans import quality
+from skuline.sources import csv_feed
 
 
 def rows(report):
@@ -26,9 +27,9 @@ def test_staging_gate_stops_the_run(spark, odd_dir, tmp_path, monkeypatch):
     # a made-up delivery of one product
     day = tmp_path / "in" / "dt=2024-05-01"
     day.mkdir(parents=True)
-    line = ["0", "https://shop.example/p", "Lamp", "", "", "A1", "", "", "Lumen", "9.50", "USD", "InStock", "u1", "2024-05-01 10:00:00"]
+    line = ["0", "https://shop.example/p", "Lamp", "", "", "A1", "", "", "Lumen", "9.50", "USD", "InStock", "u1", "2024-05-01 10:00:00", "dt=2024-05-01/feed.csv.gz"]
     with gzip.open(day / "feed.csv.gz", "wt") as out:
-        out.write(",".join(staging.RAW_COLUMNS) + "\n" + ",".join(line) + "\n")
+        out.write(",".join(csv_feed.FEED_COLUMNS) + "\n" + ",".join(line) + "\n")
     violations = quality.staging_violations()
     monkeypatch.setattr(quality, "staging_violations", lambda: violations | {"accepted_range_price": F.col("price") < 10})
     no_history = spark.read.parquet(f"{odd_dir}/product_history.parquet").limit(0)
