@@ -137,8 +137,8 @@ class PairMerger:
         ids = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
         piece = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        rank = self._ranks(ids, piece, np.arange(len(ids)))
         while len(ids):
-            rank = self._ranks(ids, piece)
             first = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]])
             length = np.diff(np.r_[first, len(ids)])
             best = np.repeat(np.minimum.reduceat(rank, first), length)
@@ -148,21 +148,23 @@ class PairMerger:
             at = np.flatnonzero(rank == best)
             at = at[np.r_[True, piece[at][1:] != piece[at][:-1]]] if len(at) else at
             ids[at] = rank[at]
-            ids, piece = np.delete(ids, at + 1), np.delete(piece, at + 1)
+            ids, piece, rank = (np.delete(x, at + 1) for x in (ids, piece, rank))
+            at = at - np.arange(len(at))  # where the joined tokens are now; only pairs with them are new
+            new = np.concatenate([at, at[at > 0] - 1])
+            rank[new] = self._ranks(ids, piece, new)
         owner = np.concatenate([a for a, _ in done])
         order = np.argsort(owner, kind="stable")
         packed = np.concatenate([b for _, b in done])[order].astype("<u4").tobytes()
         ends = (4 * np.cumsum(np.bincount(owner, minlength=len(pieces)))).tolist()
         return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _ranks(self, ids: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        """For each token the id that it and the next one of its piece join to, else ``size``."""
-        out = np.full(len(ids), self.size, np.int64)
-        pairs = ids[:-1] * self.size + ids[1:]
-        at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
-        known = (self.keys[at] == pairs) & (piece[:-1] == piece[1:])
-        out[:-1][known] = self.joined[at[known]]
-        return out
+    def _ranks(self, ids: np.ndarray, piece: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """For the tokens at some places the id that each and the next one of its piece join to, else ``size``."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        pairs = ids[at] * self.size + ids[after]
+        found = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
+        known = (self.keys[found] == pairs) & (piece[at] == piece[after]) & (after > at)
+        return np.where(known, self.joined[found], self.size)
 
 
 def merge_long(piece: bytes, ranks: dict[bytes, int]) -> bytes:
