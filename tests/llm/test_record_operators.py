@@ -72,3 +72,24 @@ def test_conversations_without_quotations(spark):
     }
     empty = spark.createDataFrame([], "message_id long, text string")
     assert quotations.conversations(empty).where(F.col("depth") >= 0).count() == 0
+
+
+def test_replies_that_quote_parts(spark):
+    # made-up mail for this test
+    messages = [
+        (1, "Hi,\nIs the lamp in stock? I need two of them.\nThe desk is too wide for my room."),
+        (2, "Hi,\nDo you deliver on Sundays?\nMy street is closed on weekdays."),
+        (3, "> I need two of them.\nWe have five."),
+        (4, "> Do you deliver on Sundays?\nNo.\n> My street is closed on weekdays.\nUntil when?\n> The desk is too wide for my room.\nTake the small one."),
+        (5, "> I need two of them.\n> The desk is too\n> wide for my room.\nHow wide is it?"),
+        (6, "> We have five.\nThanks"),
+        (7, "> Until when?\nThanks"),
+        (8, "> > We have five.\n> Thanks\nYou are welcome."),
+        (9, "> > > Do you deliver on Sundays?\n> > This answer was never stored.\n> Nor was this one.\nA late reply"),
+        (10, "> Hi,\n> this long question is not among the messages.\nAn answer to it"),
+        (11, "> > Hi,\n> > Do you deliver on Sundays?\n> > My street is closed on weekdays.\n> No.\nA pity"),
+    ]
+    rows = quotations.conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in rows} == {1: None, 2: None, 3: 1, 4: 2, 5: 1, 6: 3, 7: 4, 8: 6, 9: 2, 10: None, 11: 4}
+    assert {r.message_id: r.conversation_id for r in rows} == {1: 1, 2: 2, 3: 1, 4: 2, 5: 1, 6: 1, 7: 2, 8: 1, 9: 2, 10: 10, 11: 2}
+    assert next(r.body for r in rows if r.message_id == 4) == "No.\nUntil when?\nTake the small one."
