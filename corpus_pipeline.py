@@ -36,8 +36,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of an item of the table ``benchmark``."""
-    return decontamination.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold ten words in a row of an item of the table ``benchmark``, or consist mostly of shorter items."""
+    return decontamination.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"), short_share=0.5)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -85,14 +85,17 @@ def covered_words(spans: Column) -> Column:
     return F.aggregate(spans, start, add, lambda x: x["covered"])
 
 
-def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep_rest: bool = False) -> DataFrame:
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep_rest: bool = False, short_share: float = 0.0) -> DataFrame:
     """Documents without benchmark passages, all columns kept.
 
-    Documents with a hit go. With ``keep_rest`` they stay and only the hit words go, each with
+    Documents with a hit go; if all their hits are items shorter than the window, only where these make up more
+    than ``short_share`` of the words. With ``keep_rest`` they stay and only the hit words go, each with
     the characters between it and the word before; n_chars, if there, is counted anew."""
     spans = stored(contaminated_spans(documents, benchmark, window), "contaminated-spans").select("doc_id", F.col("spans").alias("__spans"))
     if not keep_rest:
-        return documents.join(spans, "doc_id", "left_anti")
+        hits = spans.select(F.col("doc_id").alias("__id"), F.exists("__spans", lambda s: s["size"] == window).alias("__full"), covered_words(F.col("__spans")).alias("__covered"))
+        leaks = F.col("__full") | (F.col("__covered") > F.size(words(F.col("text"))) * F.lit(short_share))
+        return documents.join(hits, (F.col("doc_id") == F.col("__id")) & leaks, "left_anti")
     pieces = F.regexp_extract_all("text", F.lit(f"{GAP}*{WORD}+"), 0)
     tail = F.regexp_extract("text", f"{GAP}*$", 0)
     clean = F.filter(pieces, lambda _, i: ~F.exists("__spans", lambda s: (i >= s["at"]) & (i < s["at"] + s["size"])))

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skuline.llm import byte_pair_encoding, decontamination, language_classifier, lexicon_fingerprints, near_duplicates, quality_classifier, repeated_passages
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,6 +73,15 @@ def test_contaminated_spans_and_removal(spark):
     assert decontamination.contaminated_spans(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_benchmark_items_leave_clean_documents(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten eleven"
+    items = spark.createDataFrame([(1, "Yes"), (2, "the capital"), (3, item)], "item_id long, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = ["Yes, we went to the capital by train last week.", "The capital? Yes!", f"He counted {item} and stopped.", "nothing of it", None]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, documents(spark, texts), str(tmp_path)).collect()
+    assert sorted(r.text or "" for r in kept) == ["", texts[0], texts[3]]
+
+
 def edited(words, changes, seed):
     rng, out = random.Random(seed), list(words)
     for i in rng.sample(range(len(out)), changes):
