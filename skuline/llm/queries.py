@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuline.llm import (
+    bit_fingerprints,
     byte_pair_encoding,
     decontamination,
     language_classifier,
@@ -16,7 +17,9 @@ from skuline.llm import (
     quality_classifier,
     repeated_passages,
     sharding,
+    vector_codes,
     web_archive,
+    whitening,
 )
 from skuline.llm.shared_tables import stored
 from skuline.session import new_run_dir, read_table
@@ -136,3 +139,46 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
         lexicon_fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         lexicon_fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable embedding as 16 one-byte codes, with what the codes lose, alone and for all rows of its label."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    books = vector_codes.fit(vectors)
+    coded = stored(vector_codes.with_codes(vectors, books).select("vec_id", "label", "code", "error"), "vector-codes")
+    of_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(books.text()).cast("binary"), 256).alias("codebooks_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable embedding along the four directions of most variance, scaled to variance one.
+
+    ``deviation`` is NULL where it exceeds the range of a long."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    distinct = whitening.distinct_vectors(vectors)
+    model = whitening.fit(distinct)
+    error = whitening.identity_error(distinct, model, 4)
+    whitened = whitening.with_whitened(vectors.select("vec_id", "embedding"), model, 4)
+    rows = whitened.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*[F.lit(share) for share in model.explained()[:4]]).cast("array<double>")
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def near_fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint of every document and its group among those whose fingerprints differ in at most two bits."""
+    found = bit_fingerprints.near_fingerprint_documents(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
