@@ -18,7 +18,7 @@ WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 PRICE_STRIP_PATTERN = r"[^0-9.]"
 # Scrape times accepted without a format list: yyyy-MM-dd, optional [ T]HH:mm:ss,
 # optional fraction, optional trailing Z.
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?Z?$"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?Z?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -392,10 +392,46 @@ def no_overlaps(
     return forward.unionByName(backward).drop("__copy")
 
 
+def overlap_failures(
+    name: str, df: DataFrame, key: str, valid_from: str = "valid_from", valid_to: str = "valid_to"
+) -> DataFrame:
+    """One (check_name, failures) row: how many rows :func:`no_overlaps` would give, counted without building any.
+
+    Two intervals intersect if each starts before the other ends. For intervals that do not end before they start,
+    at least one of the two always holds, so per key the ordered pairs for which both hold number
+    ``2 * p - n * n``, where ``n`` counts the rows and ``p`` the pairs in which the first starts before the second
+    ends. A running count of starts over the distinct bounds gives ``p``. Rows with identical bounds are taken out
+    at the end. Keys with an interval that ends before it starts are counted by their pairs.
+    """
+    end = F.coalesce(F.col(valid_to), F.lit(OPEN_END_TEXT).cast(df.schema[valid_from].dataType))
+    work_root(df.sparkSession)
+    rows = df.where(F.col(key).isNotNull()).select(F.col(key).alias("k"), F.col(valid_from).alias("vf"), end.alias("ve"))
+    intervals = rows.groupBy("k", "vf", "ve").agg(F.count(F.lit(1)).cast("decimal(19,0)").alias("m")).checkpoint()
+    reversed_keys = intervals.where("ve < vf").select("k").distinct()
+    proper = intervals.join(reversed_keys, "k", "left_anti")
+
+    bound = F.explode(F.array(
+        F.struct(F.col("vf").alias("t"), F.col("m").alias("starts"), F.lit(0).cast("decimal(19,0)").alias("ends")),
+        F.struct(F.col("ve").alias("t"), F.lit(0).cast("decimal(19,0)").alias("starts"), F.col("m").alias("ends")),
+    ))
+    bounds = proper.select("k", bound.alias("b")).groupBy("k", "b.t").agg(F.sum("b.starts").cast("decimal(19,0)").alias("starts"), F.sum("b.ends").cast("decimal(19,0)").alias("ends"))
+    counted = with_running_sum(bounds, ["k"], ["t"], "starts", "started")
+    started_before = (F.col("started") - F.col("starts")).cast("decimal(19,0)")
+    per_key = counted.groupBy("k").agg(F.sum(F.col("ends") * started_before).alias("p"), F.sum("starts").cast("decimal(19,0)").alias("n"))
+    square = F.col("m") * F.col("m")
+    same = proper.agg(F.sum(F.when(F.col("ve") > F.col("vf"), square).otherwise(-square)).alias("same"))
+    pairs = per_key.agg(F.sum(2 * F.col("p") - F.col("n") * F.col("n")).alias("pairs"))
+    total = pairs.join(same).select(F.coalesce(F.col("pairs") - F.col("same"), F.lit(0)).cast("bigint").alias("failures"))
+    if not reversed_keys.isEmpty():
+        odd = df.join(reversed_keys.select(F.col("k").alias(key)), key, "left_semi")
+        total = total.unionByName(count_rows(name, no_overlaps(odd, key, valid_from, valid_to)).select("failures")).agg(F.sum("failures").alias("failures"))
+    return total.select(F.lit(name).alias("check_name"), "failures")
+
+
 # ---------------------------------------------------------------- reports
 
 
-def _threshold(failures: Column, rule: str) -> Column:
+def threshold_met(failures: Column, rule: str) -> Column:
     """A verdict from a threshold rule such as ``'!=0'``, ``'>100'`` or ``'>=10'``."""
     rule = rule.replace(" ", "")
     for op in ("!=", ">=", "<=", "==", ">", "<", "="):
@@ -410,7 +446,7 @@ def verdicts(counts: DataFrame, warn_if: str = "!=0", error_if: str = "!=0") ->
     """Add ``should_warn`` and ``should_error`` to a (check_name, failures) frame."""
     f = F.col("failures")
     return counts.select("check_name", f.cast("bigint").alias("failures"),
-                         _threshold(f, warn_if).alias("should_warn"), _threshold(f, error_if).alias("should_error"))
+                         threshold_met(f, warn_if).alias("should_warn"), threshold_met(f, error_if).alias("should_error"))
 
 
 def count_rows(name: str, violations: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Type-2 history: the window rebuild, the snapshot merge and point-in-time reads.
 
-All functions are generic over the key, time and attribute columns and return DataFrames;
-none of them runs a Spark action.
+All functions are generic over the key, time and attribute columns and return DataFrames. Only
+:func:`backfill_changes` runs Spark jobs itself, to find the keys that it has to rebuild.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from skuline.functions.cleaning import ntz_literal
 from skuline.functions.keys import as_key_text, concat_key, surrogate_key
 from skuline.operators.dedup import first_per_key
 from skuline.operators.sequence import with_neighbors
+from skuline.session import work_root
 
 def _ts_key_text(c: str) -> F.Column:
     return as_key_text(F.col(c), T.TimestampNTZType())
@@ -263,6 +264,20 @@ def replay_batches(
     The per-key ordering runs over at most one row per batch, so a product with millions of
     feed rows still contributes only one row per batch to that window.
     """
+    return replay_with_batches(history, batches, attributes, batch_col, key, time_col, tiebreak).drop("opened_by", "closed_by")
+
+
+def replay_with_batches(
+    history: DataFrame,
+    batches: DataFrame,
+    attributes: Sequence[str],
+    batch_col: str,
+    key: str = "product_nk",
+    time_col: str = "updated_at",
+    tiebreak: str = "row_idx",
+) -> DataFrame:
+    """:func:`replay_batches` with two more columns, ``opened_by`` and ``closed_by``: the batches that
+    opened and closed a version, NULL where the starting history had it open or closed already."""
     used = [key, time_col, tiebreak, batch_col]
     order = [F.col(time_col).desc(), F.col(tiebreak).asc_nulls_last(), *_then_by(batches, used)]
     per_batch = first_per_key(batches.where(F.col(key).isNotNull()), [key, batch_col], order).select(
@@ -285,18 +300,73 @@ def replay_batches(
         F.col(time_col).alias("valid_from"),
         F.lead(time_col).over(Window.partitionBy(key).orderBy(time_col)).alias("valid_to"),
         surrogate_key(F.col(key), as_key_text(F.col(time_col), T.TimestampNTZType())).alias("scd_id"),
+        F.col(batch_col).alias("opened_by"),
+        F.lead(batch_col).over(Window.partitionBy(key).orderBy(time_col)).alias("closed_by"),
     )
     # the first accepted time after an open version's own time closes it; that depends only on
     # (key, time), so it is found once per distinct pair and joined back
-    acc_t = accepted.select(F.col(key).alias("__ak"), F.col(time_col).alias("__at"))
+    acc_t = accepted.select(F.col(key).alias("__ak"), F.col(time_col).alias("__at"), F.col(batch_col).alias("__ab"))
     pairs = open_rows.select(F.col(key).alias("__ok"), F.col(time_col).alias("__ot")).distinct()
     close_at = (
         pairs.join(acc_t, (F.col("__ok") == F.col("__ak")) & (F.col("__at") > F.col("__ot")))
         .groupBy("__ok", "__ot")
-        .agg(F.min("__at").alias("__close"))
+        .agg(F.min(F.struct("__at", "__ab")).alias("__close"))
     )
     cols = history.columns
+    no_batch = F.lit(None).cast(batches.schema[batch_col].dataType)
     closed_open = open_rows.join(
         close_at, (open_rows[key] == close_at["__ok"]) & (open_rows[time_col] == close_at["__ot"]), "left"
-    ).select(*[F.coalesce(F.col("valid_to"), F.col("__close")).alias(c) if c == "valid_to" else open_rows[c] for c in cols])
-    return history.where(F.col("valid_to").isNotNull()).unionByName(closed_open).unionByName(versions.select(*cols))
+    ).select(
+        *[F.coalesce(F.col("valid_to"), F.col("__close.__at")).alias(c) if c == "valid_to" else open_rows[c] for c in cols],
+        no_batch.alias("opened_by"),
+        F.col("__close.__ab").alias("closed_by"),
+    )
+    closed_before = history.where(F.col("valid_to").isNotNull()).select(*cols, no_batch.alias("opened_by"), no_batch.alias("closed_by"))
+    return closed_before.unionByName(closed_open).unionByName(versions.select(*cols, "opened_by", "closed_by"))
+
+
+def keys_to_rebuild(history: DataFrame, new_times: DataFrame, key: str = "product_nk") -> DataFrame:
+    """Keys that have a row in ``new_times``, or whose versions in ``history`` repeat or do not each end where the next begins.
+
+    Only the key and the two bounds of the history's versions are shuffled."""
+    starts = history.groupBy(key, "valid_from").agg(F.count(F.lit(1)).alias("n"), F.min("valid_to").alias("valid_to"))
+    ordered = with_neighbors(starts, [key], ["valid_from"], ["valid_from"], prev_prefix=None, next_prefix="next_")
+    broken = ordered.where((F.col("n") > 1) | ~F.col("valid_to").eqNullSafe(F.col("next_valid_from")))
+    return new_times.select(key).unionByName(broken.select(key)).distinct()
+
+
+def backfill_changes(
+    history: DataFrame,
+    changes: DataFrame,
+    attributes: Sequence[str],
+    key: str = "product_nk",
+    time_col: str = "updated_at",
+    tiebreak: str = "row_idx",
+) -> DataFrame:
+    """The history with changes inserted at their own time, however late they were delivered.
+
+    A merge ignores a change older than a key's open version; here it becomes a version between its
+    neighbours. Each (key, change time) of either side gives one version that lasts until the key's next
+    one. Where both sides have a time, the history's row counts; of several changes at one time, that with
+    the lowest ``tiebreak``. Changes without a key are ignored. Output: key, attributes, ``valid_from``,
+    ``valid_to``, ``is_current`` and ``origin`` ('history' or 'feed').
+
+    Only keys with a new time, and keys whose versions overlap, repeat or leave gaps, are built anew; all other rows
+    pass through as they are.
+    """
+    known = history.select(key, "valid_from").distinct()
+    timed = changes.where(F.col(key).isNotNull()).withColumn("valid_from", F.col(time_col))
+    new_times = timed.select(key, "valid_from").distinct().join(known, [key, "valid_from"], "left_anti")
+    work_root(history.sparkSession)
+    new_times = new_times.checkpoint()
+    rebuilt_keys = keys_to_rebuild(history, new_times, key).checkpoint()
+
+    columns = [key, *attributes, "valid_from"]
+    kept = history.join(rebuilt_keys, key, "left_anti").select(*columns, "valid_to", F.lit("history").alias("origin"))
+    old = history.join(rebuilt_keys, key, "left_semi").select(*columns)
+    old = first_per_key(old, [key, "valid_from"], [F.col(a).asc_nulls_last() for a in attributes])
+    new = versions_per_time(timed.join(new_times, [key, "valid_from"], "left_semi"), key, "valid_from", tiebreak)
+    versions = old.withColumn("origin", F.lit("history")).unionByName(new.select(*columns, F.lit("feed").alias("origin")))
+    bounded = with_neighbors(versions, [key], ["valid_from"], ["valid_from"], prev_prefix=None, next_prefix="next_")
+    rebuilt = bounded.select(*columns, F.col("next_valid_from").alias("valid_to"), "origin")
+    return kept.unionByName(rebuilt).select(*columns, "valid_to", F.col("valid_to").isNull().alias("is_current"), "origin")

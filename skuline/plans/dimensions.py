@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skuline.operators.history import as_of, scd2_from_snapshot, scd2_window, snapshot_changes, snapshot_merge
+from skuline.operators.history import as_of, backfill_changes, scd2_from_snapshot, scd2_window, snapshot_changes, snapshot_merge
 from skuline.plans.staging import ATTRIBUTES, DEFAULT_RUN_TS, STAGED_PRODUCTS_SQL, staged_feed
 from skuline.session import read_table
 from skuline.sources.tables import publish_table
@@ -57,6 +57,16 @@ def snapshot_merge_batch(spark: SparkSession, source_dir: str, run_ts: dt.dateti
     return publish_table(merged_history(spark, source_dir, run_ts), "snapshots", "product_snapshot")
 
 
+def late_change_backfill(spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The kept history with every change of the feed at its own time, also those that came too late for the daily merge.
+
+    Published as ``snapshots.product_history_backfilled``; the kept history is only read.
+    """
+    history = read_table(spark, source_dir, "product_history")
+    corrected = backfill_changes(history, staged_feed(spark, source_dir, run_ts), ATTRIBUTES)
+    return publish_table(corrected, "snapshots", "product_history_backfilled")
+
+
 def product_as_of(spark: SparkSession, source_dir: str, t: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The history version of every product valid at business time ``t`` (repeats collapse)."""
     history = read_table(spark, source_dir, "product_history").select(*HISTORY_COLUMNS)
@@ -159,3 +169,17 @@ SELECT 'insert', b.product_nk, {", ".join("b." + a for a in ATTRIBUTES)}, b.upda
        CAST(NULL AS TIMESTAMP), md5(b.product_nk || '-' || strftime(b.updated_at, '%Y-%m-%d %H:%M:%S.%f'))
 FROM b LEFT JOIN flags f ON b.product_nk = f.product_nk
 WHERE f.product_nk IS NULL OR f.any_closed"""
+
+# Every change time of the history and the feed as a version that lasts until the key's next one.
+LATE_CHANGE_BACKFILL_SQL = f"""
+WITH staged AS ({STAGED_PRODUCTS_SQL}),
+changes AS (
+  SELECT product_nk, {_ATTR_SQL}, valid_from, 'history' AS origin, NULL AS row_idx FROM product_history
+  UNION ALL
+  SELECT product_nk, {_ATTR_SQL}, updated_at, 'feed', row_idx FROM staged WHERE product_nk IS NOT NULL),
+versions AS (
+  SELECT * FROM changes
+  QUALIFY row_number() OVER (PARTITION BY product_nk, valid_from ORDER BY origin DESC, row_idx ASC NULLS LAST,
+    {", ".join(a + " ASC NULLS LAST" for a in ATTRIBUTES)}) = 1)
+SELECT product_nk, {_ATTR_SQL}, valid_from, lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current, origin
+FROM versions WINDOW w AS (PARTITION BY product_nk ORDER BY valid_from)"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +15,7 @@ from skuline.operators import checks, reshape
 from skuline.operators.history import latest_per_key
 from skuline.operators.sequence import with_neighbors
 from skuline.plans.staging import STAGED_COLUMNS, STAGED_PRODUCTS_SQL, stage_products, staged_feed
-from skuline.session import read_table
+from skuline.session import new_run_dir, read_table
 
 # The feed's period: first day included, last day excluded.
 FEED_PERIOD_START = dt.date(2024, 3, 1)
@@ -25,6 +26,9 @@ DELIVERY_DAY_PATTERN = r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 RAW_EXCEPT = ["DESCRIPTION", "Images", "feed_file"]
 RAW_PREFIX = "raw_"
 TOP_BRANDS = 20
+BRAND_WINDOW_DAYS = 30
+# Brand spellings that a day's summary tracks.
+BRANDS_TRACKED = 2000
 # Missing row numbers are listed in blocks of so many.
 GAP_BLOCK = 10_000
 
@@ -150,6 +154,42 @@ def top_brand_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return top.select(F.row_number().over(rank).cast("int").alias("rank_no"), "brand", "row_count")
 
 
+def store_brand_summaries(spark: SparkSession, feed: DataFrame, path: str) -> DataFrame:
+    """One summary of brand frequencies per delivery day under ``path``: (delivery_date, priced_rows, brands).
+
+    ``brands`` is a frequent-items sketch over the priced rows of the day. Days that have a summary are not read again
+    into a new one; the days' lines are filtered before they are staged."""
+    try:
+        known = spark.read.parquet(path).select("delivery_date").distinct()
+    except AnalysisException:
+        known = spark.createDataFrame([], "delivery_date date")
+    dated = feed.withColumn("delivery_date", delivery_date("feed_file")).where(F.col("delivery_date").isNotNull())
+    new = stage_products(dated.join(known, "delivery_date", "left_anti"), keep=("delivery_date",))
+    priced = new.where(F.col("price").isNotNull() & F.col("brand").isNotNull())
+    sketch = F.expr(f"approx_top_k_accumulate(brand, {BRANDS_TRACKED})")
+    summaries = priced.groupBy("delivery_date").agg(F.count(F.lit(1)).alias("priced_rows"), sketch.alias("brands"))
+    summaries.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def rolling_top_brands(spark: SparkSession, source_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """For every delivery day the 20 most frequent brand spellings among priced rows of the 30 days up to it.
+
+    Each day is summarised once and every window is merged from the stored summaries, so with a kept
+    ``summaries_path`` a new day costs its own lines and 30 small summaries. Counts are exact while a window has no
+    more spellings than a summary tracks; beyond that they are off by less than 0.5 percent of its rows."""
+    feed = read_table(spark, source_dir, "product_feed")
+    summaries = store_brand_summaries(spark, feed, summaries_path or new_run_dir(spark, "brand-summaries"))
+    last_days = F.explode(F.sequence("delivery_date", F.date_add("delivery_date", BRAND_WINDOW_DAYS - 1))).alias("last_day")
+    days = summaries.select(F.col("delivery_date").alias("last_day"))
+    windows = summaries.select(last_days, "brands").join(days, "last_day", "left_semi").groupBy("last_day")
+    merged = windows.agg(F.expr(f"approx_top_k_combine(brands, {BRANDS_TRACKED})").alias("brands"))
+    counted = merged.select("last_day", F.expr(f"inline(approx_top_k_estimate(brands, {BRANDS_TRACKED}))").alias("brand", "row_count"))
+    rank = F.row_number().over(Window.partitionBy("last_day").orderBy(F.desc("row_count"), "brand"))
+    ranked = counted.withColumn("rank_no", rank).where(F.col("rank_no") <= TOP_BRANDS)
+    return ranked.select(F.col("last_day").alias("delivery_date"), "rank_no", "brand", "row_count")
+
+
 def feed_counts_by_day_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, distinct products and price total per scrape day and staged currency."""
     staged = staged_feed(spark, source_dir)
@@ -260,7 +300,7 @@ SELECT feed_file, count(*) AS line_count,
   count_if(raw_price IS NOT NULL AND raw_price <> '' AND price IS NULL) AS bad_price,
   count_if(raw_scraped IS NOT NULL AND trim(raw_scraped, ' ') <> '' AND NOT coalesce(
       regexp_full_match(trim(raw_scraped, ' '),
-                        '{ISO_TIME_PATTERN[1:-1]}')
+                        '{ISO_TIME_PATTERN[1:-2]}')
       AND TRY_CAST(replace(regexp_replace(trim(raw_scraped, ' '), 'Z$', ''), 'T', ' ') AS TIMESTAMP) IS NOT NULL,
       false)) AS bad_time
 FROM staged GROUP BY feed_file"""
@@ -377,3 +417,15 @@ FILE_ARRIVAL_DELAY_SQL = """
 SELECT file_path, min(feed_date) AS feed_date, min(received_at) AS first_received_at, count(*) AS upload_count,
        date_diff('microsecond', CAST(min(feed_date) AS TIMESTAMP), min(received_at)) / 3.6e9 AS delay_hours
 FROM feed_files WHERE file_path LIKE '%.csv.gz' GROUP BY file_path"""
+
+# Most frequent brands of the 30 days up to each delivery day, counted exactly.
+ROLLING_TOP_BRANDS_SQL = f"""
+WITH priced AS (
+  SELECT TRY_CAST(regexp_extract(feed_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS d, s.brand, s.price
+  FROM ({STAGED_PRODUCTS_SQL.replace("FROM product_feed", ", feed_file FROM product_feed")}) s),
+daily AS (SELECT d, brand, count(*) AS n FROM priced WHERE d IS NOT NULL AND brand IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2),
+windows AS (
+  SELECT l.d AS delivery_date, e.brand, sum(e.n) AS row_count
+  FROM (SELECT DISTINCT d FROM daily) l JOIN daily e ON e.d BETWEEN l.d - 29 AND l.d GROUP BY 1, 2)
+SELECT delivery_date, row_number() OVER w AS rank_no, brand, row_count
+FROM windows WINDOW w AS (PARTITION BY delivery_date ORDER BY row_count DESC, brand) QUALIFY rank_no <= 20"""

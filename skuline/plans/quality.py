@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from skuline.functions.cleaning import ntz_literal
 from skuline.jobs.replay import HISTORY_REPLAY_BY_DAY_SQL, replayed_history
 from skuline.operators import checks
+from skuline.operators.declared_checks import Check, run_checks, store_violations
 from skuline.operators.history import scd2_from_snapshot
 from skuline.plans.dimensions import (
     PRODUCT_SCD2_WINDOW_SQL,
@@ -18,7 +20,7 @@ from skuline.plans.dimensions import (
     window_dimension,
 )
 from skuline.plans.staging import ATTRIBUTES, DEFAULT_RUN_TS, STAGED_PRODUCTS_SQL, staged_feed
-from skuline.session import read_table, work_root
+from skuline.session import new_run_dir, read_table, work_root
 
 # Availability values a staged product may carry.
 ALLOWED_AVAILABILITY = ["instock", "outofstock", "limitedavailability", "preorder", "backorder", "discontinued"]
@@ -193,7 +195,7 @@ def dimension_checks(window_dim: DataFrame, snapshot_dim: DataFrame) -> list[Dat
         ),
         checks.count_rows("s_unique_product_nk_valid_from", checks.unique_combination(snapshot_dim, ["product_nk", "valid_from"])),
         checks.count_rows("s_single_current_per_key", checks.single_current_per_key(snapshot_dim, "product_nk")),
-        checks.count_rows("s_no_overlaps", checks.no_overlaps(snapshot_dim, "product_nk")),
+        checks.overlap_failures("s_no_overlaps", snapshot_dim, "product_nk"),
     ]
 
 
@@ -248,6 +250,30 @@ def scd2_method_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     ])
 
 
+# The catalog's declared checks; tables are those of ``declared_tables``.
+CATALOG_CHECKS = (
+    Check("usd_price", "staged_feed", where="currency = 'USD'", violates="price IS NULL", error_if=">1000"),
+    Check("shelf_count", "store_stock", where="stock_status = 'in_stock'", violates="on_hand IS NULL OR on_hand < 0", distinct="store_id", error_if=">100"),
+    Check("open_promotion", "promotions", where="ends_at IS NULL", violates="discount_pct IS NULL OR discount_pct <= 0 OR discount_pct >= 100", error_if=">50"),
+    Check("open_version", "product_history", where="valid_to IS NULL", repeats_of="product_nk", error_if=">500"),
+    Check("open_store", "stores", where="closed_on IS NULL", violates="latitude IS NULL OR longitude IS NULL"),
+    Check("listed_files", "feed_files", where="compression = 'gzip'", warn_if="<100", error_if="<1"),
+)
+
+
+def declared_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The tables that declared checks can name."""
+    names = ["product_feed", "product_history", "store_stock", "promotions", "stores", "brands", "feed_files"]
+    return {"staged_feed": staged_feed(spark, source_dir)} | {name: read_table(spark, source_dir, name) for name in names}
+
+
+def declared_check_run(spark: SparkSession, source_dir: str, declared: Sequence[Check] = CATALOG_CHECKS) -> DataFrame:
+    """Run declared checks over the catalog's tables, keep their violating rows in the work folder and report the failures."""
+    tables = declared_tables(spark, source_dir)
+    store_violations(tables, declared, new_run_dir(spark, "check-violations"))
+    return run_checks(tables, declared)
+
+
 FEED_CHECKS = {
     "missing_key_rows": missing_key_rows,
     "unexpected_availability_values": unexpected_availability_values,
@@ -438,6 +464,10 @@ _S_DIM = """(SELECT DISTINCT product_nk, url, title, images, description, produc
 DIMENSION_CHECK_REPORT_SQL = f"""
 WITH w AS ({PRODUCT_SCD2_WINDOW_SQL}), s AS {_S_DIM},
 o AS (SELECT product_nk AS k, valid_from AS vf, coalesce(valid_to, TIMESTAMP '9999-12-31 00:00:00') AS ve FROM s WHERE product_nk IS NOT NULL),
+-- per key: its rows, and the pairs in which the first row starts before the second ends
+starts AS (SELECT k, any_value(n) AS n, sum((SELECT count(*) FROM o b WHERE b.k = a.k AND b.vf < a.ve)) AS p
+           FROM (SELECT *, count(*) OVER (PARTITION BY k) AS n FROM o) a GROUP BY k),
+bounds AS (SELECT count(*) AS m FROM o GROUP BY k, vf, ve),
 c AS (
   SELECT 'w_not_null_product_nk' AS check_name, (SELECT count(*) FROM w WHERE product_nk IS NULL) AS failures
   UNION ALL SELECT 'w_not_null_dim_product_sk', (SELECT count(*) FROM w WHERE dim_product_sk IS NULL)
@@ -446,7 +476,7 @@ c AS (
   UNION ALL SELECT 's_not_null_is_current', (SELECT count(*) FROM s WHERE is_current IS NULL)
   UNION ALL SELECT 's_unique_product_nk_valid_from', (SELECT count(*) FROM (SELECT product_nk, valid_from FROM s GROUP BY 1, 2 HAVING count(*) > 1))
   UNION ALL SELECT 's_single_current_per_key', (SELECT count(*) FROM (SELECT product_nk FROM s GROUP BY 1 HAVING sum(CASE WHEN is_current THEN 1 ELSE 0 END) <> 1))
-  UNION ALL SELECT 's_no_overlaps', (SELECT count(*) FROM o a JOIN o b ON a.k = b.k AND a.vf < b.ve AND a.ve > b.vf AND NOT (a.vf = b.vf AND a.ve = b.ve))
+  UNION ALL SELECT 's_no_overlaps', (SELECT coalesce(sum(2 * p - n * n), 0) FROM starts) - (SELECT coalesce(sum(m * m), 0) FROM bounds)
 )
 SELECT check_name, failures, failures <> 0 AS should_warn, failures <> 0 AS should_error FROM c"""
 
@@ -477,3 +507,18 @@ c AS (
     + (SELECT count(*) FROM (SELECT * FROM nb EXCEPT SELECT * FROM na))
   UNION ALL SELECT 'equality', 2 * greatest((SELECT n FROM only_a), (SELECT n FROM only_b)))
 SELECT check_name, failures, failures <> 0 AS should_warn, failures <> 0 AS should_error FROM c"""
+
+# Failures of the catalog's declared checks.
+DECLARED_CHECK_RUN_SQL = f"""{_STAGED},
+c(check_name, failures, warn, error) AS (
+  SELECT 'usd_price', count(*), count(*) > 0, count(*) > 1000 FROM staged WHERE currency = 'USD' AND price IS NULL
+  UNION ALL SELECT 'shelf_count', count(DISTINCT store_id), count(DISTINCT store_id) > 0, count(DISTINCT store_id) > 100
+    FROM store_stock WHERE stock_status = 'in_stock' AND (on_hand IS NULL OR on_hand < 0)
+  UNION ALL SELECT 'open_promotion', count(*), count(*) > 0, count(*) > 50
+    FROM promotions WHERE ends_at IS NULL AND (discount_pct IS NULL OR discount_pct <= 0 OR discount_pct >= 100)
+  UNION ALL SELECT 'open_version', coalesce(sum(n - 1), 0), coalesce(sum(n - 1), 0) > 0, coalesce(sum(n - 1), 0) > 500
+    FROM (SELECT count(*) AS n FROM product_history WHERE valid_to IS NULL AND product_nk IS NOT NULL GROUP BY product_nk)
+  UNION ALL SELECT 'open_store', count(*), count(*) > 0, count(*) > 0
+    FROM stores WHERE closed_on IS NULL AND (latitude IS NULL OR longitude IS NULL)
+  UNION ALL SELECT 'listed_files', count(*), count(*) < 100, count(*) < 1 FROM feed_files WHERE compression = 'gzip')
+SELECT check_name, CAST(failures AS BIGINT) AS failures, warn AS should_warn, error AS should_error FROM c"""

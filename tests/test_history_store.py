@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from skuline.functions.cleaning import whole_number
-from skuline.jobs.replay import history_replay_by_day
+from skuline.functions.cleaning import parse_feed_time, whole_number
+from skuline.jobs.replay import HistoryStore, file_contents, history_replay_by_day
 from skuline.plans.analytics import feed_file_reconciliation
+from skuline.plans.dimensions import HISTORY_COLUMNS
 from skuline.streaming.feed_stream import stream_snapshot_merge, summed_file_counts
+from tests.compare import rows_of
 
 
 @pytest.fixture
@@ -76,9 +79,48 @@ def test_number_with_a_final_line_break_is_no_number(spark):
     assert [r[0] for r in df.select(whole_number(F.col("x"))).collect()] == [12, None, -3]
 
 
+def test_time_with_a_final_line_break_is_no_time(spark):
+    df = spark.createDataFrame([("2024-06-01 08:00:00",), ("2024-06-01 08:00:00\n",), ("2024-06-01Z\n",)], "x string")
+    assert [r[0] for r in df.select(parse_feed_time("x")).collect()] == [dt.datetime(2024, 6, 1, 8), None, None]
+
+
 def test_reconciliation_names_the_missing_side(spark, source):
     folder = source(FIRST, NEXT_DAY)
     listed = [(FIRST[2], "2024-06-02"), ("in/dt=2024-06-05/1.csv.gz", "2024-06-05"), ("in/x.tmp", "2024-06-05")]
     spark.createDataFrame(listed, "file_path string, feed_date string").write.parquet(f"{folder}/feed_files.parquet")
     found = {r.file_path: r.missing_from for r in feed_file_reconciliation(spark, folder).collect()}
     assert found == {FIRST[2]: None, NEXT_DAY[2]: "listing", "in/dt=2024-06-05/1.csv.gz": "delivery", "in/x.tmp": None}
+
+
+def test_replay_takes_in_changed_files(spark, source, tmp_path):
+    """A known file that gains a line, and one whose only line is corrected, are both taken in again."""
+    store = str(tmp_path / "store")
+    assert keys(history_replay_by_day(spark, source(FIRST, NEXT_DAY), store)) == ["a", "e"]
+    added = ("b", "2024-06-02 09:30:00", FIRST[2])
+    corrected = ("e", "2024-06-04 10:00:00", NEXT_DAY[2])
+    changed = history_replay_by_day(spark, source(FIRST, added, corrected), store)
+    assert keys(changed) == ["a", "b", "e", "e"]
+    before = len(spark.read.parquet(f"{store}/_commits").collect())
+    assert keys(history_replay_by_day(spark, source(added, FIRST, corrected), store)) == ["a", "b", "e", "e"]
+    assert len(spark.read.parquet(f"{store}/_commits").collect()) == before
+
+
+def test_file_contents_tell_moved_values_apart(spark):
+    rows = [("f", "x", None), ("g", None, "x"), ("h", "x", None), ("h", "x", None), ("i", "", "x")]
+    found = {r.feed_file: (r.line_count, r.content) for r in file_contents(spark.createDataFrame(rows, "feed_file string, a string, b string")).collect()}
+    assert len(set(found.values())) == 4 and found["h"] == (2, 2 * found["f"][1])
+
+
+def test_history_can_be_read_as_it_was_stored(spark, source, tmp_path):
+    path = str(tmp_path / "store")
+    history_replay_by_day(spark, source(FIRST, NEXT_DAY), path)
+    later = ("a", "2024-06-05 08:00:00", "in/dt=2024-06-05/1.csv.gz")
+    history_replay_by_day(spark, source(FIRST, NEXT_DAY, later), path)
+    store = HistoryStore(spark, path, HISTORY_COLUMNS)
+    start, first, second, third = (c.committed_at for c in store.commits())
+    assert keys(store.history(start)) == []
+    assert keys(store.history(first)) == ["a"]
+    assert keys(store.history(second)) == ["a", "e"] and store.history(second).where("valid_to is not null").count() == 0
+    assert rows_of(store.history(third)) == rows_of(store.history()) and keys(store.history()) == ["a", "a", "e"]
+    with pytest.raises(ValueError):
+        store.history(start - dt.timedelta(seconds=1))
