@@ -3,6 +3,7 @@
 Terms that very many or very few documents use say little about what a text is a copy of. The
 lexicon keeps those in a band of inverse document frequency. It is divided at random into
 subsets; the fingerprint has, for each subset, a hash of the document's distinct terms in it. An edit changes the subsets of the terms it touches and leaves the others.
+A document without a term in the band is told apart by all its terms.
 """
 
 from __future__ import annotations
@@ -11,18 +12,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skuline.llm.decontamination import words
+from skuline.llm.id_sections import with_section
 
 #: Terms in fewer or more than these shares of all documents are left out.
 RAREST, COMMONEST = 0.0005, 0.1
 #: Subsets at each of these thinnings (one term in 1, 8 and 64): long texts fill the thin ones well, short texts the full ones.
 SUBSETS, THINNINGS = 32, (0, 3, 6)
 _DIGITS = 4
+#: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
 _EMPTY = "0" * _DIGITS
 
 
 def terms(text: Column) -> Column:
-    """Hashes of the distinct words of a text."""
-    return F.transform(F.array_distinct(words(text)), lambda word: F.xxhash64(word))
+    """Hashes of the distinct words of a text. In scripts without spaces each two neighbouring letters count as
+    a word too; a text without words, such as "?!", is one term."""
+    pairs = F.when(text.rlike(_UNSPACED), F.regexp_extract_all(text, F.lit(f"(?=({_UNSPACED}{{2}}))"), F.lit(1)))
+    found = F.array_distinct(F.concat(words(text), F.coalesce(pairs, F.array().cast("array<string>"))))
+    return F.transform(F.when((F.size(found) == 0) & (text != ""), F.array(text)).otherwise(found), lambda word: F.xxhash64(word))
 
 
 def lexicon(documents: DataFrame) -> DataFrame:
@@ -37,24 +44,27 @@ def lexicon(documents: DataFrame) -> DataFrame:
 
 def fingerprints(texts: DataFrame, known: DataFrame, keys: list[str], text: str) -> DataFrame:
     """``keys`` and the ``fingerprint`` of each text: four hexadecimal digits for each subset, zeros for
-    an empty one. Equal texts have equal fingerprints; NULL is like an empty text, all zeros.
+    an empty one. Equal texts have equal fingerprints; NULL is like an empty text, all zeros. A text
+    without a ``known`` term has the hashes of all its terms instead, at the first thinning only.
 
     A subset's hash combines the hashes of its distinct terms by exclusive or. That is the same for every order
     of the terms, as if they had been sorted first, and adds up term by term without keeping lists."""
     each = texts.select(*keys, F.explode_outer(terms(F.col(text))).alias("term"))
     kept = each.join(F.broadcast(known.withColumn("known", F.lit(True))), "term", "left")
-    kept = kept.withColumn("term", F.when(F.col("known"), F.col("term")))
     subset = F.shiftrightunsigned("term", 59)  # four subsets share a 64-bit number, 16 bits each
     part = F.shiftrightunsigned("term", 16).bitwiseAND(F.lit(0xFFFF))
     shifted = F.when(subset % 4 == 0, F.shiftleft(part, 48)).when(subset % 4 == 1, F.shiftleft(part, 32)).when(subset % 4 == 2, F.shiftleft(part, 16)).otherwise(part)
-    kept = kept.select(*keys, "term", F.shiftrightunsigned("term", 61).alias("group"), shifted.alias("part"))
-    numbers = {}
+    kept = kept.select(*keys, "term", "known", F.shiftrightunsigned("term", 61).alias("group"), shifted.alias("part"))
+    groups = range(SUBSETS // 4)
+    numbers = {f"all_{group}": F.bit_xor(F.when(F.col("group") == group, F.col("part"))) for group in groups}
     for thinning in THINNINGS:
-        thin = F.col("term").bitwiseAND(F.lit((1 << thinning) - 1)) == 0
-        for group in range(SUBSETS // 4):
+        thin = F.col("known") & (F.col("term").bitwiseAND(F.lit((1 << thinning) - 1)) == 0)
+        for group in groups:
             numbers[f"n{thinning}_{group}"] = F.bit_xor(F.when(thin & (F.col("group") == group), F.col("part")))
-    found = kept.groupBy(*keys).agg(*[number.alias(name) for name, number in numbers.items()])
-    digits = [F.lpad(F.hex(F.coalesce(F.col(name), F.lit(0))), 16, "0") for name in numbers]
+    found = kept.groupBy(*keys).agg(F.max("known").alias("any_known"), *[number.alias(name) for name, number in numbers.items()])
+    full = [F.when(F.col("any_known"), F.col(f"n{THINNINGS[0]}_{group}")).otherwise(F.col(f"all_{group}")) for group in groups]
+    thinner = [F.col(f"n{thinning}_{group}") for thinning in THINNINGS[1:] for group in groups]
+    digits = [F.lpad(F.hex(F.coalesce(number, F.lit(0))), 16, "0") for number in [*full, *thinner]]
     return found.select(*keys, F.concat(*digits).alias("fingerprint"))
 
 
@@ -75,14 +85,13 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text``, ``next_id`` and ``next_text``: the document after each one in descending order of
     doc_id, the first after the last. NULL texts become empty ones.
 
-    Documents are dealt into ranges of ids. Only the last one of a range needs a text from
+    Documents are dealt into ranges of ids with about 2000 documents each. Only the last one of a range needs a text from
     another range, that of the next range's first document."""
-    low, high, n = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
+    high = documents.agg(F.max("doc_id")).first()[0]
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    if not n:
+    if high is None:
         return rows.select("doc_id", "text", F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"), F.lit(0).alias("section"))
-    width = max(1, (high - low + 1) * 2000 // n)
-    rows = rows.withColumn("section", F.floor((F.col("doc_id") - low) / width))
+    rows = with_section(rows, "doc_id", 2000)
     tops = rows.groupBy("section").agg(F.max("doc_id").alias("head_id"), F.max_by("text", "doc_id").alias("head"))
     below = F.lead("head_id").over(Window.orderBy(F.desc("section")))  # one narrow row for about 2000 documents
     links = tops.select("section", F.coalesce(below, F.lit(high)).alias("head_id"))

@@ -111,7 +111,9 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     captures = stored(web_archive.assemble_captures(records), "captures").select("metadata.page_id", "response")
     referred = captures.select(F.col("response.record_id").alias("record_id"), F.col("page_id").alias("refers_to"))
     rows = captures.select("page_id", "response.payload_bytes", "response.payload_digest", "response.record_type", F.col("response.refers_to").alias("record_id"))
-    return rows.join(referred, "record_id", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    revisits = rows.where("record_id is not null").join(referred, "record_id", "left").drop("record_id")
+    responses = rows.where("record_id is null").withColumn("refers_to", F.lit(None).cast("long")).drop("record_id")
+    return revisits.unionByName(responses).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:

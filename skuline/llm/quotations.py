@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skuline.llm.id_sections import with_section
 from skuline.llm.shared_tables import checkpointed, stored
 
 MARKS = r"^(?:[ \t]{0,3}>)+"
-#: The line that mail programs put before a quotation.
+#: The line that mail programs put before a quotation. Anywhere else such a line is text.
 ATTRIBUTION = r"(?i)^on .{1,300} wrote:\s*$"
 SENTENCE_END = r"(?<=[.!?…]) |(?<=[。！？])"
 _ROWS_PER_SECTION = 20_000
@@ -22,14 +23,22 @@ _LONGEST = 4095
 
 
 def quoted_lines(text: Column) -> Column:
-    """An array of the lines of a text: ``level`` (marks before it) and ``line`` without them."""
+    """An array of the lines of a text: ``level`` (marks before it), ``line`` without them, and ``leads``, whether it
+    only says who wrote the quotation that begins on the next line or after an empty one."""
     lines = F.split(F.coalesce(text, F.lit("")), r"\r?\n")
     marks = F.transform(lines, lambda x: F.struct(F.regexp_extract(x, MARKS, 0).alias("marks"), x.alias("line")))
-    return F.transform(marks, lambda x: F.struct(F.length(F.regexp_replace(x["marks"], "[^>]", "")).alias("level"), F.regexp_replace(x["line"], MARKS + " ?", "").alias("line")))
+    plain = F.transform(marks, lambda x: F.struct(F.length(F.regexp_replace(x["marks"], "[^>]", "")).alias("level"), F.regexp_replace(x["line"], MARKS + " ?", "").alias("line")))
+
+    def leads(x: Column, i: Column) -> Column:
+        after, further = F.get(plain, i + 1), F.get(plain, i + 2)
+        deeper = (after["level"] > x["level"]) | ((F.trim(after["line"]) == "") & (further["level"] > x["level"]))
+        return F.coalesce(x["line"].rlike(ATTRIBUTION) & deeper, F.lit(False))
+
+    return F.transform(plain, lambda x, i: F.struct(x["level"].alias("level"), x["line"].alias("line"), leads(x, i).alias("leads")))
 
 
 def _passage(lines: Column, level: int) -> Column:
-    own = F.filter(lines, lambda x: (x["level"] == level) & ~x["line"].rlike(ATTRIBUTION))
+    own = F.filter(lines, lambda x: (x["level"] == level) & ~x["leads"])
     return F.trim(F.array_join(F.transform(own, lambda x: x["line"]), "\n"), F.lit(" \t\r\n"))
 
 
@@ -37,7 +46,7 @@ def _pieces(lines: Column, level: Column) -> Column:
     """Prints of what stands at one level: all of it, its lines, and its sentences, which may run over line ends.
 
     A print is a hash of the words in lower case with single spaces; its last bits hold their length."""
-    there = F.transform(lines, lambda x: F.when((x["level"] == level) & ~x["line"].rlike(ATTRIBUTION), x["line"]).otherwise(""))
+    there = F.transform(lines, lambda x: F.when((x["level"] == level) & ~x["leads"], x["line"]).otherwise(""))
     # anything else between two lines leaves an empty one, which ends a paragraph as well
     blocks = F.split(F.array_join(there, "\n"), r"\n\s*\n")
     sentences = F.flatten(F.transform(blocks, lambda x: F.split(F.regexp_replace(x, r"\s+", " "), SENTENCE_END)))
@@ -46,9 +55,16 @@ def _pieces(lines: Column, level: Column) -> Column:
     return F.transform(F.array_remove(normal, ""), lambda x: F.xxhash64(x).bitwiseAND(F.lit(~_LONGEST)).bitwiseOR(F.least(F.length(x), F.lit(_LONGEST)).cast("long")))
 
 
+def _pairs(lines: Column, level: Column) -> Column:
+    """Hashes of each two neighbouring lines with words at one level."""
+    there = F.filter(lines, lambda x: (x["level"] == level) & ~x["leads"] & x["line"].rlike(r"\S"))
+    normal = F.transform(there, lambda x: F.trim(F.lower(F.regexp_replace(x["line"], r"\s+", " "))))
+    return F.array_distinct(F.zip_with(F.slice(normal, 1, F.greatest(F.size(normal) - 1, F.lit(0))), F.slice(normal, 2, F.size(normal)), lambda a, b: F.xxhash64(a, b)))
+
+
 def _ends(lines: Column, level: Column) -> Column:
     """Hashes of the first and the last line with words at one level."""
-    there = F.filter(lines, lambda x: (x["level"] == level) & ~x["line"].rlike(ATTRIBUTION) & x["line"].rlike(r"\S"))
+    there = F.filter(lines, lambda x: (x["level"] == level) & ~x["leads"] & x["line"].rlike(r"\S"))
     ends = F.array_distinct(F.filter(F.array(F.get(there, F.lit(0)), F.get(there, F.size(there) - 1)), lambda x: x.isNotNull()))
     return F.array_distinct(F.transform(ends, lambda x: F.xxhash64(F.trim(F.lower(F.regexp_replace(x["line"], r"\s+", " "))))))
 
@@ -59,26 +75,27 @@ def _amount(pieces: Column) -> Column:
 
 def split_quotations(messages: DataFrame) -> DataFrame:
     """``message_id``, ``body`` (without quotations) and ``levels``: for each level of quotation from 0, the body,
-    the prints of its ``pieces`` and the ``ends`` of the next deeper level."""
+    the prints of its ``pieces``, the hashes of its ``pairs`` of lines, and the ``ends`` of the next deeper level."""
     split = messages.select("message_id", quoted_lines(F.col("text")).alias("lines"))
     lines = F.col("lines")
     present = F.array_distinct(F.transform(lines, lambda x: x["level"]))
-    levels = F.transform(present, lambda n: F.struct(n.alias("level"), _pieces(lines, n).alias("pieces"), _ends(lines, n + 1).alias("ends")))
+    levels = F.transform(
+        present,
+        lambda n: F.struct(n.alias("level"), _pieces(lines, n).alias("pieces"), _pairs(lines, n).alias("pairs"), _ends(lines, n + 1).alias("ends")),
+    )
     return split.select("message_id", _passage(lines, 0).alias("body"), F.filter(levels, lambda x: F.size(x["pieces"]) > 0).alias("levels"))
 
 
 def _possible_parents(parts: DataFrame) -> DataFrame:
-    """``message_id``, ``level`` and ``parent_id``: for every quoted piece the latest earlier message with it in its body,
-    and the latest one that has it there and also quotes the same lines next to it.
+    """``message_id``, ``level`` and ``parent_id``: for every quoted piece, and for every two neighbouring lines, the latest
+    earlier message with it in its body, and the latest one that has it there and also quotes the same lines next to it.
 
     A piece that very many messages share is searched in sections of ids, each of which hands its last
     original on to the next."""
-    each = parts.select("message_id", F.explode("levels").alias("l")).select("message_id", "l.*")
+    each = with_section(parts.select("message_id", "levels"), "message_id", _ROWS_PER_SECTION)
+    each = each.select("message_id", "section", F.explode("levels").alias("l")).select("message_id", "section", "l.*")
     beside = F.flatten(F.transform("ends", lambda end: F.transform("pieces", lambda x: F.xxhash64(x, end))))
-    both = each.select("message_id", "level", F.explode(F.concat("pieces", beside)).alias("print"))
-    low, high, n = parts.agg(F.min("message_id"), F.max("message_id"), F.count("*")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * _ROWS_PER_SECTION // max(1, n))
-    both = both.withColumn("section", F.floor((F.col("message_id") - F.lit(low or 0)) / width))
+    both = each.select("message_id", "section", "level", F.explode(F.concat("pieces", "pairs", beside)).alias("print"))
     original = F.when(F.col("level") == 0, F.col("message_id"))
     # a message that quotes its own body has the quotation sorted first, so it cannot be its own parent
     inside = Window.partitionBy("print", "section").orderBy("message_id", F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skuline.llm.arrow_columns import with_arrow_column
 from skuline.llm.shared_tables import stored
 from skuline.llm.word_arrays import find_words, gram_hashes, range_hashes, text_blocks
 
@@ -106,14 +107,8 @@ def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
     return texts.select("doc_id", "text", "places").mapInArrow(rows, "doc_id long, at int, stretch long")
 
 
-def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
-    """All passages of ``min_words`` (more than 25) or more words that stand at two places or more.
-
-    One row for each place: ``doc_id``, ``first_word`` and ``end_word`` (counted from 0, end excluded),
-    ``is_first`` (whether it is the place with the smallest doc_id and word number, which a
-    deduplication keeps) and ``first_doc_id`` (the document with that place; the smallest one if parts of the passage
-    come from several). Words are divided by ASCII white space, and A-Z count as a-z. Texts that are
-    NULL, empty or shorter have no rows. ``doc_id`` has to be unique; rows that repeat one count as one text."""
+def _matches(documents: DataFrame, min_words: int) -> tuple[DataFrame, DataFrame]:
+    """Every repeated stretch of ``min_words`` words (``at``), and the texts that are equal as a whole."""
     suffixes = stored(_suffixes(documents, min_words).where(F.col("n_words") >= min_words), "suffixes")
     texts = suffixes.groupBy("content").agg(F.min("doc_id").alias("first_doc_id"), F.count_distinct("doc_id").alias("n"))
     same = suffixes.select("doc_id", "n_words", "content").join(texts.where("n > 1"), "content")
@@ -132,42 +127,74 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     found = around.join(firsts.where("first != last").select("stretch", "first"), "stretch").select(
         "doc_id", "at", (F.struct("doc_id", "at") == F.col("first")).alias("is_first"), F.col("first.doc_id").alias("first_doc_id")
     )
-    in_order = Window.partitionBy("doc_id", "is_first").orderBy("at")
+    return found, same
+
+
+def _passages(found: DataFrame, same: DataFrame, min_words: int, apart_by: tuple[str, ...] = ("is_first",)) -> DataFrame:
+    """Stretches joined to passages where they overlap or touch and agree in the columns ``apart_by``; equal texts are one passage."""
+    keys = ["doc_id", *apart_by]
+    in_order = Window.partitionBy(*keys).orderBy("at")
     apart = F.coalesce(F.col("at") - F.lag("at").over(in_order) > min_words, F.lit(True))
     passages = (
         found.withColumn("apart", apart.cast("int"))
         .withColumn("passage", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc_id", "is_first", "passage")
+        .groupBy(*keys, "passage")
         .agg(F.min("at").alias("first_word"), (F.max("at") + min_words).alias("end_word"), F.min("first_doc_id").alias("first_doc_id"))
     )
     whole = same.select("doc_id", F.lit(0).alias("first_word"), F.col("n_words").alias("end_word"), (F.col("doc_id") == F.col("first_doc_id")).alias("is_first"), "first_doc_id")
     return passages.select(whole.columns).unionByName(whole)
 
 
-def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
-    """The text without the words of the spans and the white space after them."""
+def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
+    """All passages of ``min_words`` (more than 25) or more words that stand at two places or more.
+
+    One row for each place: ``doc_id``, ``first_word`` and ``end_word`` (counted from 0, end excluded),
+    ``is_first`` (whether it is the place with the smallest doc_id and word number, which a
+    deduplication keeps) and ``first_doc_id`` (the document with that place; the smallest one if parts of the passage
+    come from several). Words are divided by ASCII white space, and A-Z count as a-z. Texts that are
+    NULL, empty or shorter have no rows. ``doc_id`` has to be unique; rows that repeat one count as one text."""
+    return _passages(*_matches(documents, min_words), min_words)
+
+
+def _cut_words(text: str, spans: list[dict], doc_id: int) -> str:
+    """The text without its repeated words and the white space after them; see ``without_repeated_passages``."""
     words = find_words(next(text_blocks(pa.array([text]))))
+    gone = np.zeros(len(words.starts) + 1, bool)
+    own = [x for x in spans if x["first_doc_id"] == doc_id]
+    for part, value in (
+        ([x for x in own if not x["is_first"]], True),
+        ([x for x in own if x["is_first"]], False),
+        ([x for x in spans if x["first_doc_id"] != doc_id], True),
+    ):
+        for x in part:
+            gone[x["first_word"] : x["end_word"]] = value
     data, kept, at = text.encode(), [], 0
-    for first, end in sorted(spans):
-        start = int(words.starts[first])
-        kept.append(data[at : max(at, start)])
-        at = max(at, int(words.starts[end]) if end < len(words.starts) else len(data))
+    edges = np.flatnonzero(np.diff(gone, prepend=False))
+    for first, end in edges.reshape(-1, 2):
+        kept.append(data[at : words.starts[first]])
+        at = words.starts[end] if end < len(words.starts) else len(data)
     return b"".join([*kept, data[at:]]).decode()
 
 
 def without_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """Documents in which each passage of ``min_words`` or more words stands only at its first place.
 
-    All columns are kept; ``n_chars``, if there, is counted anew for changed texts. A document of which no word remains is dropped."""
-    spans = repeated_passages(documents, min_words).where("not is_first")
-    spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("__spans"))
-    spans = stored(spans, "repeated-passages")
-
-    @F.udf("string")
-    def cut(text, found):
-        return text if text is None or found is None else cut_words(text, found)
-
-    changed = documents.join(spans, "doc_id").withColumn("text", cut("text", "__spans")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    What stands first in another document goes. What repeats only within one text, such as a refrain or a row of equal
+    words, keeps its first place whole, also where later places overlap it. All columns are kept; ``n_chars``, if
+    there, is counted anew for changed texts. A document of which no word remains is dropped."""
+    found, same = _matches(documents, min_words)
+    found = found.withColumn("own", F.col("first_doc_id") == F.col("doc_id"))
+    passages = _passages(found, same, min_words, ("is_first", "own"))
+    changed = passages.where("not is_first").select("doc_id").distinct()
+    spans = passages.join(changed, "doc_id", "left_semi").groupBy("doc_id")
+    spans = stored(spans.agg(F.collect_list(F.struct("first_word", "end_word", "is_first", "first_doc_id")).alias("__spans")), "repeated-passages")
+
+    def cut(batch: pa.RecordBatch) -> pa.Array:
+        rows = zip(batch["__text"].to_pylist(), batch["__spans"].to_pylist(), batch["doc_id"].to_pylist())
+        return pa.array([_cut_words(text, found, doc_id) for text, found, doc_id in rows], pa.string())
+
+    texts = documents.withColumnRenamed("text", "__text").join(spans, "doc_id")
+    changed = with_arrow_column(texts, "text", "string", cut).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in documents.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return documents.join(spans, "doc_id", "left_anti").unionByName(changed.select(documents.columns))

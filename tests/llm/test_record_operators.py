@@ -93,3 +93,17 @@ def test_replies_that_quote_parts(spark):
     assert {r.message_id: r.parent_id for r in rows} == {1: None, 2: None, 3: 1, 4: 2, 5: 1, 6: 3, 7: 4, 8: 6, 9: 2, 10: None, 11: 4}
     assert {r.message_id: r.conversation_id for r in rows} == {1: 1, 2: 2, 3: 1, 4: 2, 5: 1, 6: 1, 7: 2, 8: 1, 9: 2, 10: 10, 11: 2}
     assert next(r.body for r in rows if r.message_id == 4) == "No.\nUntil when?\nTake the small one."
+
+
+def test_later_messages_that_repeat_single_lines_do_not_take_the_reply(spark):
+    # made-up mail for this test
+    messages = [
+        (1, "The lamp is on the second shelf.\nThe desk is by the door.\nOn Monday she wrote:\nNothing."),
+        (2, "The lamp is on the second shelf."),
+        (3, "The desk is by the door."),
+        (4, "On Monday she wrote:\n> The lamp is on the second shelf.\n> The desk is by the door.\nThank you.\nOn Tuesday he wrote:"),
+        (5, "On Friday they wrote:\n\n> Thank you.\n> On Tuesday he wrote:\nWhat did he write?"),
+    ]
+    rows = {r.message_id: r for r in quotations.conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()}
+    assert {i: r.parent_id for i, r in rows.items()} == {1: None, 2: None, 3: None, 4: 1, 5: 4}
+    assert [rows[i].body for i in (1, 4, 5)] == [messages[0][1], "Thank you.\nOn Tuesday he wrote:", "What did he write?"]

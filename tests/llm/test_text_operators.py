@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skuline.llm import byte_pair_encoding, decontamination, language_classifier, lexicon_fingerprints, near_duplicates, quality_classifier, repeated_passages
+from skuline.llm.id_sections import with_section
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -135,6 +136,22 @@ def test_repeated_passages_equal_brute_force(spark):
     kept = {r.doc_id: r.text for r in repeated_passages.without_repeated_passages(docs).collect()}
     assert 7 not in kept and kept[6] == copy and kept[0] == texts[0] and kept[8] is None and kept[12] == texts[12]
     assert kept[1] == " ".join(prose(3, 80) + prose(53, 30))
+    assert kept[11] == "same " * 50
+
+
+def test_refrains_keep_their_first_place(spark):
+    refrain, other = prose(5, 9), prose(6, 60)
+    texts = [
+        " ".join(other),
+        " ".join(refrain * 12),
+        " ".join(prose(7, 20) + refrain * 12 + other + prose(8, 20)),
+        " ".join(prose(60, 70) + ["between"] + prose(60, 70) + ["end"]),
+    ]
+    docs = documents(spark, texts).withColumn("n_chars", F.lit(0))
+    kept = {r.doc_id: r for r in repeated_passages.without_repeated_passages(docs).collect()}
+    assert kept[0].text == texts[0] and kept[1].text == " ".join((refrain * 12)[:58]) + " "
+    assert kept[2].text == " ".join(prose(7, 20) + prose(8, 20))
+    assert kept[3].text == " ".join(prose(60, 70) + ["between", "end"]) and kept[3].n_chars == len(kept[3].text)
 
 
 def test_sorted_suffixes_with_equal_neighbours():
@@ -164,6 +181,25 @@ def test_fingerprints(spark):
     assert following == {i: i - 1 if i else len(texts) - 1 for i in range(len(texts))}
 
 
+def test_fingerprints_of_texts_without_usable_terms(spark):
+    """Invented sentences in scripts without spaces, and texts whose words no other document has."""
+    chinese = ["今天的天气非常好我们去公园散步", "这家商店的台灯已经全部卖完了请明天再来", "这家商店的台灯已经全部卖完了请后天再来"]
+    texts = [*chinese, "?!", "...", "lonely", "solitary", "", None, chinese[0]]
+    docs = documents(spark, texts)
+    prints = {r.doc_id: r.fingerprint for r in lexicon_fingerprints.fingerprints(docs, lexicon_fingerprints.lexicon(docs).limit(0), ["doc_id"], "text").collect()}
+    assert len(set(prints.values())) == len(texts) - 2 and prints[0] == prints[9] and prints[7] == prints[8]
+    pairs = spark.createDataFrame([(prints[0], prints[1]), (prints[1], prints[2]), (prints[3], prints[4]), (prints[5], prints[6])], "a string, b string")
+    other, near, marks, single = [r[0] for r in pairs.select(lexicon_fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+    assert near > 0.5 and other < 0.2 and marks == single == 0.0
+
+
+@pytest.mark.parametrize("ids", [[*range(5000), 10**17], [-(10**17), *range(5000)], [*range(2500), *range(10**12, 10**12 + 2500)], [7]])
+def test_sections_hold_few_rows_wherever_ids_lie(spark, ids):
+    rows = sorted((r.id, r.section) for r in with_section(spark.createDataFrame([(i,) for i in ids], "id long"), "id", 100).collect())
+    sections = [section for _, section in rows]
+    assert sections == sorted(sections) and max(map(sections.count, set(sections))) <= 200
+
+
 def test_quality_on_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     held = F.col("doc_id") % 4 == 0
