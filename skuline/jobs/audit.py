@@ -9,7 +9,7 @@ from skuline.jobs.replay import accepted_sql
 from skuline.operators.history import replay_with_batches
 from skuline.plans.dimensions import HISTORY_COLUMNS
 from skuline.plans.feed import delivery_date
-from skuline.plans.quality import staging_violations
+from skuline.plans.quality import STAGING_CHECKS
 from skuline.plans.staging import ATTRIBUTES, stage_products
 from skuline.session import new_run_dir, read_table
 from skuline.sources.tables import publish_table
@@ -23,7 +23,7 @@ def stage_by_day(feed: DataFrame) -> DataFrame:
 
 def audit_days(staged: DataFrame) -> DataFrame:
     """One row per delivery day: ``line_count``, ``failures`` of the staging checks and ``is_published``."""
-    failures = [F.count_if(bad) for bad in staging_violations().values()]
+    failures = [check.counted() for check in STAGING_CHECKS]
     counted = staged.groupBy("delivery_date").agg(F.count(F.lit(1)).alias("line_count"), sum(failures[1:], failures[0]).alias("failures"))
     return counted.withColumn("is_published", F.col("failures") == 0)
 

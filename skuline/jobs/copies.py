@@ -132,6 +132,30 @@ def backup_counts(spark: SparkSession, database: str = "backups", table: str = "
     return t.groupBy(F.col("backup_date").cast("date").alias("backup_date")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def stored_backups(spark: SparkSession, run_day: dt.date, keep_days: int = BACKUP_KEEP_DAYS,
+                   database: str = "backups", table: str = "product_history") -> DataFrame:
+    """What storage holds, whatever the catalog lists: one row per backup date with files.
+
+    ``row_count`` and ``stored_bytes`` cover these files; ``is_listed`` says whether the catalog knows the backup and
+    ``is_expired`` whether it is ``keep_days`` or more days old on ``run_day``. Folders of expired backups can be
+    given to the storage's clean-up; this library removes no files of earlier runs. ``path`` is that folder.
+    """
+    files = spark.read.parquet(f"{warehouse_dir(spark)}/{database}.db/{table}").select(
+        F.col("backup_date").cast("date").alias("backup_date"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
+    )
+    each = files.groupBy("backup_date", "file", "size").agg(F.count(F.lit(1)).alias("rows"))
+    held = each.groupBy("backup_date").agg(
+        F.sum("rows").alias("row_count"), F.sum("size").alias("stored_bytes"), F.min(F.regexp_replace("file", "/[^/]*$", "")).alias("path")
+    )
+    listed = backup_dates(spark, database, table)
+    return held.select(
+        "backup_date", "row_count", "stored_bytes",
+        F.col("backup_date").isin(listed).alias("is_listed"),
+        (F.date_diff(F.lit(run_day), "backup_date") >= keep_days).alias("is_expired"),
+        "path",
+    )
+
+
 def restore_backup(spark: SparkSession, day: dt.date, live_database: str, live_table: str,
                    database: str = "backups", table: str = "product_history") -> DataFrame:
     """Replace the live table with the backup dated ``day``.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,11 +24,6 @@ CATALOG_TABLES = ["product_feed", "product_history", "feed_files", "stores", "st
 YEAR_END_YEAR = 2024
 
 
-def _backup_db() -> str:
-    # every scenario run keeps its backups in its own database
-    return f"backups_{uuid.uuid4().hex[:10]}"
-
-
 def dev_database_copy(spark: SparkSession, source_dir: str, database: str = "dev") -> DataFrame:
     """Replace the development database with independent copies of the seven catalog tables."""
     tables = {name: read_table(spark, source_dir, name) for name in CATALOG_TABLES}
@@ -47,46 +41,59 @@ def prototype_copy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_backup_rotation(spark: SparkSession, source_dir: str, first: dt.date = dt.date(2025, 3, 1),
-                          last: dt.date = dt.date(2025, 3, 10), missed: tuple[dt.date, ...] = (dt.date(2025, 3, 6),)) -> DataFrame:
+                          last: dt.date = dt.date(2025, 3, 10), missed: tuple[dt.date, ...] = (dt.date(2025, 3, 6),),
+                          database: str = "backups") -> DataFrame:
     """Daily backups of the history from ``first`` to ``last`` (``missed`` days skipped), each
-    run expiring backups seven or more days old; returns the backups kept at the end."""
+    run expiring backups seven or more days old; returns the backups kept at the end. Later runs find
+    the earlier ones' backups in the same ``database``."""
     history = read_table(spark, source_dir, "product_history")
-    db = _backup_db()
     day = first
     while day <= last:
         if day not in missed:
-            copies.run_backup_rotation(spark, history, day, database=db, table="product_history")
+            copies.run_backup_rotation(spark, history, day, database=database, table="product_history")
         day += dt.timedelta(days=1)
-    return copies.backup_counts(spark, database=db, table="product_history")
+    return copies.backup_counts(spark, database=database, table="product_history")
 
 
-def backup_restore(spark: SparkSession, source_dir: str, day: dt.date = dt.date(2025, 3, 1)) -> DataFrame:
+def backup_storage_report(spark: SparkSession, source_dir: str, run_day: dt.date = dt.date(2025, 3, 2),
+                          earlier_backups: tuple[dt.date, ...] = (dt.date(2025, 2, 20), dt.date(2025, 2, 24), dt.date(2025, 3, 1)),
+                          database: str = "stored_backups") -> DataFrame:
+    """Back the history up on some days, expire what is seven or more days old, and report what storage holds after it.
+
+    Expired backups leave the catalog; the report names the files they leave behind, see :func:`copies.stored_backups`."""
+    history = read_table(spark, source_dir, "product_history")
+    for day in earlier_backups:
+        copies.take_backup(spark, history, day, database=database)
+    copies.run_backup_rotation(spark, history, run_day, database=database)
+    return copies.stored_backups(spark, run_day, database=database)
+
+
+def backup_restore(spark: SparkSession, source_dir: str, day: dt.date = dt.date(2025, 3, 1), database: str = "restore_backups") -> DataFrame:
     """Back up the live history, change it with a merge, then restore the backup over it."""
-    db = _backup_db()
     live = publish_table(read_table(spark, source_dir, "product_history").select(*HISTORY_COLUMNS), "snapshots", "product_history_live")
-    copies.take_backup(spark, live, day, database=db, table="product_history")
+    copies.take_backup(spark, live, day, database=database, table="product_history")
     publish_table(merged_history(spark, source_dir), "snapshots", "product_history_live")
-    return copies.restore_backup(spark, day, "snapshots", "product_history_live", database=db, table="product_history")
+    return copies.restore_backup(spark, day, "snapshots", "product_history_live", database=database, table="product_history")
 
 
 def maintenance_copy_chain(spark: SparkSession, source_dir: str, run_day: dt.date = dt.date(2025, 3, 2),
-                           earlier_backups: tuple[dt.date, ...] = (dt.date(2025, 2, 20), dt.date(2025, 2, 26))) -> DataFrame:
+                           earlier_backups: tuple[dt.date, ...] = (dt.date(2025, 2, 20), dt.date(2025, 2, 26)),
+                           database: str = "maintenance_backups") -> DataFrame:
     """Development copy, year-end copy, throwaway prototype and dated backup with pruning.
 
     A failing step does not stop the later ones; the result lists the objects that exist
     afterwards with their row counts (failed steps are reported as ``failed:<step>`` rows
     with a NULL count).
     """
-    db = _backup_db()
     history = read_table(spark, source_dir, "product_history")
     for d in earlier_backups:
-        copies.take_backup(spark, history, d, database=db, table="product_history")
+        copies.take_backup(spark, history, d, database=database, table="product_history")
     failures = []
     steps = [
         ("dev_copy", lambda: dev_database_copy(spark, source_dir)),
         ("year_end_copy", lambda: year_end_copy(spark, source_dir, YEAR_END_YEAR)),
         ("prototype", lambda: prototype_copy(spark, source_dir)),
-        ("backup", lambda: copies.run_backup_rotation(spark, history, run_day, database=db, table="product_history")),
+        ("backup", lambda: copies.run_backup_rotation(spark, history, run_day, database=database, table="product_history")),
     ]
     for name, step in steps:
         try:
@@ -95,7 +102,7 @@ def maintenance_copy_chain(spark: SparkSession, source_dir: str, run_day: dt.dat
             failures.append(name)
     objects = [f"dev.{t}" for t in CATALOG_TABLES] + [f"eoy_{YEAR_END_YEAR}.product_dimension"]
     report = copies.managed_objects(spark, objects)
-    kept = copies.backup_counts(spark, database=db, table="product_history")
+    kept = copies.backup_counts(spark, database=database, table="product_history")
     backups = kept.selectExpr("concat('backup_', cast(backup_date as string), '.product_history') as object", "row_count")
     out = report.unionByName(backups)
     if failures:
@@ -130,3 +137,8 @@ MAINTENANCE_COPY_CHAIN_SQL = (
     + " UNION ALL SELECT 'backup_2025-02-26.product_history', count(*) FROM product_history"
     + " UNION ALL SELECT 'backup_2025-03-02.product_history', count(*) FROM product_history"
 )
+
+# Backups in storage after a run on 2025-03-02: the expired one is no longer listed, its files are still there.
+BACKUP_STORAGE_REPORT_SQL = """
+SELECT CAST(d AS DATE) AS backup_date, (SELECT count(*) FROM product_history) AS row_count, listed AS is_listed, NOT listed AS is_expired
+FROM (VALUES ('2025-02-20', false), ('2025-02-24', true), ('2025-03-01', true), ('2025-03-02', true)) t(d, listed)"""

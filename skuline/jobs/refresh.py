@@ -11,7 +11,6 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuline.operators import checks
 from skuline.jobs.replay import HistoryStore
 from skuline.operators.history import scd2_from_snapshot, scd2_window
 from skuline.plans.dimensions import HISTORY_COLUMNS
@@ -61,7 +60,7 @@ def daily_refresh(
     publish_table(staged.where(F.col("product_nk").isNull()), "staging", "stg_products_null_key")
     keyed = staged.where(F.col("product_nk").isNotNull())
 
-    staging_report = checks.check_report([staging_checks(keyed)])
+    staging_report = staging_checks(keyed)
     gate = staging_report.where(F.col("should_error")).count()
     if gate:
         publish_table(staging_report, "core", "check_results")
@@ -80,7 +79,7 @@ def daily_refresh(
 
     # the two branches share no output, so their Spark jobs run side by side
     (_, snapshot_dim), window_dim = run_concurrently(history_side, window_side)
-    report = checks.check_report([staging_checks(keyed), *dimension_checks(window_dim, snapshot_dim)])
+    report = staging_checks(keyed).unionByName(dimension_checks(window_dim, snapshot_dim))
     publish_table(report, "core", "check_results")
     return snapshot_dim
 
@@ -104,5 +103,5 @@ def strict_load_and_build(
         lambda: publish_table(scd2_window(staged, ATTRIBUTES, run_ts), "core", "dim_product_scd2_window"),
         lambda: publish_table(scd2_from_snapshot(history, ATTRIBUTES, run_ts), "core", "dim_product_scd2_from_snapshot"),
     )
-    report = checks.check_report([staging_checks(staged), *dimension_checks(window_dim, snapshot_dim)])
+    report = staging_checks(staged).unionByName(dimension_checks(window_dim, snapshot_dim))
     return publish_table(report, "core", "check_results")

@@ -27,6 +27,33 @@ ALLOWED_AVAILABILITY = ["instock", "outofstock", "limitedavailability", "preorde
 # Currency codes that must not appear after staging.
 DENIED_CURRENCIES = ["EUR", "XXX", ""]
 # Shelf observations older than this are not checked against the feed.
+# Declared checks of staged products and of both dimensions: any failure is an error.
+STAGING_CHECKS = (
+    Check("not_null_product_nk", "staged_feed", "product_nk IS NULL"),
+    Check("not_null_updated_at", "staged_feed", "updated_at IS NULL"),
+    Check("accepted_range_price", "staged_feed", "NOT price >= 0"),
+)
+DIMENSION_CHECKS = (
+    Check("w_not_null_product_nk", "window_dimension", "product_nk IS NULL"),
+    Check("w_not_null_dim_product_sk", "window_dimension", "dim_product_sk IS NULL"),
+    Check("s_not_null_product_nk", "snapshot_dimension", "product_nk IS NULL"),
+    Check("s_not_null_is_current", "snapshot_dimension", "is_current IS NULL"),
+)
+
+
+def _in_list(column: str, values: Sequence[str]) -> str:
+    return f"{column} IN ({', '.join(repr(v) for v in values)})"
+
+
+# Declared checks of the quality report.
+QUALITY_CHECKS = (
+    Check("missing_key_rows", "staged_feed", "product_nk IS NULL", error_if=">100"),
+    Check("unexpected_availability_values", "staged_feed", f"NOT {_in_list('availability', ALLOWED_AVAILABILITY)}", distinct="availability", error_if=">100"),
+    Check("denied_currency_values", "staged_feed", _in_list("currency", DENIED_CURRENCIES), distinct="currency", error_if=">100"),
+    Check("blank_title_rows", "staged_feed", "trim(title) = ''", error_if=">100"),
+    Check("promotion_discount_out_of_range", "promotions", "NOT discount_pct > 0 OR NOT discount_pct < 100", error_if=">100"),
+    Check("inverted_promotion_dates", "promotions", "NOT (ends_at IS NULL OR ends_at > starts_at)", error_if=">100"),
+)
 ORPHAN_STOCK_SINCE = dt.datetime(2024, 6, 1)
 STALE_STOCK_DAYS = 30
 
@@ -171,32 +198,20 @@ def dimension_equality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staging_checks(staged: DataFrame) -> DataFrame:
-    """The project's three staging checks as (check_name, failures), one scan."""
-    return checks.row_level_counts(staged, staging_violations())
-
-
-def dimension_checks(window_dim: DataFrame, snapshot_dim: DataFrame) -> list[DataFrame]:
-    """The project's eight dimension checks as (check_name, failures) frames."""
-    return [
-        checks.row_level_counts(
-            window_dim,
-            {
-                "w_not_null_product_nk": F.col("product_nk").isNull(),
-                "w_not_null_dim_product_sk": F.col("dim_product_sk").isNull(),
-            },
-        ),
+    """The project's three staging checks as a report: check_name, failures, should_warn, should_error."""
+    return run_checks({"staged_feed": staged}, STAGING_CHECKS)
+
+
+def dimension_checks(window_dim: DataFrame, snapshot_dim: DataFrame) -> DataFrame:
+    """The project's eight dimension checks as a report: check_name, failures, should_warn, should_error."""
+    declared = run_checks({"window_dimension": window_dim, "snapshot_dimension": snapshot_dim}, DIMENSION_CHECKS)
+    counted = [
         checks.count_rows("w_unique_dim_product_sk", checks.unique(window_dim, "dim_product_sk")),
-        checks.row_level_counts(
-            snapshot_dim,
-            {
-                "s_not_null_product_nk": F.col("product_nk").isNull(),
-                "s_not_null_is_current": F.col("is_current").isNull(),
-            },
-        ),
         checks.count_rows("s_unique_product_nk_valid_from", checks.unique_combination(snapshot_dim, ["product_nk", "valid_from"])),
         checks.count_rows("s_single_current_per_key", checks.single_current_per_key(snapshot_dim, "product_nk")),
         checks.overlap_failures("s_no_overlaps", snapshot_dim, "product_nk"),
     ]
+    return declared.unionByName(checks.check_report(counted))
 
 
 def failure_run_folder(base: str) -> str:
@@ -205,28 +220,17 @@ def failure_run_folder(base: str) -> str:
     return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def staging_violations() -> dict:
-    """The project's three staging checks as predicates selecting violating rows."""
-    return {
-        "not_null_product_nk": F.col("product_nk").isNull(),
-        "not_null_updated_at": F.col("updated_at").isNull(),
-        "accepted_range_price": ~(F.col("price") >= 0),
-    }
-
-
 def staging_check_report(
     spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, store_failures_to: str | None = None
 ) -> DataFrame:
     """The three staging checks with failure counts and verdicts (fail on any failure).
 
-    With ``store_failures_to`` each check's violating rows are also written there.
+    With ``store_failures_to`` the violating rows are also written there, in a folder for each check.
     """
     staged = staged_feed(spark, source_dir, run_ts)
     if store_failures_to:
-        run = failure_run_folder(store_failures_to)
-        for name, bad in staging_violations().items():
-            staged.where(bad).write.mode("errorifexists").parquet(f"{run}/{name}")
-    return checks.check_report([staging_checks(staged)])
+        store_violations({"staged_feed": staged}, STAGING_CHECKS, failure_run_folder(store_failures_to))
+    return staging_checks(staged)
 
 
 def dimension_check_report(spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -234,7 +238,7 @@ def dimension_check_report(spark: SparkSession, source_dir: str, run_ts: dt.date
     work_root(spark)
     window_dim = window_dimension(spark, source_dir, run_ts).select("product_nk", "dim_product_sk").checkpoint()
     snapshot_dim = snapshot_dimension(spark, source_dir, run_ts).select("product_nk", "valid_from", "valid_to", "is_current").checkpoint()
-    return checks.check_report(dimension_checks(window_dim, snapshot_dim))
+    return dimension_checks(window_dim, snapshot_dim)
 
 
 def scd2_method_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -274,15 +278,8 @@ def declared_check_run(spark: SparkSession, source_dir: str, declared: Sequence[
     return run_checks(tables, declared)
 
 
-FEED_CHECKS = {
-    "missing_key_rows": missing_key_rows,
-    "unexpected_availability_values": unexpected_availability_values,
-    "denied_currency_values": denied_currency_values,
-    "blank_title_rows": blank_title_rows,
-}
-OTHER_CHECKS = {
-    "promotion_discount_out_of_range": promotion_discount_out_of_range,
-    "inverted_promotion_dates": inverted_promotion_dates,
+# Checks of the quality report that group or compare rows; the others are declared.
+GROUPED_CHECKS = {
     "duplicate_key_versions": duplicate_key_versions,
     "orphan_stock_products": orphan_stock_products,
     "overlapping_promotions": overlapping_promotions,
@@ -290,36 +287,21 @@ OTHER_CHECKS = {
 }
 
 
-def feed_check_counts(staged: DataFrame) -> DataFrame:
-    """The number of rows each of ``FEED_CHECKS`` returns, from one scan of the staged feed."""
-    groups = staged.groupBy("availability", "currency").agg(
-        F.count_if(F.col("product_nk").isNull()).alias("no_key"), F.count_if(F.trim("title") == "").alias("no_title")
-    )
-    unexpected = F.when(~F.col("availability").isin(ALLOWED_AVAILABILITY), F.col("availability"))
-    denied = F.when(F.col("currency").isin(DENIED_CURRENCIES), F.col("currency"))
-    totals = groups.agg(
-        F.coalesce(F.sum("no_key"), F.lit(0)).alias("missing_key_rows"),
-        F.count_distinct(unexpected).alias("unexpected_availability_values"),
-        F.count_distinct(denied).alias("denied_currency_values"),
-        F.coalesce(F.sum("no_title"), F.lit(0)).alias("blank_title_rows"),
-    )
-    return totals.unpivot([], list(FEED_CHECKS), "check_name", "failures")
-
-
 def quality_report(spark: SparkSession, source_dir: str, store_failures_to: str | None = None) -> DataFrame:
     """One report over the catalog's checks: warn above 0 failures, error above 100.
 
-    With ``store_failures_to`` each check's violating rows are written there and counted from there.
+    Declared checks take one scan of each table. With ``store_failures_to`` all violating rows are written there.
     """
+    tables = declared_tables(spark, source_dir)
+    grouped = {name: check(spark, source_dir) for name, check in GROUPED_CHECKS.items()}
     if store_failures_to:
         run = failure_run_folder(store_failures_to)
-        for name, check in (FEED_CHECKS | OTHER_CHECKS).items():
-            check(spark, source_dir).write.mode("errorifexists").parquet(f"{run}/{name}")
-        counts = [checks.count_rows(name, spark.read.parquet(f"{run}/{name}")) for name in FEED_CHECKS | OTHER_CHECKS]
-    else:
-        counts = [feed_check_counts(staged_feed(spark, source_dir))]
-        counts += [checks.count_rows(name, check(spark, source_dir)) for name, check in OTHER_CHECKS.items()]
-    return checks.check_report(counts, warn_if=">0", error_if=">100")
+        store_violations(tables, QUALITY_CHECKS, run)
+        for name, rows in grouped.items():
+            rows.write.mode("errorifexists").parquet(f"{run}/{name}")
+            grouped[name] = spark.read.parquet(f"{run}/{name}")
+    counts = [checks.count_rows(name, rows) for name, rows in grouped.items()]
+    return run_checks(tables, QUALITY_CHECKS).unionByName(checks.check_report(counts, warn_if=">0", error_if=">100"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

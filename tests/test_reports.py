@@ -5,9 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 
-from pyspark.sql import functions as F
-
 from skuline.jobs.refresh import daily_refresh
+from skuline.operators.declared_checks import Check
 from skuline.plans import quality
 from skuline.sources import csv_feed
 
@@ -20,7 +19,14 @@ def test_stored_failures_give_the_same_report(spark, odd_dir, tmp_path):
     counted = rows(quality.quality_report(spark, odd_dir))
     assert rows(quality.quality_report(spark, odd_dir, str(tmp_path))) == counted
     (run,) = tmp_path.iterdir()
-    assert {p.name for p in run.iterdir()} == {name for name, *_ in counted}
+    stored = {name: spark.read.parquet(str(run / name)).count() for name in quality.GROUPED_CHECKS}
+    for table in {check.table for check in quality.QUALITY_CHECKS}:
+        stored |= dict(map(tuple, spark.read.parquet(str(run / table)).groupBy("check_name").count().collect()))
+    distinct = {check.name for check in quality.QUALITY_CHECKS if check.distinct}
+    for name, failures, *_ in counted:
+        found = stored.pop(name, 0)
+        assert found >= failures > 0 if name in distinct else found == failures
+    assert not stored
 
 
 def test_staging_gate_stops_the_run(spark, odd_dir, tmp_path, monkeypatch):
@@ -30,8 +36,7 @@ def test_staging_gate_stops_the_run(spark, odd_dir, tmp_path, monkeypatch):
     line = ["0", "https://shop.example/p", "Lamp", "", "", "A1", "", "", "Lumen", "9.50", "USD", "InStock", "u1", "2024-05-01 10:00:00", "dt=2024-05-01/feed.csv.gz"]
     with gzip.open(day / "feed.csv.gz", "wt") as out:
         out.write(",".join(csv_feed.FEED_COLUMNS) + "\n" + ",".join(line) + "\n")
-    violations = quality.staging_violations()
-    monkeypatch.setattr(quality, "staging_violations", lambda: violations | {"accepted_range_price": F.col("price") < 10})
+    monkeypatch.setattr(quality, "STAGING_CHECKS", (*quality.STAGING_CHECKS[:2], Check("accepted_range_price", "staged_feed", "price < 10")))
     no_history = spark.read.parquet(f"{odd_dir}/product_history.parquet").limit(0)
     run = str(tmp_path / "in"), str(tmp_path / "store"), dt.datetime(2024, 5, 2), no_history
     stopped = daily_refresh(spark, *run)

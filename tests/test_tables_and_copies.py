@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from skuline.jobs import copies
+from skuline.jobs import copies, maintenance
 from skuline.sources.tables import publish_table
-from tests.compare import rows_of
+from tests.compare import assert_same, duck, rows_of
 
 
 def test_failed_publish_keeps_previous_version(spark):
@@ -36,3 +36,11 @@ def test_prototype_adds_null_column_and_drops_scratch(spark):
     assert [r.rating for r in out.collect()] == [None]
     assert {d.name for d in spark.catalog.listDatabases()} == before
     assert source.columns == ["id", "v"]
+
+
+def test_storage_report_names_backups_that_the_catalog_dropped(spark, odd_dir):
+    for _ in range(2):  # a second run on the same day leaves the same backups
+        found = maintenance.backup_storage_report(spark, odd_dir)
+        assert_same(found.drop("stored_bytes", "path"), duck(odd_dir), maintenance.BACKUP_STORAGE_REPORT_SQL)
+    rows = found.collect()
+    assert all(r.stored_bytes > 0 and r.path.endswith(f"backup_date={r.backup_date}") for r in rows)
