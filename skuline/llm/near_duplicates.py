@@ -9,7 +9,9 @@
 4. The others are compared by blocks: agreeing coordinates are counted for all pairs of a block,
    and pairs with enough of them are confirmed on the full sets. A task emits links that
    span what it has found connected, never all pairs.
-5. Links form connected components.
+5. A long list is dealt to several blocks, and a few of its members go into each. Near copies are connected
+   through these, so only members still apart from most of their list are compared with its other blocks.
+6. Links form connected components.
 """
 
 from __future__ import annotations
@@ -28,8 +30,10 @@ from skuline.llm.word_arrays import Texts, find_words, gram_hashes, mix, range_h
 COORDINATES = 20
 MATCHES = 3
 POSTED = COORDINATES - MATCHES + 1
-#: Longer posting lists are compared in pairs of blocks of about this many classes.
+#: Longer posting lists are dealt to blocks of about this many classes.
 BLOCK = 1000
+#: So many members of a long list are in all its blocks.
+PIVOTS = 4
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 2**31, (2 * COORDINATES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 2**32, (2 * COORDINATES, 1), dtype=np.uint32)
@@ -146,11 +150,33 @@ def _common_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
 def _links(documents: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between classes, enough to connect all that belong together."""
     postings = stored(_postings(classes), "postings")
-    lists = _lists_to_compare(postings)
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id", F.lit(1)), blocks).cast("int")
-    members = postings.join(lists, "posting").select("posting", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    members = members.select("id", F.xxhash64("posting", F.least("own", "other"), F.greatest("own", "other")).alias("comparison"))
+    listed = postings.join(_lists_to_compare(postings), "posting").select("posting", "id", blocks.alias("blocks"), F.pmod(F.xxhash64("id", F.lit(1)), blocks).cast("int").alias("block"))
+    listed = stored(listed, "posting-lists")
+    long = listed.where("blocks > 1")
+    pivots = long.groupBy("posting", "blocks", F.pmod(F.xxhash64("id", F.lit(2)), F.lit(PIVOTS)).alias("pivot")).agg(F.min("id").alias("id"))
+    links = stored(_compared(documents, _comparisons(listed, pivots), size, percent), "links")
+    if long.isEmpty():
+        return links
+
+    labelled = long.join(components(links), "id", "left").withColumn("label", F.coalesce("component_id", "id")).drop("component_id")
+    counts = labelled.groupBy("posting", "label").agg(F.count("*").alias("n"))
+    divided = counts.groupBy("posting").agg(F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
+    apart = stored(labelled.join(divided.select("posting", F.col("main.label").alias("main")), "posting"), "lists-apart")
+    others = apart.where("label != main")
+    if others.isEmpty():
+        return links
+    return links.unionByName(_compared(documents, _comparisons(apart, others), size, percent)).distinct()
+
+
+def _comparisons(listed: DataFrame, everywhere: DataFrame) -> DataFrame:
+    """``id`` and ``comparison`` of all members in their own block, and of some in every block of their list."""
+    spread = everywhere.select("posting", "id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return listed.select("posting", "id", "block").unionByName(spread).select("id", F.xxhash64("posting", "block").alias("comparison"))
+
+
+def _compared(documents: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links found within comparisons, given as rows of ``id`` and ``comparison``."""
     members = stored(members, "comparisons")
 
     # always by sort and merge: the classes to compare grow with the corpus, so no size of it should depend on a broadcast

@@ -90,7 +90,9 @@ def edited(words, changes, seed):
     return out
 
 
-def test_near_duplicate_components_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [1000, 40])
+def test_near_duplicate_components_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     base, texts = prose(1, 120), [None, "", "one", "ONE", "two words", "two  words\n"]
     texts += [" ".join(edited(base, k % 7, k)) for k in range(1100)]  # more than one block of near copies
     texts += [" ".join(prose(k, 40)) for k in range(100, 140)]
@@ -116,6 +118,27 @@ def test_near_duplicate_components_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_components(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_comparisons_grow_with_near_copies(spark, monkeypatch):
+    """Twice as many near copies give about twice as many rows to compare, in one group."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    written, base = [], prose(1, 120)
+    keep = near_duplicates.stored
+
+    def counted(df, purpose):
+        found = keep(df, purpose)
+        written.extend([found.count()] if purpose == "comparisons" else [])
+        return found
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    totals = []
+    for n in (1000, 2000):
+        written.clear()
+        docs = documents(spark, [" ".join(edited(base, k % 4, k)) for k in range(n)])
+        assert near_duplicates.near_duplicate_components(docs, 3, 80).select("component_id").distinct().count() == 1
+        totals.append(sum(written))
+    assert totals[1] < 2.6 * totals[0]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     passage, copy = prose(1, 60), " ".join(prose(9, 70))
     texts = [" ".join(prose(k, 80) + passage[k : 60 - k] + prose(k + 50, 30)) for k in range(2, 8)]
