@@ -166,7 +166,7 @@ def _links(documents: DataFrame, classes: DataFrame, size: int, percent: int) ->
     others = apart.where("label != main")
     if others.isEmpty():
         return links
-    return links.unionByName(_compared(documents, _comparisons(apart, others), size, percent)).distinct()
+    return links.unionByName(_compared(documents, _comparisons(apart, others), size, percent, most=False)).distinct()
 
 
 def _comparisons(listed: DataFrame, everywhere: DataFrame) -> DataFrame:
@@ -175,12 +175,14 @@ def _comparisons(listed: DataFrame, everywhere: DataFrame) -> DataFrame:
     return listed.select("posting", "id", "block").unionByName(spread).select("id", F.xxhash64("posting", "block").alias("comparison"))
 
 
-def _compared(documents: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links found within comparisons, given as rows of ``id`` and ``comparison``."""
+def _compared(documents: DataFrame, members: DataFrame, size: int, percent: int, most: bool = True) -> DataFrame:
+    """Links found within comparisons, given as rows of ``id`` and ``comparison``; ``most`` says that these name a
+    large share of all documents. Otherwise Spark sends the ids to the texts while they are few."""
     members = stored(members, "comparisons")
 
-    # always by sort and merge: the classes to compare grow with the corpus, so no size of it should depend on a broadcast
-    wanted = members.groupBy("id").agg(F.count("*").alias("n")).hint("merge")
+    wanted = members.groupBy("id").agg(F.count("*").alias("n"))
+    if most:  # always by sort and merge: these classes grow with the corpus, so no size of it should depend on a broadcast
+        wanted = wanted.hint("merge")
     texts = documents.select(F.col("doc_id").alias("id"), "text").join(wanted, "id").select("id", "text")
 
     def packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
