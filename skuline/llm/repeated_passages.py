@@ -156,18 +156,13 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     return _passages(*_matches(documents, min_words), min_words)
 
 
-def _cut_words(text: str, spans: list[dict], doc_id: int) -> str:
+def _cut_words(text: str, spans: dict[str, list[dict]]) -> str:
     """The text without its repeated words and the white space after them; see ``without_repeated_passages``."""
     words = find_words(next(text_blocks(pa.array([text]))))
     gone = np.zeros(len(words.starts) + 1, bool)
-    own = [x for x in spans if x["first_doc_id"] == doc_id]
-    for part, value in (
-        ([x for x in own if not x["is_first"]], True),
-        ([x for x in own if x["is_first"]], False),
-        ([x for x in spans if x["first_doc_id"] != doc_id], True),
-    ):
-        for x in part:
-            gone[x["first_word"] : x["end_word"]] = value
+    for kind, value in (("again", True), ("first", False), ("elsewhere", True)):
+        for span in spans[kind] or []:
+            gone[span["first_word"] : span["end_word"]] = value
     data, kept, at = text.encode(), [], 0
     edges = np.flatnonzero(np.diff(gone, prepend=False))
     for first, end in edges.reshape(-1, 2):
@@ -185,13 +180,19 @@ def without_repeated_passages(documents: DataFrame, min_words: int = 50) -> Data
     found, same = _matches(documents, min_words)
     found = found.withColumn("own", F.col("first_doc_id") == F.col("doc_id"))
     passages = _passages(found, same, min_words, ("is_first", "own"))
-    changed = passages.where("not is_first").select("doc_id").distinct()
-    spans = passages.join(changed, "doc_id", "left_semi").groupBy("doc_id")
-    spans = stored(spans.agg(F.collect_list(F.struct("first_word", "end_word", "is_first", "first_doc_id")).alias("__spans")), "repeated-passages")
+    # first places only matter to texts that repeat them themselves
+    own, span = F.col("first_doc_id") == F.col("doc_id"), F.struct("first_word", "end_word")
+    spans = passages.groupBy("doc_id").agg(
+        F.collect_list(F.when(~own, span)).alias("elsewhere"),
+        F.collect_list(F.when(own & ~F.col("is_first"), span)).alias("again"),
+        F.collect_list(F.when(own & F.col("is_first"), span)).alias("first"),
+    )
+    spans = spans.where((F.size("elsewhere") > 0) | (F.size("again") > 0))
+    kept = F.when(F.size("again") > 0, F.col("first"))
+    spans = stored(spans.select("doc_id", F.struct("elsewhere", "again", kept.alias("first")).alias("__spans")), "repeated-passages")
 
     def cut(batch: pa.RecordBatch) -> pa.Array:
-        rows = zip(batch["__text"].to_pylist(), batch["__spans"].to_pylist(), batch["doc_id"].to_pylist())
-        return pa.array([_cut_words(text, found, doc_id) for text, found, doc_id in rows], pa.string())
+        return pa.array([_cut_words(text, found) for text, found in zip(batch["__text"].to_pylist(), batch["__spans"].to_pylist())], pa.string())
 
     texts = documents.withColumnRenamed("text", "__text").join(spans, "doc_id")
     changed = with_arrow_column(texts, "text", "string", cut).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
