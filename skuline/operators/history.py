@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,11 +32,11 @@ def _orderable(t: T.DataType) -> bool:
     return not isinstance(t, T.MapType)
 
 
-def versions_per_time(staged: DataFrame, key: str, time_col: str, tiebreak: str) -> DataFrame:
-    """One row per (key, time): the row with the lowest ``tiebreak`` (NULL last), then the
-    smallest remaining columns, so the choice among full ties is repeatable."""
+def versions_per_time(staged: DataFrame, key: str, time_col: str, tiebreak: str, prefer: Sequence[Column] = ()) -> DataFrame:
+    """One row per (key, time): the row with the lowest ``tiebreak`` (NULL last), then the first by
+    ``prefer``, then the smallest remaining columns, so the choice among full ties is repeatable."""
     used = [key, time_col, tiebreak]
-    return first_per_key(staged, [key, time_col], [F.col(tiebreak).asc_nulls_last(), *_then_by(staged, used)])
+    return first_per_key(staged, [key, time_col], [F.col(tiebreak).asc_nulls_last(), *prefer, *_then_by(staged, used)])
 
 
 def scd2_window(
@@ -342,13 +342,14 @@ def backfill_changes(
     key: str = "product_nk",
     time_col: str = "updated_at",
     tiebreak: str = "row_idx",
+    prefer: Sequence[Column] = (),
 ) -> DataFrame:
     """The history with changes inserted at their own time, however late they were delivered.
 
     A merge ignores a change older than a key's open version; here it becomes a version between its
     neighbours. Each (key, change time) of either side gives one version that lasts until the key's next
     one. Where both sides have a time, the history's row counts; of several changes at one time, that with
-    the lowest ``tiebreak``. Changes without a key are ignored. Output: key, attributes, ``valid_from``,
+    the lowest ``tiebreak``, and of rows still tied the first by ``prefer``. Changes without a key are ignored. Output: key, attributes, ``valid_from``,
     ``valid_to``, ``is_current`` and ``origin`` ('history' or 'feed').
 
     Only keys with a new time, and keys whose versions overlap, repeat or leave gaps, are built anew; all other rows
@@ -364,8 +365,8 @@ def backfill_changes(
     columns = [key, *attributes, "valid_from"]
     kept = history.join(rebuilt_keys, key, "left_anti").select(*columns, "valid_to", F.lit("history").alias("origin"))
     old = history.join(rebuilt_keys, key, "left_semi").select(*columns)
-    old = first_per_key(old, [key, "valid_from"], [F.col(a).asc_nulls_last() for a in attributes])
-    new = versions_per_time(timed.join(new_times, [key, "valid_from"], "left_semi"), key, "valid_from", tiebreak)
+    old = first_per_key(old, [key, "valid_from"], [*prefer, *[F.col(a).asc_nulls_last() for a in attributes]])
+    new = versions_per_time(timed.join(new_times, [key, "valid_from"], "left_semi"), key, "valid_from", tiebreak, prefer)
     versions = old.withColumn("origin", F.lit("history")).unionByName(new.select(*columns, F.lit("feed").alias("origin")))
     bounded = with_neighbors(versions, [key], ["valid_from"], ["valid_from"], prev_prefix=None, next_prefix="next_")
     rebuilt = bounded.select(*columns, F.col("next_valid_from").alias("valid_to"), "origin")

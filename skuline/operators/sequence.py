@@ -87,3 +87,25 @@ def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], v
     inside = Window.partitionBy(*_PARTS).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     rows = rows.withColumn("__inside", F.sum("__value").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return rows.join(offsets, _PARTS, "left").select(*df.columns, (F.col("__inside") + F.col("__offset")).alias(out_col))
+
+
+def with_latest(events: DataFrame, versions: DataFrame, key: str, event_time: str, version_time: str, carry: Sequence[str]) -> DataFrame:
+    """Add ``carry`` of the latest row of ``versions`` with the event's key and a time not after the event's.
+
+    An as-of join: both sides are dealt by key and slice, and each slice learns the latest version before
+    it, so no task holds all events of a busy key. Every event stays; without such a version, key or time
+    the added columns are NULL. Of versions with equal key and time that with the highest ``carry`` counts.
+    """
+    known = versions.where(F.col(key).isNotNull() & F.col(version_time).isNotNull())
+    version = F.struct(F.col(version_time).alias("at"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)])
+    known = known.select(F.col(key).alias("k"), F.col(version_time).alias("at"), version.alias("version"))
+    happened = events.select(F.col(key).alias("k"), F.col(event_time).alias("at"), F.struct(*events.columns).alias("event"))
+    rows = with_slices(known.unionByName(happened, allowMissingColumns=True), ["k"], "at")
+
+    by_slice = Window.partitionBy("__key").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    latest = rows.groupBy(*_PARTS).agg(F.max("version").alias("latest"))
+    before = latest.select(*_PARTS, F.max("latest").over(by_slice).alias("before"))
+    inside = Window.partitionBy(*_PARTS).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("inside", F.max("version").over(inside)).where(F.col("event").isNotNull()).join(before, _PARTS, "left")
+    chosen = F.coalesce("inside", "before")
+    return found.select("event.*", *[chosen[f"c{i}"].alias(c) for i, c in enumerate(carry)])

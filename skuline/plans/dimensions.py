@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skuline.operators.history import as_of, backfill_changes, scd2_from_snapshot, scd2_window, snapshot_changes, snapshot_merge
 from skuline.plans.staging import ATTRIBUTES, DEFAULT_RUN_TS, STAGED_PRODUCTS_SQL, staged_feed
@@ -60,10 +61,11 @@ def snapshot_merge_batch(spark: SparkSession, source_dir: str, run_ts: dt.dateti
 def late_change_backfill(spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The kept history with every change of the feed at its own time, also those that came too late for the daily merge.
 
+    Of rows that nothing else tells apart, that with the highest price counts.
     Published as ``snapshots.product_history_backfilled``; the kept history is only read.
     """
     history = read_table(spark, source_dir, "product_history")
-    corrected = backfill_changes(history, staged_feed(spark, source_dir, run_ts), ATTRIBUTES)
+    corrected = backfill_changes(history, staged_feed(spark, source_dir, run_ts), ATTRIBUTES, prefer=[F.col("price").desc_nulls_last()])
     return publish_table(corrected, "snapshots", "product_history_backfilled")
 
 
@@ -179,7 +181,7 @@ changes AS (
   SELECT product_nk, {_ATTR_SQL}, updated_at, 'feed', row_idx FROM staged WHERE product_nk IS NOT NULL),
 versions AS (
   SELECT * FROM changes
-  QUALIFY row_number() OVER (PARTITION BY product_nk, valid_from ORDER BY origin DESC, row_idx ASC NULLS LAST,
+  QUALIFY row_number() OVER (PARTITION BY product_nk, valid_from ORDER BY origin DESC, row_idx ASC NULLS LAST, price DESC NULLS LAST,
     {", ".join(a + " ASC NULLS LAST" for a in ATTRIBUTES)}) = 1)
 SELECT product_nk, {_ATTR_SQL}, valid_from, lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current, origin
 FROM versions WINDOW w AS (PARTITION BY product_nk ORDER BY valid_from)"""

@@ -151,6 +151,46 @@ def reload_raw_table(spark: SparkSession, root: str, files: Sequence[str] | None
     return publish_table(good.drop("source_file"), "staging", "raw_products")
 
 
+def quarantined_lines(spark: SparkSession) -> DataFrame:
+    """The lines that the last reload kept out of the raw table, each with its file and reason, as they were delivered."""
+    rejects = spark.table("staging.raw_products_rejects")
+    return rejects.select(F.col("file").alias("source_file"), F.col("reject_reason").alias("reason"), *RAW_COLUMNS)
+
+
+def contract_checked_load(spark: SparkSession, root: str, agreed: Sequence[str] = RAW_COLUMNS, most_columns: int = 64) -> DataFrame | None:
+    """Full reload of ``staging.raw_products`` from files whose headers drift.
+
+    Columns are found by the names in each file's header, in any order; columns that nobody agreed on are ignored.
+    A file without one of the ``agreed`` columns is refused whole and reported in ``staging.raw_products_refused_files``
+    with what it lacks; the others load. Rejected lines of accepted files go to ``staging.raw_products_rejects``.
+    Every header is checked before a table changes. Fields after the first ``most_columns`` of a line are not seen,
+    so an agreed column out there counts as missing. Without an accepted file there is no load and ``None`` is returned.
+    """
+    ensure_layers(spark)
+    fields = [f"field_{i}" for i in range(most_columns)]
+    raw = (
+        spark.read.schema(", ".join(f"{f} string" for f in fields))
+        .options(header="false", quote='"', escape='"', multiLine="true", recursiveFileLookup="true", pathGlobFilter=f"*{FEED_FILE_SUFFIX}")
+        .csv(root)
+    )
+    # one task reads a file from its start to its end, so the header has the lowest number
+    lines = _landed(raw.select(relative_path(F.col("_metadata.file_path"), root).alias("source_file"), F.monotonically_increasing_id().alias("line"), F.array(*fields).alias("fields")))
+    headers = lines.groupBy("source_file").agg(F.min("line").alias("header_line"), F.min_by("fields", "line").alias("header"))
+    headers = headers.withColumn("missing_columns", F.array_except(F.array(*[F.lit(c) for c in agreed]), "header"))
+    accepted = headers.where(F.size("missing_columns") == 0).select("source_file", "header_line", "header")
+    none_accepted = accepted.isEmpty()
+    publish_table(headers.where(F.size("missing_columns") > 0).select("source_file", "missing_columns"), "staging", "raw_products_refused_files")
+    if none_accepted:
+        return None
+    named = lines.join(accepted, "source_file").where(F.col("line") > F.col("header_line")).select(
+        *[_null_rules(F.get("fields", (F.array_position("header", F.lit(c)) - 1).cast("int"))).alias(c) for c in agreed],
+        F.col("source_file").alias("feed_file"), "source_file", F.lit(None).cast("string").alias(CORRUPT),
+    )
+    good, bad = split_raw_lines(named)
+    publish_table(bad, "staging", "raw_products_rejects")
+    return publish_table(good.drop("source_file"), "staging", "raw_products")
+
+
 def listed_files_load(spark: SparkSession, root: str, listing: DataFrame, first_day, last_day) -> DataFrame | None:
     """Load the delivered files named in a file listing for a range of feed days.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from skuline.jobs import audit, maintenance, replay
-from skuline.plans import analytics, dimensions, feed, quality, staging
+from skuline.plans import analytics, dimensions, feed, links, quality, staging
 
 
 def _pairs(module, names):
@@ -15,6 +15,7 @@ CHECKED = [
     *_pairs(dimensions, ["product_scd2_window", "product_scd2_window_lagged", "product_scd2_from_snapshot",
                          "snapshot_merge_batch", "product_as_of", "snapshot_change_rows", "late_change_backfill"]),
     *_pairs(audit, ["audited_daily_publish"]),
+    *_pairs(links, ["product_source_coverage", "version_source_trace", "stock_fact_load", "year_over_year_prices"]),
     *_pairs(quality, ["missing_key_rows", "unexpected_availability_values", "denied_currency_values", "blank_title_rows",
                       "constant_price_products", "sparse_gtin_brands", "brands_without_price", "orphan_stock_products",
                       "stale_store_stock", "promotion_discount_out_of_range", "inverted_promotion_dates",
