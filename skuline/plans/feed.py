@@ -248,19 +248,23 @@ def brand_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_distinct_profile(spark: SparkSession, source_dir: str, log_entries: int = 14) -> DataFrame:
     """Per raw column: rows, exact NULL count and an approximate distinct count.
 
-    The table is read once in long form (column name, value as text), so one theta sketch per
-    column is built by a grouped aggregate with map-side combine. A sketch keeps up to
-    2 ** ``log_entries`` hashes: smaller counts are exact, larger ones have a standard error below 1%.
+    One aggregate without a key keeps a theta sketch for each column, so a row is read once and only one
+    small row for each task is shuffled. A sketch keeps up to 2 ** ``log_entries`` hashes: smaller counts are
+    exact, larger ones have a standard error below 1%.
     """
     feed = read_table(spark, source_dir, "product_feed")
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in feed.columns])
-    # hashed first, because sketches leave out empty text
-    value = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
-    return feed.select(F.inline(pairs)).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.theta_sketch_estimate(F.theta_sketch_agg(value, log_entries)).alias("approx_distinct"),
-    )
+    profiles = []
+    for name in feed.columns:
+        value = F.col(f"`{name}`")
+        # hashed first, because sketches leave out empty text
+        sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value.cast("string"))), log_entries)
+        profiles.append(F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(value.isNull()).alias("null_count"),
+            F.theta_sketch_estimate(sketch).alias("approx_distinct"),
+        ))
+    return feed.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def approx_price_quantiles_by_brand(spark: SparkSession, source_dir: str, accuracy: int = 1000) -> DataFrame:
