@@ -421,7 +421,8 @@ def overlap_failures(
     square = F.col("m") * F.col("m")
     same = proper.agg(F.sum(F.when(F.col("ve") > F.col("vf"), square).otherwise(-square)).alias("same"))
     pairs = per_key.agg(F.sum(2 * F.col("p") - F.col("n") * F.col("n")).alias("pairs"))
-    total = pairs.join(same).select(F.coalesce(F.col("pairs") - F.col("same"), F.lit(0)).cast("bigint").alias("failures"))
+    both = pairs.unionByName(same.select((-F.col("same")).alias("pairs")))
+    total = both.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("failures"))
     if not reversed_keys.isEmpty():
         odd = df.join(reversed_keys.select(F.col("k").alias(key)), key, "left_semi")
         total = total.unionByName(count_rows(name, no_overlaps(odd, key, valid_from, valid_to)).select("failures")).agg(F.sum("failures").alias("failures"))
