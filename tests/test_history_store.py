@@ -12,6 +12,8 @@ from skuline.functions.cleaning import parse_feed_time, whole_number
 from skuline.jobs.replay import HistoryStore, file_contents, history_replay_by_day
 from skuline.plans.analytics import feed_file_reconciliation
 from skuline.plans.dimensions import HISTORY_COLUMNS
+from skuline.plans.staging import ATTRIBUTES
+from skuline.session import read_table
 from skuline.streaming.feed_stream import stream_snapshot_merge, summed_file_counts
 from tests.compare import rows_of
 
@@ -124,3 +126,26 @@ def test_history_can_be_read_as_it_was_stored(spark, source, tmp_path):
     assert rows_of(store.history(third)) == rows_of(store.history()) and keys(store.history()) == ["a", "a", "e"]
     with pytest.raises(ValueError):
         store.history(start - dt.timedelta(seconds=1))
+
+
+def test_small_batches_rewrite_only_the_buckets_of_their_keys(spark, tmp_path, sf0001):
+    """Keys that a batch does not name keep their files; the history equals that of a store with one bucket."""
+    history = read_table(spark, sf0001, "product_history")
+    known = history.where("valid_to is null").orderBy("product_nk").first()
+    batch = history.where(F.col("product_nk") == known.product_nk).limit(1).select(
+        "product_nk", *ATTRIBUTES, F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz").alias("updated_at"), F.lit(1).alias("row_idx")
+    )
+    stores = [HistoryStore(spark, str(tmp_path / str(n)), HISTORY_COLUMNS, bucket_count=n) for n in (1, 8)]
+    for store in stores:
+        store.initialize(history)
+        assert store.apply("one key", batch) and not store.apply("one key", batch)
+        assert store.apply("nothing", batch.limit(0))
+    whole, divided = stores
+    assert rows_of(whole.history()) == rows_of(divided.history())
+    assert rows_of(whole.open_versions()) == rows_of(divided.open_versions())
+    reopened = HistoryStore(spark, divided.path, HISTORY_COLUMNS, bucket_count=3)
+    assert rows_of(reopened.history()) == rows_of(divided.history())
+    start, one_key, nothing = divided.commits()
+    assert len(one_key.buckets) == 1 and nothing.buckets == []
+    written = [spark.read.parquet(f"{s.path}/state/commit={s.commits()[1].folder}").count() for s in stores]
+    assert written[1] < written[0] / 3
