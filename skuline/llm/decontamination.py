@@ -11,8 +11,10 @@ WINDOW = 10
 #: Word characters are 0-9, a letter of a to z in either case, and everything outside ASCII.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-#: Up to so many benchmark windows (at most some 100 MB) go to every executor; more are joined by shuffle.
-MAX_BROADCAST_WINDOWS = 1_000_000
+#: Benchmark windows of up to so many bytes go to every executor; more are joined by shuffle.
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+#: What a window takes besides its text: its set's number and the entry of the hash table.
+_BYTES_PER_WINDOW = 64
 _WORDS_PER_ROW = 4000
 
 
@@ -41,21 +43,17 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     return every.groupBy("window", "size").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
 
 
-def contaminated_spans(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Where documents (doc_id, text) repeat benchmark items (item_id, text).
+def _hits(documents: DataFrame, windows: DataFrame) -> DataFrame:
+    """``doc_id``, ``at``, ``size`` and ``item_set`` of every place where a document repeats one of the stored windows.
 
-    One row for each document with a hit: ``doc_id``, ``spans`` (array of ``at``, the number of
-    a word from 0, and ``size`` in words, in text order, overlapping ones not joined) and
-    ``items`` (ids of the items, sorted). Windows are compared as whole strings. Documents are cut into overlapping rows of some
-    thousand words first, so a very long text never becomes one huge row of windows. Rows that
-    share a doc_id count as one document with all their hits. An empty table on either side
-    gives no rows."""
-    known = stored(benchmark_windows(benchmark, window), "benchmark-windows")
-    counts = known.groupBy("size").count().collect()  # at most one row for each length up to ``window``
+    Documents are cut into overlapping rows of some thousand words first, so a very long text never becomes one huge
+    row of windows."""
+    weight = F.sum(F.octet_length("window") + _BYTES_PER_WINDOW).alias("bytes")
+    weights = windows.groupBy("size").agg(weight).collect()  # at most one row for each length up to that of a window
     found = None
-    for size, count in sorted((r["size"], r["count"]) for r in counts):
-        same_size = known.where(F.col("size") == size)
-        if count <= MAX_BROADCAST_WINDOWS:
+    for size, total in sorted((r["size"], r["bytes"]) for r in weights):
+        same_size = windows.where(F.col("size") == size).select("window", "size", "item_set")
+        if total <= MAX_BROADCAST_BYTES:
             same_size = F.broadcast(same_size)
         tokens = documents.select("doc_id", words(F.col("text")).alias("tokens"))
         starts = F.sequence(F.lit(0), F.greatest(F.size("tokens") - 1, F.lit(0)), F.lit(_WORDS_PER_ROW))
@@ -63,14 +61,42 @@ def contaminated_spans(documents: DataFrame, benchmark: DataFrame, window: int =
         # the outer form of explode keeps Spark from deriving a filter that would split each text once for every word
         part = tokens.select("doc_id", F.explode_outer(parts).alias("part")).select("doc_id", "part.first", "part.tokens")
         spans = part.select("doc_id", F.explode_outer(_windows("tokens", size, F.col("first"))).alias("w")).select("doc_id", "w.at", "w.window")
-        hits = spans.join(same_size, "window").select("doc_id", "at", "size", "items")
+        hits = spans.join(same_size, "window").select("doc_id", "at", "size", "item_set")
         found = hits if found is None else found.unionByName(hits)
     if found is None:
-        found = documents.limit(0).join(known.limit(0)).select("doc_id", F.lit(0).alias("at"), "size", "items")
-    return found.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("at", "size"))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-    )
+        return documents.select("doc_id", F.lit(0).alias("at"), F.lit(0).alias("size"), F.lit("").alias("item_set")).limit(0)
+    return found
+
+
+def _spans() -> Column:
+    return F.sort_array(F.collect_set(F.struct("at", "size"))).alias("spans")
+
+
+def _stored_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """The windows of the items with ``item_set``, which names the set of items that hold each."""
+    items = F.array_join(F.transform("items", lambda x: x.cast("string")), ",")
+    return stored(benchmark_windows(benchmark, window).withColumn("item_set", F.md5(items.cast("binary"))), "benchmark-windows")
+
+
+def contaminated_spans(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Where documents (doc_id, text) repeat benchmark items (item_id, text).
+
+    One row for each document with a hit: ``doc_id``, ``spans`` (array of ``at``, the number of
+    a word from 0, and ``size`` in words, in text order, overlapping ones not joined) and
+    ``items`` (ids of the items, sorted). Windows are compared as whole strings. Rows that
+    share a doc_id count as one document with all their hits. An empty table on either side
+    gives no rows.
+
+    Hits carry a short name for the set of items that share a window; the ids are looked up once
+    for each document and set, so a line that very many items share is not copied to every hit."""
+    windows = _stored_windows(benchmark, window)
+    sets = F.sort_array(F.collect_set("item_set")).alias("item_sets")
+    found = stored(_hits(documents, windows).groupBy("doc_id").agg(_spans(), sets), "contaminated-spans")
+    members = windows.groupBy("item_set").agg(F.first("items").alias("items")).select("item_set", F.explode("items").alias("item"))
+    each = found.select(F.col("doc_id").alias("__id"), F.explode("item_sets").alias("item_set")).join(members, "item_set")
+    items = each.groupBy("__id").agg(F.sort_array(F.collect_set("item")).alias("__items"))
+    named = found.join(items, F.col("doc_id").eqNullSafe(F.col("__id")), "left")
+    return named.select("doc_id", "spans", F.coalesce("__items", F.array()).alias("items"))
 
 
 def covered_words(spans: Column) -> Column:
@@ -91,7 +117,8 @@ def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
     Documents with a hit go; if all their hits are items shorter than the window, only where these make up more
     than ``short_share`` of the words. With ``keep_rest`` they stay and only the hit words go, each with
     the characters between it and the word before; n_chars, if there, is counted anew."""
-    spans = stored(contaminated_spans(documents, benchmark, window), "contaminated-spans").select("doc_id", F.col("spans").alias("__spans"))
+    hits = _hits(documents, _stored_windows(benchmark, window))
+    spans = stored(hits.groupBy("doc_id").agg(_spans()), "contaminated-spans").select("doc_id", F.col("spans").alias("__spans"))
     if not keep_rest:
         hits = spans.select(F.col("doc_id").alias("__id"), F.exists("__spans", lambda s: s["size"] == window).alias("__full"), covered_words(F.col("__spans")).alias("__covered"))
         leaks = F.col("__full") | (F.col("__covered") > F.size(words(F.col("text"))) * F.lit(short_share))

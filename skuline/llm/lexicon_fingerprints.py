@@ -42,30 +42,40 @@ def lexicon(documents: DataFrame) -> DataFrame:
     return counts.where(F.col("term").isNotNull() & (F.col("n") >= max(2, RAREST * total)) & (F.col("n") <= max(2, COMMONEST * total))).select("term")
 
 
+def _subsets(terms: Column) -> Column:
+    """Sorted terms dealt into ``SUBSETS`` arrays by their first five bits, by quarters first; each stays sorted."""
+    quarters = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda quarter: F.filter(terms, lambda term: F.shiftrightunsigned(term, 62) == quarter))
+    numbers = F.sequence(F.lit(0), F.lit(SUBSETS // 4 - 1))
+
+    def deal(quarter: Column, at: Column) -> Column:
+        return F.transform(numbers, lambda i: F.filter(quarter, lambda term: F.shiftrightunsigned(term, 59) == at * (SUBSETS // 4) + i))
+
+    return F.flatten(F.transform(quarters, deal))
+
+
+def _digits(subsets: Column, thinning: int) -> Column:
+    """Four hexadecimal digits for each subset: a hash of its terms in order, one term in 2 ** ``thinning``."""
+
+    def digits(terms: Column) -> Column:
+        return F.when(F.size(terms) == 0, _EMPTY).otherwise(F.lpad(F.hex(F.xxhash64(terms).bitwiseAND(F.lit(0xFFFF))), _DIGITS, "0"))
+
+    mask = F.lit((1 << thinning) - 1)
+    return F.array_join(F.transform(subsets, lambda terms: digits(F.filter(terms, lambda term: term.bitwiseAND(mask) == 0) if thinning else terms)), "")
+
+
 def fingerprints(texts: DataFrame, known: DataFrame, keys: list[str], text: str) -> DataFrame:
     """``keys`` and the ``fingerprint`` of each text: four hexadecimal digits for each subset, zeros for
     an empty one. Equal texts have equal fingerprints; NULL is like an empty text, all zeros. A text
     without a ``known`` term has the hashes of all its terms instead, at the first thinning only.
 
-    A subset's hash combines the hashes of its distinct terms by exclusive or. That is the same for every order
-    of the terms, as if they had been sorted first, and adds up term by term without keeping lists."""
+    The distinct terms of a text are sorted, and each subset's terms are hashed in that order."""
     each = texts.select(*keys, F.explode_outer(terms(F.col(text))).alias("term"))
     kept = each.join(F.broadcast(known.withColumn("known", F.lit(True))), "term", "left")
-    subset = F.shiftrightunsigned("term", 59)  # four subsets share a 64-bit number, 16 bits each
-    part = F.shiftrightunsigned("term", 16).bitwiseAND(F.lit(0xFFFF))
-    shifted = F.when(subset % 4 == 0, F.shiftleft(part, 48)).when(subset % 4 == 1, F.shiftleft(part, 32)).when(subset % 4 == 2, F.shiftleft(part, 16)).otherwise(part)
-    kept = kept.select(*keys, "term", "known", F.shiftrightunsigned("term", 61).alias("group"), shifted.alias("part"))
-    groups = range(SUBSETS // 4)
-    numbers = {f"all_{group}": F.bit_xor(F.when(F.col("group") == group, F.col("part"))) for group in groups}
-    for thinning in THINNINGS:
-        thin = F.col("known") & (F.col("term").bitwiseAND(F.lit((1 << thinning) - 1)) == 0)
-        for group in groups:
-            numbers[f"n{thinning}_{group}"] = F.bit_xor(F.when(thin & (F.col("group") == group), F.col("part")))
-    found = kept.groupBy(*keys).agg(F.max("known").alias("any_known"), *[number.alias(name) for name, number in numbers.items()])
-    full = [F.when(F.col("any_known"), F.col(f"n{THINNINGS[0]}_{group}")).otherwise(F.col(f"all_{group}")) for group in groups]
-    thinner = [F.col(f"n{thinning}_{group}") for thinning in THINNINGS[1:] for group in groups]
-    digits = [F.lpad(F.hex(F.coalesce(number, F.lit(0))), 16, "0") for number in [*full, *thinner]]
-    return found.select(*keys, F.concat(*digits).alias("fingerprint"))
+    found = kept.groupBy(*keys).agg(F.max("known").alias("any_known"), F.collect_set(F.when(F.col("known"), F.col("term"))).alias("in_band"), F.collect_set("term").alias("all"))
+    chosen = F.sort_array(F.when(F.col("any_known"), F.col("in_band")).otherwise(F.col("all")))
+    dealt = found.select(*keys, "any_known", chosen.alias("chosen")).select(*keys, "any_known", _subsets(F.col("chosen")).alias("subsets"))
+    thinner = [F.when(F.col("any_known"), _digits(F.col("subsets"), t)).otherwise(_EMPTY * SUBSETS) for t in THINNINGS[1:]]
+    return dealt.select(*keys, F.concat(_digits(F.col("subsets"), THINNINGS[0]), *thinner).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skuline.llm.arrow_columns import with_arrow_column
@@ -46,14 +46,16 @@ class QualityModel:
 
 
 def labelled_sample(labelled: DataFrame, label: str, max_per_class: int) -> DataFrame:
-    """Up to ``max_per_class`` rows of each label value, those whose ``doc_id`` hashes lowest."""
-    values = [r[0] for r in labelled.where(F.col(label).isNotNull()).select(label).distinct().collect()]
-    order = F.xxhash64("doc_id")
-    parts = [labelled.where(F.col(label) == v).orderBy(order, "doc_id").limit(max_per_class) for v in sorted(values)]
-    sample = labelled.limit(0)
-    for part in parts:
-        sample = sample.unionByName(part)
-    return sample
+    """Up to ``max_per_class`` rows of each label value, those whose ``doc_id`` hashes lowest.
+
+    The rows are read twice, however many values there are: once to count each value, then to take the share of
+    hashes that holds about twice as many rows as wanted. Only these are ranked."""
+    place = F.xxhash64("doc_id")
+    counts = labelled.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("__value")).agg(F.count("*").alias("__n"))
+    low = place / F.lit(2.0**64) + 0.5 <= 2 * max_per_class / F.col("__n")
+    few = labelled.join(F.broadcast(counts), F.col(label) == F.col("__value")).where(low)
+    rank = F.row_number().over(Window.partitionBy(label).orderBy(place, "doc_id"))
+    return few.withColumn("__rank", rank).where(F.col("__rank") <= max_per_class).select(*labelled.columns)
 
 
 def fit(documents: DataFrame, labels: DataFrame, max_per_class: int = 2000) -> QualityModel:

@@ -243,3 +243,50 @@ def test_language_on_held_out_documents(spark, sf001):
     assert found.where("lang is not null").select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
     odd = language_classifier.with_language(documents(spark, [None, "", "12 + 3"]), model).collect()
     assert [(r.lang_pred, r.lang_score) for r in odd] == [("und", 0.0)] * 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_spans_equal_a_plain_scan(spark, monkeypatch, broadcast_bytes):
+    """Every window of every item, looked for at every word; a line that all items share among them."""
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    line = prose(90, 12)
+    items = {i: (line if i % 2 else []) + prose(i, 8 + i % 5) for i in range(40)}
+    texts = [prose(100 + i, 30) + items[i][i % 3 :] + prose(200 + i, 9) + (line[1:11] if i % 4 == 0 else []) for i in range(40)]
+    windows = {}
+    for item, found in items.items():
+        for at in range(max(1, len(found) - 9)):
+            windows.setdefault(tuple(found[at : at + 10]), set()).add(item)
+    expected = {}
+    for doc, text in enumerate(texts):
+        hits = [(at, len(w), i) for at in range(len(text)) for n in (8, 9, 10) for w in [tuple(text[at : at + n])] if len(w) == n for i in windows.get(w, ())]
+        if hits:
+            expected[doc] = (sorted({h[:2] for h in hits}), sorted({h[2] for h in hits}))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id int, text string")
+    rows = decontamination.contaminated_spans(documents(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    assert {r.doc_id: ([tuple(s) for s in r.spans], r["items"]) for r in rows} == expected
+
+
+def test_fingerprint_hashes_sorted_distinct_terms(spark):
+    """Computed anew for each subset from the terms that a text shares with the lexicon, whatever their order and number."""
+    texts = [" ".join(prose(7, 60)), " ".join(reversed(prose(7, 60) * 2)), " ".join(prose(8, 60)), "", None]
+    docs = documents(spark, texts)
+    terms = docs.select("doc_id", F.explode(lexicon_fingerprints.terms(F.col("text"))).alias("term"))
+    known = terms.where("term % 3 != 0").select("term").distinct()
+    found = {r.doc_id: r.fingerprint for r in lexicon_fingerprints.fingerprints(docs, known, ["doc_id"], "text").collect()}
+    kept = {r.doc_id: r.terms for r in terms.join(known, "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms")).collect()}
+    subsets = [
+        (doc, number, sorted(t for t in kept.get(doc, []) if (t % 2**64) >> 59 == number % 32 and t % 2 ** (3 * (number // 32)) == 0))
+        for doc in range(5) for number in range(96)
+    ]
+    hashed = spark.createDataFrame(subsets, "doc long, number int, terms array<long>").select("doc", "number", "terms", F.xxhash64("terms").alias("hash"))
+    digits = {(r.doc, r.number): f"{r.hash % 2**16:04x}" if r.terms else "0000" for r in hashed.collect()}
+    assert {doc: text.lower() for doc, text in found.items()} == {doc: "".join(digits[doc, n] for n in range(96)) for doc in range(5)}
+    assert found[0] == found[1] != found[2]
+
+
+def test_sample_takes_the_lowest_hashes_of_each_label(spark):
+    labelled = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "rare").when(F.col("id") % 10 < 9, "common").alias("label"))
+    found = {tuple(r) for r in quality_classifier.labelled_sample(labelled, "label", 500).collect()}
+    hashed = labelled.where("label is not null").withColumn("hash", F.xxhash64("doc_id")).orderBy("hash").collect()
+    assert found == {(r.doc_id, r.label) for value in ("rare", "common") for r in [r for r in hashed if r.label == value][:500]}
+    assert quality_classifier.labelled_sample(labelled.limit(0), "label", 500).count() == 0
