@@ -149,3 +149,11 @@ def test_small_batches_rewrite_only_the_buckets_of_their_keys(spark, tmp_path, s
     assert len(one_key.buckets) == 1 and nothing.buckets == []
     written = [spark.read.parquet(f"{s.path}/state/commit={s.commits()[1].folder}").count() for s in stores]
     assert written[1] < written[0] / 3
+
+
+def test_waiting_days_are_written_once_and_committed_one_by_one(spark, source, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "store"), HISTORY_COLUMNS)
+    again = ("a", "2024-06-04 08:00:00", NEXT_DAY[2])
+    assert keys(history_replay_by_day(spark, source(FIRST, EARLIER_DAY, NEXT_DAY, again), store.path)) == ["a", "a", "c", "e"]
+    assert [len(c.buckets) > 0 for c in store.commits()] == [True] * 4
+    assert len({c.folder for c in store.commits()}) == 2 and len(os.listdir(f"{store.path}/state")) == 2
