@@ -11,6 +11,8 @@
    span what it has found connected, never all pairs.
 5. A long list is dealt to several blocks, and a few of its members go into each. Near copies are connected
    through these, so only members still apart from most of their list are compared with its other blocks.
+   If these are many, the list is first divided by a second agreeing coordinate, then by a third.
+   No comparison holds more than about two blocks.
 6. Links form connected components.
 """
 
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skuline.llm.connected import components
@@ -75,24 +77,32 @@ def _signatures(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(rows, "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
-def _postings(classes: DataFrame) -> DataFrame:
-    """One row for each class and posted coordinate."""
+def _postings(members: DataFrame, agreed: int = 0) -> DataFrame:
+    """One row for each member and posted coordinate. Members of lists that agree on some coordinates already
+    (``id``, ``label``, ``signature``, ``posting``, ``path``) are posted under each later one too.
+
+    ``path`` holds the coordinates of a list in rising order, so two signatures meet in the list of their first ones."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = np.arange(POSTED, dtype=np.uint64)
+        number = np.arange(POSTED + agreed)
         for batch in batches:
-            ids = np.repeat(batch["id"].to_numpy(), POSTED)
-            values = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint64).reshape(-1, COORDINATES)[:, :POSTED]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(mix(values + number).ravel().view(np.int64))], ["id", "posting"])
+            values = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint64).reshape(-1, COORDINATES)[:, : POSTED + agreed]
+            path, posting = batch["path"].to_numpy(), batch["posting"].to_numpy().view(np.uint64)
+            row, column = np.nonzero(number[None, :] >= (path % 32)[:, None])
+            found = mix(posting[row] + mix(values[row, column] + column.astype(np.uint64)))
+            columns = [batch["id"].take(pa.array(row)), batch["label"].take(pa.array(row)), pa.array(found.view(np.int64)), pa.array(path[row] * 32 + column + 1)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "label", "posting", "path"])
 
-    return classes.select("id", "signature").mapInArrow(rows, "id long, posting long")
+    return members.select("id", "label", "signature", "posting", "path").mapInArrow(rows, "id long, label long, posting long, path long")
 
 
 def _lists_to_compare(postings: DataFrame) -> DataFrame:
-    """Posting lists of two classes or more, one for each distinct set of members."""
+    """Posting lists with members of two labels or more, one for each distinct set of members: that of the first coordinates."""
     member = F.xxhash64("id")
-    lists = postings.groupBy("posting").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.bit_xor(member).alias("members"), F.bit_xor(F.xxhash64(member)).alias("check"))
-    return lists.where(F.col("n") > 1).groupBy("n", "low", "members", "check").agg(F.min("posting").alias("posting")).select("posting", "n")
+    lists = postings.groupBy("posting", "path").agg(
+        F.count("*").alias("n"), F.min("id").alias("low"), F.bit_xor(member).alias("members"), F.bit_xor(F.xxhash64(member)).alias("check"), (F.min("label") < F.max("label")).alias("divided")
+    )
+    return lists.where("divided").groupBy("n", "low", "members", "check").agg(F.min(F.struct("path", "posting")).alias("list")).select("list.posting", "list.path", "n")
 
 
 class _Links:
@@ -149,30 +159,51 @@ def _common_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
 
 def _links(documents: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between classes, enough to connect all that belong together."""
-    postings = stored(_postings(classes), "postings")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    listed = postings.join(_lists_to_compare(postings), "posting").select("posting", "id", blocks.alias("blocks"), F.pmod(F.xxhash64("id", F.lit(1)), blocks).cast("int").alias("block"))
-    listed = stored(listed, "posting-lists")
-    long = listed.where("blocks > 1")
-    pivots = long.groupBy("posting", "blocks", F.pmod(F.xxhash64("id", F.lit(2)), F.lit(PIVOTS)).alias("pivot")).agg(F.min("id").alias("id"))
-    links = stored(_compared(documents, _comparisons(listed, pivots), size, percent), "links")
-    if long.isEmpty():
-        return links
-
-    labelled = long.join(components(links), "id", "left").withColumn("label", F.coalesce("component_id", "id")).drop("component_id")
-    counts = labelled.groupBy("posting", "label").agg(F.count("*").alias("n"))
-    divided = counts.groupBy("posting").agg(F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
-    apart = stored(labelled.join(divided.select("posting", F.col("main.label").alias("main")), "posting"), "lists-apart")
-    others = apart.where("label != main")
-    if others.isEmpty():
-        return links
-    return links.unionByName(_compared(documents, _comparisons(apart, others), size, percent, most=False)).distinct()
-
-
-def _comparisons(listed: DataFrame, everywhere: DataFrame) -> DataFrame:
-    """``id`` and ``comparison`` of all members in their own block, and of some in every block of their list."""
-    spread = everywhere.select("posting", "id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    return listed.select("posting", "id", "block").unionByName(spread).select("id", F.xxhash64("posting", "block").alias("comparison"))
+    members = classes.select("id", F.col("id").alias("label"), "signature", F.lit(0).cast("long").alias("posting"), F.lit(0).cast("long").alias("path"))
+    links = None
+    for agreed in range(MATCHES):
+        postings = stored(_postings(members, agreed), "postings")
+        blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+        listed = postings.select("posting", "id").join(_lists_to_compare(postings), "posting")
+        listed = stored(listed.select("posting", "path", "id", blocks.alias("blocks"), _dealt("id", 1, blocks).alias("block")), "posting-lists")
+        long = listed.where("blocks > 1")
+        pivots = long.groupBy("posting", "blocks", _dealt("id", 2, F.lit(PIVOTS)).alias("pivot")).agg(F.min("id").alias("id"))
+        found = _compared(documents, _comparisons(listed, pivots), size, percent, most=not agreed)
+        links = stored(found if links is None else links.unionByName(found).distinct(), "links")
+        if long.isEmpty():
+            return links
+
+        labelled = long.join(components(links), "id", "left").withColumn("label", F.coalesce("component_id", "id")).drop("component_id")
+        counts = labelled.groupBy("posting", "label").agg(F.count("*").alias("n"))
+        divided = counts.groupBy("posting").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("all"), F.count("*").alias("labels")).where("labels > 1")
+        apart = stored(labelled.join(divided.select("posting", F.col("main.label").alias("main"), (F.col("all") - F.col("main.n")).alias("others")), "posting"), "lists-apart")
+        # few others meet every block; many wait for the next coordinate, and after the last go to the blocks in parts
+        settled = apart if agreed == MATCHES - 1 else apart.where(F.col("others") <= BLOCK)
+        parts = F.ceil(F.col("others") / BLOCK).cast("int")
+        if not settled.where("label != main").isEmpty():
+            found = _compared(documents, _comparisons(settled, settled.where("label != main"), parts), size, percent, most=False)
+            links = stored(links.unionByName(found).distinct(), "links")
+        waiting = apart.where(F.col("others") > BLOCK)
+        if agreed == MATCHES - 1 or waiting.isEmpty():
+            return links
+        members = waiting.join(classes.select("id", "signature"), "id")
+    return links
+
+
+def _dealt(column: str, seed: int, parts: Column) -> Column:
+    return F.pmod(F.xxhash64(column, F.lit(seed)), parts).cast("int")
+
+
+def _comparisons(listed: DataFrame, everywhere: DataFrame, parts: Column | None = None) -> DataFrame:
+    """``id`` and ``comparison`` of all members in their own block, and of some in every block of their list. With
+    ``parts``, these are divided, and each block meets one part at a time."""
+    blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    if parts is None:
+        own, spread = listed.withColumn("part", F.lit(0)), everywhere.select("posting", "id", blocks, F.lit(0).alias("part"))
+    else:
+        own = listed.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        spread = everywhere.select("posting", "id", blocks, _dealt("id", 3, parts).alias("part"))
+    return own.select("posting", "id", "block", "part").unionByName(spread).select("id", F.xxhash64("posting", "block", "part").alias("comparison"))
 
 
 def _compared(documents: DataFrame, members: DataFrame, size: int, percent: int, most: bool = True) -> DataFrame:

@@ -290,3 +290,23 @@ def test_sample_takes_the_lowest_hashes_of_each_label(spark):
     hashed = labelled.where("label is not null").withColumn("hash", F.xxhash64("doc_id")).orderBy("hash").collect()
     assert found == {(r.doc_id, r.label) for value in ("rare", "common") for r in [r for r in hashed if r.label == value][:500]}
     assert quality_classifier.labelled_sample(labelled.limit(0), "label", 500).count() == 0
+
+
+def test_unrelated_members_of_a_long_list_never_meet_in_one_comparison(spark, monkeypatch):
+    """Texts that share half of their words fill long lists, but hardly any two of them are near copies."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    largest, keep = [], near_duplicates.stored
+
+    def counted(df, purpose):
+        out = keep(df, purpose)
+        if purpose == "comparisons":
+            largest.append(max([r[1] for r in out.distinct().groupBy("comparison").count().collect()], default=0))
+        return out
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    shared = " ".join(f"s{i}" for i in range(80))
+    texts = [f"{shared} " + " ".join(f"t{n}x{i}" for i in range(40)) for n in range(300)] + [f"{shared} " + " ".join(f"t7x{i}" for i in range(39))]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(documents(spark, texts), 3, 85).collect()}
+    first = min(got)
+    assert {d - first: c - first for d, c in got.items() if d != c} == {300: 7}
+    assert 0 < max(largest) <= 3.5 * near_duplicates.BLOCK
