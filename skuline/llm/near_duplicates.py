@@ -11,8 +11,8 @@
    span what it has found connected, never all pairs.
 5. A long list is dealt to several blocks, and a few of its members go into each. Near copies are connected
    through these, so only members still apart from most of their list are compared with its other blocks.
-   If these are many, the list is first divided by a second agreeing coordinate, then by a third.
-   No comparison holds more than about two blocks.
+   They meet the blocks in parts, so no comparison holds more than about two blocks. If they fill many
+   parts, the list is first divided by a second agreeing coordinate, then by a third.
 6. Links form connected components.
 """
 
@@ -36,6 +36,8 @@ POSTED = COORDINATES - MATCHES + 1
 BLOCK = 1000
 #: So many members of a long list are in all its blocks.
 PIVOTS = 4
+#: Members apart from most of their list are compared with all its blocks while they fill at most so many parts.
+PARTS = 8
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 2**31, (2 * COORDINATES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 2**32, (2 * COORDINATES, 1), dtype=np.uint32)
@@ -177,13 +179,13 @@ def _links(documents: DataFrame, classes: DataFrame, size: int, percent: int) ->
         counts = labelled.groupBy("posting", "label").agg(F.count("*").alias("n"))
         divided = counts.groupBy("posting").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("all"), F.count("*").alias("labels")).where("labels > 1")
         apart = stored(labelled.join(divided.select("posting", F.col("main.label").alias("main"), (F.col("all") - F.col("main.n")).alias("others")), "posting"), "lists-apart")
-        # few others meet every block; many wait for the next coordinate, and after the last go to the blocks in parts
-        settled = apart if agreed == MATCHES - 1 else apart.where(F.col("others") <= BLOCK)
+        # others meet every block in parts; if they are many, they wait for the next coordinate while there is one
+        settled = apart if agreed == MATCHES - 1 else apart.where(F.col("others") <= PARTS * BLOCK)
         parts = F.ceil(F.col("others") / BLOCK).cast("int")
         if not settled.where("label != main").isEmpty():
             found = _compared(documents, _comparisons(settled, settled.where("label != main"), parts), size, percent, most=False)
             links = stored(links.unionByName(found).distinct(), "links")
-        waiting = apart.where(F.col("others") > BLOCK)
+        waiting = apart.where(F.col("others") > PARTS * BLOCK)
         if agreed == MATCHES - 1 or waiting.isEmpty():
             return links
         members = waiting.join(classes.select("id", "signature"), "id")
