@@ -157,3 +157,17 @@ def test_waiting_days_are_written_once_and_committed_one_by_one(spark, source, t
     assert keys(history_replay_by_day(spark, source(FIRST, EARLIER_DAY, NEXT_DAY, again), store.path)) == ["a", "a", "c", "e"]
     assert [len(c.buckets) > 0 for c in store.commits()] == [True] * 4
     assert len({c.folder for c in store.commits()}) == 2 and len(os.listdir(f"{store.path}/state")) == 2
+
+
+def test_replay_stopped_between_days_of_one_pass_resumes_there(spark, source, tmp_path):
+    """Days written together but not committed stay unseen, and are merged once by the next run."""
+    store, folder = HistoryStore(spark, str(tmp_path / "store"), HISTORY_COLUMNS), source(FIRST, ("a", "2024-06-04 08:00:00", NEXT_DAY[2]), NEXT_DAY)
+
+    def stop(day):
+        if day == "2024-06-04":
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        history_replay_by_day(spark, folder, store.path, on_written=stop)
+    assert [(r.product_nk, r.valid_to) for r in store.history().collect()] == [("a", None)]
+    assert rows_of(history_replay_by_day(spark, folder, store.path)) == rows_of(history_replay_by_day(spark, folder))
