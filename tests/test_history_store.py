@@ -171,3 +171,20 @@ def test_replay_stopped_between_days_of_one_pass_resumes_there(spark, source, tm
         history_replay_by_day(spark, folder, store.path, on_written=stop)
     assert [(r.product_nk, r.valid_to) for r in store.history().collect()] == [("a", None)]
     assert rows_of(history_replay_by_day(spark, folder, store.path)) == rows_of(history_replay_by_day(spark, folder))
+
+
+def test_commit_records_take_no_spark_jobs_of_their_own(spark, source, tmp_path):
+    """As many Spark jobs commit twelve waiting days as two."""
+
+    def jobs(days):
+        folder = source(*[("a", f"2024-06-{d:02} 08:00:00", f"in/dt=2024-06-{d:02}/1.csv.gz") for d in range(1, days + 1)])
+        spark.sparkContext.setJobGroup(f"{days} days", "replay")
+        try:
+            store = HistoryStore(spark, str(tmp_path / f"store-{days}"), HISTORY_COLUMNS)
+            history_replay_by_day(spark, folder, store.path)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(store.commits()) == days + 1
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{days} days"))
+
+    assert jobs(12) < jobs(2) + 5
