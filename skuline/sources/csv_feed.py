@@ -127,6 +127,14 @@ def _landed(lines: DataFrame) -> DataFrame:
     return lines.sparkSession.read.schema(lines.schema).parquet(path)
 
 
+def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of the delivered files that ``files`` names in ``source_file``, once each, with its other columns.
+
+    These few rows go to every task. So the lines stay where they are, and no task has to take in all lines of a long file.
+    """
+    return lines.join(F.broadcast(files), "source_file")
+
+
 def delivered_files(spark: SparkSession, root: str) -> DataFrame:
     """``source_file`` of every delivered file under ``root``, from the listing alone; no file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{FEED_FILE_SUFFIX}").load(root)
@@ -182,7 +190,7 @@ def contract_checked_load(spark: SparkSession, root: str, agreed: Sequence[str]
     publish_table(headers.where(F.size("missing_columns") > 0).select("source_file", "missing_columns"), "staging", "raw_products_refused_files")
     if none_accepted:
         return None
-    named = lines.join(accepted, "source_file").where(F.col("line") > F.col("header_line")).select(
+    named = lines_of_files(lines, accepted).where(F.col("line") > F.col("header_line")).select(
         *[_null_rules(F.get("fields", (F.array_position("header", F.lit(c)) - 1).cast("int"))).alias(c) for c in agreed],
         F.col("source_file").alias("feed_file"), "source_file", F.lit(None).cast("string").alias(CORRUPT),
     )
