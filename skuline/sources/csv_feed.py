@@ -248,7 +248,7 @@ def strict_append(spark: SparkSession, root: str, files: Sequence[str] | None =
     lines = _landed(read_feed_csv(spark, root, only=only, with_corrupt=True).withColumn("reject_reason", reject_reason()))
     verdict = lines.groupBy("source_file").agg(F.count_if(F.col("reject_reason").isNotNull()).alias("bad_lines"))
     accepted = verdict.where(F.col("bad_lines") == 0).select("source_file")
-    rows = lines.join(accepted, "source_file", "left_semi").select(
+    rows = lines_of_files(lines, accepted).select(
         whole_number_decimal("index").alias("index"), *RAW_COLUMNS[1:], "source_file"
     )
     rows.write.mode("append").parquet(path)
