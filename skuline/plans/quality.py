@@ -229,7 +229,9 @@ def staging_check_report(
     """
     staged = staged_feed(spark, source_dir, run_ts)
     if store_failures_to:
-        store_violations({"staged_feed": staged}, STAGING_CHECKS, failure_run_folder(store_failures_to))
+        run = failure_run_folder(store_failures_to)
+        for check in STAGING_CHECKS:
+            staged.where(check.selects()).write.parquet(f"{run}/{check.name}")
     return staging_checks(staged)
 
 
