@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuline.jobs.replay import HistoryStore
+from skuline.operators.dedup import distinct_where_repeated
 from skuline.operators.history import scd2_from_snapshot, scd2_window
 from skuline.plans.dimensions import HISTORY_COLUMNS
 from skuline.plans.quality import dimension_checks, staging_checks
@@ -30,6 +31,16 @@ def run_concurrently(*steps: Callable[[], T]) -> list[T]:
         return [f.result() for f in futures]
 
 
+def latest_rows(window_dim: DataFrame) -> DataFrame:
+    """The staged row of each product that a merge takes from a batch, read off the window dimension built from that batch.
+
+    Both choose the latest time and break ties alike, so the merge need not shuffle all staged rows again.
+    """
+    return window_dim.where("is_current").select(
+        F.lit(None).cast("bigint").alias("row_idx"), "product_nk", *ATTRIBUTES, F.col("valid_from").alias("updated_at")
+    )
+
+
 def daily_refresh(
     spark: SparkSession,
     deliveries_root: str,
@@ -44,9 +55,9 @@ def daily_refresh(
     Steps: reload the raw table from the delivered files (bad lines quarantined); stage it as
     the view ``stg_products``; quarantine rows without a natural key into
     ``staging.stg_products_null_key``; run the staging checks on the rest and stop if any fails
-    at error level; merge the rest as one batch into the history kept at ``history_store``
-    (started from ``initial_history`` the first time); rebuild
-    ``core.dim_product_scd2_window`` and ``core.dim_product_scd2_from_snapshot``; run the
+    at error level; rebuild ``core.dim_product_scd2_window`` from the rest; merge the rest as one
+    batch into the history kept at ``history_store`` (started from ``initial_history`` the first
+    time); rebuild ``core.dim_product_scd2_from_snapshot``; run the
     dimension checks; publish every check result as ``core.check_results``.
 
     The history store commits each run's batch as a delta (the versions it closed plus the
@@ -66,19 +77,23 @@ def daily_refresh(
         publish_table(staging_report, "core", "check_results")
         return None
 
-    def history_side() -> tuple[DataFrame, DataFrame]:
-        store = HistoryStore(spark, history_store, HISTORY_COLUMNS)
+    store = HistoryStore(spark, history_store, HISTORY_COLUMNS)
+
+    def start_history() -> None:
         if initial_history is not None:
             store.initialize(initial_history)
-        store.apply(uuid.uuid4().hex, keyed)
-        merged = publish_view(store.history(), "product_snapshot")
-        return merged, publish_table(scd2_from_snapshot(merged, ATTRIBUTES, run_ts), "core", "dim_product_scd2_from_snapshot")
 
     def window_side() -> DataFrame:
         return publish_table(scd2_window(keyed, ATTRIBUTES, run_ts), "core", "dim_product_scd2_window")
 
-    # the two branches share no output, so their Spark jobs run side by side
-    (_, snapshot_dim), window_dim = run_concurrently(history_side, window_side)
+    # the two steps share no output, so their Spark jobs run side by side
+    _, window_dim = run_concurrently(start_history, window_side)
+    store.apply(uuid.uuid4().hex, latest_rows(window_dim))
+    merged = publish_view(store.history(), "product_snapshot")
+    snapshot_dim = publish_table(
+        scd2_from_snapshot(merged, ATTRIBUTES, run_ts, distinct=lambda rows: distinct_where_repeated(rows, ["product_nk", "valid_from"])),
+        "core", "dim_product_scd2_from_snapshot",
+    )
     report = staging_checks(keyed).unionByName(dimension_checks(window_dim, snapshot_dim))
     publish_table(report, "core", "check_results")
     return snapshot_dim

@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 
 from skuline.functions.cleaning import WHOLE_NUMBER_PATTERN, whole_number_decimal
 from skuline.plans.staging import RAW_COLUMNS
-from skuline.session import new_run_dir
-from skuline.sources.tables import ensure_layers, publish_table, register_table, warehouse_dir
+from skuline.session import STORED_COMPRESSION, new_run_dir
+from skuline.sources.tables import ensure_layers, new_version_path, publish_table, register_table, warehouse_dir
 
 FEED_COLUMNS = [*RAW_COLUMNS, "feed_file"]
 FEED_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FEED_COLUMNS])
@@ -127,6 +127,20 @@ def _landed(lines: DataFrame) -> DataFrame:
     return lines.sparkSession.read.schema(lines.schema).parquet(path)
 
 
+def _write_divided(rows: DataFrame, column: str, path: str) -> None:
+    """Write rows as Parquet into a folder for each value of ``column``, which has very few values.
+
+    Each task keeps a file open for every value, so it does not have to sort its rows first.
+    """
+    conf, setting = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, "4")
+    try:
+        rows.write.option("compression", STORED_COMPRESSION).partitionBy(column).parquet(path)
+    finally:
+        conf.set(setting, before)
+
+
 def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the delivered files that ``files`` names in ``source_file``, once each, with its other columns.
 
@@ -145,18 +159,29 @@ def reload_raw_table(spark: SparkSession, root: str, files: Sequence[str] | None
     """Full reload of ``staging.raw_products`` from delivered files, skipping bad lines.
 
     Creates the layer databases if absent. Lines whose index is not a whole number, and
-    malformed lines, go to ``staging.raw_products_rejects`` with their file and reason. The raw
+    malformed lines, go to ``staging.raw_products_rejects`` with their file and reason. Each file is read
+    once and its accepted lines are written once, in the place where the table then finds them. The raw
     table is replaced only after the new version is fully written; with no input file there
     is no load and ``None`` is returned. ``files`` limits the load to those relative paths.
     """
     ensure_layers(spark)
     only = _file_is(files, root) if files is not None else None
-    lines = _landed(read_feed_csv(spark, root, only=only, with_corrupt=True))
-    if lines.isEmpty():
+    lines = read_feed_csv(spark, root, only=only, with_corrupt=True).withColumn("reject_reason", reject_reason())
+    accepted = F.col("reject_reason").isNull()
+    path = new_version_path(spark, "staging", "raw_products")
+    # a rejected line also keeps its index as text, its file and its raw form
+    kept_apart = {"delivered_index": "index", "file": "source_file", "feed_file": "feed_file", "raw_line": CORRUPT}
+    stored = lines.select(
+        F.when(accepted, whole_number_decimal("index")).alias("index"), *RAW_COLUMNS[1:], "reject_reason",
+        *[F.when(~accepted, F.col(c)).alias(name) for name, c in kept_apart.items()], accepted.alias("accepted"),
+    )
+    _write_divided(stored, "accepted", path)
+    stored = spark.read.schema(stored.schema).parquet(path)
+    if stored.isEmpty():
         return None
-    good, bad = split_raw_lines(lines)
-    publish_table(bad, "staging", "raw_products_rejects")
-    return publish_table(good.drop("source_file"), "staging", "raw_products")
+    rejects = stored.where(~F.col("accepted")).withColumn("index", F.col("delivered_index"))
+    publish_table(rejects.select("file", "reject_reason", *FEED_COLUMNS, "raw_line"), "staging", "raw_products_rejects")
+    return register_table(spark, "staging", "raw_products", f"{path}/accepted=true", schema=stored.select(*RAW_COLUMNS).schema)
 
 
 def quarantined_lines(spark: SparkSession) -> DataFrame:

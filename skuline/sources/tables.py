@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from skuline.session import work_root
+from skuline.session import STORED_COMPRESSION, work_root
 
 # Catalog layers (databases) the catalog's jobs write to.
 LAYERS = ("staging", "core", "snapshots")
@@ -66,7 +66,7 @@ def publish_table(df: DataFrame, database: str, table: str, partition_by: tuple[
     """Replace ``database.table`` with ``df``: write a new version, then switch the catalog entry."""
     spark = df.sparkSession
     path = new_version_path(spark, database, table)
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", STORED_COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -22,13 +22,16 @@ def test_no_python_or_cartesian(spark, sf001, fn):
 
 
 def test_window_dimension_shuffles(spark, sf001):
-    # whole rows: one shuffle to drop repeated (key, time) rows (reduced map-side first), one for the versions window
-    rows, edges = plan_text(dimensions.window_dimension(spark, sf001)).split("BroadcastExchange")
-    assert rows.count("Exchange hashpartitioning") == 2
+    lines = plan_text(dimensions.window_dimension(spark, sf001)).splitlines()
+    scans = [i + 1 for i, line in enumerate(lines) if "FileScan" in line]
+    rows, times, edges = ("\n".join(lines[a:b]) for a, b in zip([0, *scans], scans, strict=False))
+    # whole rows: one shuffle, to drop repeated (key, time) rows (reduced map-side first)
+    assert rows.count("Exchange hashpartitioning") == 1
     assert "WindowGroupLimit" in rows
-    # edge times of the slices: two shuffles that carry no attributes
+    # distinct times, dealt by slice and then like the rows; edge times of the slices: no attributes in any of them
+    assert times.count("Exchange hashpartitioning") == 3
     assert edges.count("Exchange hashpartitioning") == 2
-    assert "description" not in edges
+    assert len(scans) == 3 and "description" not in times + edges
 
 
 def test_projection_reaches_the_scan(spark, sf001):
